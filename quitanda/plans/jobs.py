@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quitanda.plans import cleaning, warehouse
+from quitanda.operators import profiling
+from quitanda.plans import cleaning, reports, warehouse
 from quitanda.plans.context import Lineage
+from quitanda.sources.raw import read_raw
 
 # ---------------------------------------------------------------------------------------------
 # Cleaning
@@ -192,3 +194,234 @@ def fct_product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fct_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per purchase month: orders, customers, revenue, delivery record and growth."""
     return Lineage(spark, raw_dir).fct_monthly_revenue
+
+
+# ---------------------------------------------------------------------------------------------
+# Reports over dimensions, staging models and marts
+
+
+def customers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 10 customer states by customers, with each state's share."""
+    return reports.customers_by_state(Lineage(spark, raw_dir).dim_customers)
+
+
+def category_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 10 categories by catalogue size, with mean name length and weight."""
+    return reports.category_overview(Lineage(spark, raw_dir).dim_products)
+
+
+def top_cities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top 15 (city, state) groups by customers, with each group's share."""
+    return reports.top_cities(Lineage(spark, raw_dir).dim_customers)
+
+
+def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: delivered sales, orders, products, freight and delivery record."""
+    return reports.seller_performance(Lineage(spark, raw_dir).stg_orders)
+
+
+def category_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per display category: catalogue size, products sold, orders, lines and revenue."""
+    lin = Lineage(spark, raw_dir)
+    return reports.category_performance(lin.stg_orders, lin.stg_products)
+
+
+def category_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue per display category with growth over its previous month with sales."""
+    lin = Lineage(spark, raw_dir)
+    return reports.category_monthly_revenue(lin.stg_orders, lin.stg_products)
+
+
+def state_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly delivered orders, customers and revenue per customer state."""
+    lin = Lineage(spark, raw_dir)
+    return reports.state_monthly_revenue(lin.stg_orders, lin.stg_customers)
+
+
+def state_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery record per customer state."""
+    lin = Lineage(spark, raw_dir)
+    return reports.state_delivery_performance(lin.stg_orders, lin.stg_customers)
+
+
+def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 10 products with the highest delivered revenue."""
+    return reports.top_products_by_revenue(Lineage(spark, raw_dir).fct_product_performance)
+
+
+def top_customers_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 10 customers with the highest delivered revenue."""
+    return reports.top_customers_by_revenue(Lineage(spark, raw_dir).fct_customer_metrics)
+
+
+def customer_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers, revenue and share per frequency segment."""
+    return reports.customer_segment_summary(Lineage(spark, raw_dir).fct_customer_metrics)
+
+
+def performance_tier_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products and revenue per performance tier."""
+    return reports.performance_tier_summary(Lineage(spark, raw_dir).fct_product_performance)
+
+
+def weight_size_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products, sold products and revenue per weight and size class."""
+    return reports.weight_size_matrix(Lineage(spark, raw_dir).fct_product_performance)
+
+
+def order_value_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per delivered order: lines, revenue, freight and total."""
+    return reports.order_value_summary(Lineage(spark, raw_dir).stg_orders)
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered orders per number of lines."""
+    return reports.basket_size_distribution(Lineage(spark, raw_dir).stg_orders)
+
+
+def delivery_days_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered lines per whole delivery-day count."""
+    return reports.delivery_days_histogram(Lineage(spark, raw_dir).stg_orders)
+
+
+def late_deliveries_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered orders that arrived after the promised date, with days late."""
+    return reports.late_deliveries_report(Lineage(spark, raw_dir).stg_orders)
+
+
+def approval_latency_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per purchase month: how long delivered orders waited for payment approval."""
+    return reports.approval_latency_by_month(Lineage(spark, raw_dir).stg_orders)
+
+
+def weekday_order_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered orders and revenue by day of week of purchase."""
+    return reports.weekday_order_profile(Lineage(spark, raw_dir).stg_orders)
+
+
+def quarterly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered revenue per calendar quarter with growth."""
+    return reports.quarterly_revenue(Lineage(spark, raw_dir).stg_orders)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cohorts of first purchase and how many buy again in later months."""
+    return reports.cohort_retention(Lineage(spark, raw_dir).stg_orders)
+
+
+def repurchase_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days between each repeat customer's consecutive delivered orders."""
+    return reports.repurchase_gaps(Lineage(spark, raw_dir).stg_orders)
+
+
+def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight as a share of price per display category."""
+    lin = Lineage(spark, raw_dir)
+    return reports.freight_share_by_category(lin.stg_orders, lin.stg_products)
+
+
+def new_vs_returning_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per purchase month: first-time and returning customers."""
+    return reports.new_vs_returning_monthly(Lineage(spark, raw_dir).stg_orders)
+
+
+# ---------------------------------------------------------------------------------------------
+# Profiling of the raw exports
+
+_RAW_KEYS = {
+    "customers": ["customer_id"],
+    "products": ["product_id"],
+    "orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+}
+
+
+def raw_profile_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per raw table and column: type, rows, missing values and distinct values."""
+    out = None
+    for table in ("customers", "products", "orders", "order_items"):
+        part = profiling.column_profile(read_raw(spark, raw_dir, table, with_position=False), f"raw_{table}")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def duplicate_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Surplus rows per raw table, by whole row and by natural key."""
+    out = None
+    for table, keys in _RAW_KEYS.items():
+        raw = read_raw(spark, raw_dir, table, with_position=False)
+        rows = profiling.surplus_rows(raw).select(F.lit(1).alias("_k"), "rows", F.col("surplus").alias("duplicate_rows"))
+        by_key = profiling.surplus_rows(raw, keys).select(F.lit(1).alias("_k"), F.col("surplus").alias("duplicate_keys"))
+        # Two one-row aggregates side by side.
+        part = rows.join(by_key, "_k").select(
+            F.lit(f"raw_{table}").alias("table_name"),
+            F.lit(",".join(keys)).alias("key_columns"),
+            F.col("rows").cast("long").alias("row_count"),
+            F.col("duplicate_rows").cast("long"),
+            F.col("duplicate_keys").cast("long"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def repeat_customer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct customers in the raw orders, those with two or more rows, and the largest count."""
+    counts = profiling.value_counts(read_raw(spark, raw_dir, "orders", with_position=False), "customer_id", "n")
+    return counts.agg(
+        F.count("*").alias("distinct_customers"),
+        F.count_if(F.col("n") >= 2).alias("repeat_customers"),
+        F.max("n").cast("long").alias("max_orders"),
+    )
+
+
+def order_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows per raw order status text, compared exactly."""
+    raw = read_raw(spark, raw_dir, "orders", with_position=False)
+    return profiling.value_counts(raw, "order_status", "order_count")
+
+
+def profile_quality_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Numbered data-quality issues in the raw orders and products."""
+    from quitanda.operators.missing import missing_cells
+
+    orders = read_raw(spark, raw_dir, "orders", with_position=False)
+    products = read_raw(spark, raw_dir, "products", with_position=False)
+    text_dates = any(
+        ("timestamp" in f.name or "date" in f.name) and f.dataType.simpleString() == "string" for f in orders.schema.fields
+    )
+    o = orders.agg(missing_cells(orders, orders.columns).alias("m")).select(F.lit(1).alias("_k"), "m")
+    p = products.agg(missing_cells(products, products.columns).alias("m")).select(F.lit(1).alias("_k"), "m")
+    both = o.join(p.withColumnRenamed("m", "pm"), "_k")
+    issues = F.array(
+        F.when(F.lit(text_dates), F.lit("Date columns stored as text(need conversion)")),
+        F.when(F.col("m") > 0, F.concat(F.lit("Missing values in orders: "), F.col("m").cast("string"), F.lit(" cells"))),
+        F.when(F.col("pm") > 0, F.concat(F.lit("Missing values in products: "), F.col("pm").cast("string"), F.lit(" cells"))),
+    )
+    kept = F.filter(issues, lambda x: x.isNotNull())
+    return both.select(F.posexplode(kept).alias("pos", "issue")).select(
+        (F.col("pos") + 1).cast("int").alias("issue_no"), "issue"
+    )
+
+
+def raw_referential_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw rows whose order, product or customer reference has no parent row."""
+    items = read_raw(spark, raw_dir, "order_items", with_position=False)
+    orders = read_raw(spark, raw_dir, "orders", with_position=False)
+    products = read_raw(spark, raw_dir, "products", with_position=False)
+    customers = read_raw(spark, raw_dir, "customers", with_position=False)
+    rels = [
+        ("raw_order_items", "order_id", "raw_orders", items, orders, "order_id"),
+        ("raw_order_items", "product_id", "raw_products", items, products, "product_id"),
+        ("raw_orders", "customer_id", "raw_customers", orders, customers, "customer_id"),
+    ]
+    out = None
+    for child_t, col, parent_t, child, parent, pcol in rels:
+        part = profiling.orphans(child, col, parent, pcol).select(
+            F.lit(child_t).alias("child_table"),
+            F.lit(col).alias("child_column"),
+            F.lit(parent_t).alias("parent_table"),
+            F.col("orphan_rows").cast("long"),
+            F.col("orphan_keys").cast("long"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
