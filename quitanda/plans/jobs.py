@@ -7,13 +7,16 @@ except where a top-k report limits its output by design.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.operators import profiling
-from quitanda.plans import cleaning, reports, warehouse
+from quitanda.plans import cleaning, marts, pipeline, reports, staging, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
+from quitanda.sources.tables import cut_lineage, output_root
 
 # ---------------------------------------------------------------------------------------------
 # Cleaning
@@ -425,3 +428,65 @@ def raw_referential_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Nightly build: cleaned files, warehouse, models, constraints and data tests
+
+
+def export_cleaned_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the four cleaned tables as CSV folders and report the rows read back from each."""
+    lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
+    return pipeline.export_cleaned_csv(lin, os.path.join(output_root(spark, raw_dir, "nightly"), "cleaned"))
+
+
+def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Violations of the warehouse schema's constraints in the tables the load would write."""
+    lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
+    tables, money = pipeline.build_star_schema(lin)
+    return pipeline.constraint_report(tables, money)
+
+
+def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean the raw exports and write the star schema; one row per written table."""
+    lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
+    return pipeline.build_warehouse(lin, os.path.join(output_root(spark, raw_dir, "nightly"), "warehouse"))
+
+
+def build_models(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the staging models and marts from the warehouse; one row per written model."""
+    root = output_root(spark, raw_dir, "nightly")
+    wh_dir = os.path.join(root, "warehouse")
+    pipeline.build_warehouse(pipeline.materialize_cleaning(Lineage(spark, raw_dir)), wh_dir).collect()
+    return pipeline.build_models(spark, wh_dir, os.path.join(root, "models"))
+
+
+def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 33 declared data tests over dimensions, staging models and marts."""
+    lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
+    tables, _ = pipeline.build_star_schema(lin)
+    stamp = lin.as_of
+    stg_orders = cut_lineage(staging.stg_orders(tables["fact_orders"], stamp))
+    stg_customers = staging.stg_customers(tables["dim_customers"], stamp)
+    stg_products = staging.stg_products(tables["dim_products"], stamp)
+    models = {
+        "dim_customers": tables["dim_customers"],
+        "dim_products": tables["dim_products"],
+        "stg_customers": stg_customers,
+        "stg_products": stg_products,
+        "stg_orders": stg_orders,
+        "fct_customer_metrics": marts.fct_customer_metrics(stg_orders, stg_customers, stamp),
+        "fct_product_performance": marts.fct_product_performance(stg_orders, stg_products, stamp),
+        "fct_monthly_revenue": marts.fct_monthly_revenue(stg_orders, stamp),
+    }
+    return pipeline.quality_suite(models)
+
+
+def nightly_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw exports to cleaned files, warehouse, models and data tests; fails on error-severity failures."""
+    return pipeline.nightly_refresh(spark, raw_dir, output_root(spark, raw_dir, "nightly"))
+
+
+def row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows per entity from raw export through cleaning, warehouse and staging."""
+    return pipeline.row_reconciliation(Lineage(spark, raw_dir))

@@ -7,6 +7,7 @@ rerun of the same job rewrites the same contents.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -44,31 +45,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the Parquet table at ``path`` with ``df`` and return the number of rows written.
+def replace_table(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
+    """Replace the folder at ``path`` with ``df`` written in ``fmt``.
 
     The new contents are written to a sibling staging folder that this call creates, then the
     old folder is renamed aside, the staging folder renamed into place, and the old contents
-    (which this call moved) deleted.
+    (which this call moved aside) deleted. A stop before the swap leaves the old table intact.
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.__staging_{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    base = path.rstrip("/")
+    staging = f"{base}.__staging_{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    writer.save(staging)
     fs, target, jvm = _hadoop_fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     retired = None
     if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__retired_{uuid.uuid4().hex}")
+        retired = jvm.org.apache.hadoop.fs.Path(f"{base}.__retired_{uuid.uuid4().hex}")
         if not fs.rename(target, retired):
             raise RuntimeError(f"could not move {path} aside")
     if not fs.rename(staged, target):
         raise RuntimeError(f"could not move the new contents into {path}")
     if retired is not None:
         fs.delete(retired, True)
-    return spark.read.parquet(path).count()
+
+
+def output_root(spark: SparkSession, raw_dir: str, name: str) -> str:
+    """Default folder for the tables a job over ``raw_dir`` writes.
+
+    ``spark.quitanda.output.dir`` if the session sets it, else ``quitanda`` under Spark's table
+    warehouse. Runs over different raw folders get different subfolders.
+    """
+    root = spark.conf.get("spark.quitanda.output.dir", None) or os.path.join(
+        spark.conf.get("spark.sql.warehouse.dir"), "quitanda"
+    )
+    tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    return os.path.join(root, f"{name}-{tag}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
