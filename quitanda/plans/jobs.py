@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.operators import profiling
-from quitanda.plans import cleaning, marts, pipeline, reports, staging, warehouse
+from quitanda.plans import cleaning, marts, pipeline, reports, sketches, staging, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
 from quitanda.sources.tables import cut_lineage, output_root
@@ -490,3 +490,22 @@ def nightly_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows per entity from raw export through cleaning, warehouse and staging."""
     return pipeline.row_reconciliation(Lineage(spark, raw_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Estimates
+
+
+def approx_monthly_unique_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct delivered-order customers per purchase month (within 5%)."""
+    return sketches.approx_monthly_unique_customers(Lineage(spark, raw_dir).stg_orders)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days per purchase month."""
+    return sketches.approx_delivery_days_quantiles(Lineage(spark, raw_dir).stg_orders)
+
+
+def approx_heavy_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of delivered lines, with their line counts."""
+    return sketches.heavy_sellers(Lineage(spark, raw_dir).stg_orders)
