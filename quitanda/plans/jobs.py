@@ -7,13 +7,15 @@ except where a top-k report limits its output by design.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quitanda.operators import profiling
-from quitanda.plans import cleaning, marts, pipeline, reports, sketches, staging, warehouse
+from quitanda.operators.keys import dense_keys
+from quitanda.plans import cleaning, incremental, marts, pipeline, reports, sketches, staging, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
 from quitanda.sources.tables import cut_lineage, output_root
@@ -509,3 +511,43 @@ def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFra
 def approx_heavy_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sellers holding at least 1% of delivered lines, with their line counts."""
     return sketches.heavy_sellers(Lineage(spark, raw_dir).stg_orders)
+
+
+# ---------------------------------------------------------------------------------------------
+# Incremental loads, with the purchases before mid-2018 as the first batch and the rest as the second
+
+INCREMENTAL_CUTOFF = dt.datetime(2018, 7, 1)
+
+
+def incremental_fact_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the fact with the first batch of lines, then append the second (twice: the repeat adds nothing)."""
+    lin = Lineage(spark, raw_dir)
+    first, second = incremental.purchase_before(incremental.fact_lines(lin.resolved_lines), INCREMENTAL_CUTOFF)
+    table = os.path.join(output_root(spark, raw_dir, "incremental"), "fact_orders")
+    for batch in (first, second, second):
+        incremental.append_fact_batch(spark, table, batch)
+    return incremental.read_batched_table(spark, table).select(*warehouse.FACT_COLUMNS)
+
+
+def upsert_dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the customer dimension from the first half of the export, then merge the second half (twice)."""
+    raw = read_raw(spark, raw_dir, "customers")
+    half = -(-raw.count() // 2)
+    ranked = dense_keys(raw, "_rank")
+    first = ranked.where(F.col("_rank") <= half).drop("_rank")
+    second = ranked.where(F.col("_rank") > half).drop("_rank")
+    table = os.path.join(output_root(spark, raw_dir, "incremental"), "dim_customers")
+    for batch in (first, second, second):
+        incremental.merge_customers(spark, table, cleaning.clean_customers(batch).df)
+    return spark.read.parquet(table)
+
+
+def incremental_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keep the monthly revenue mart current over two batches of staged lines."""
+    lin = Lineage(spark, raw_dir)
+    first, second = incremental.purchase_before(lin.stg_orders, INCREMENTAL_CUTOFF)
+    root = output_root(spark, raw_dir, "incremental")
+    lines_table, mart_table = os.path.join(root, "monthly_lines"), os.path.join(root, "fct_monthly_revenue")
+    for batch in (first, second):
+        incremental.refresh_monthly_revenue(spark, lines_table, mart_table, batch, dt.datetime.now().replace(microsecond=0))
+    return incremental.read_monthly_mart(spark, mart_table)

@@ -132,6 +132,27 @@ def with_purchase_month(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.withColumns({"year": F.year(d), "month": F.month(d)})
 
 
+MONTHLY_COLUMNS = (
+    "year",
+    "month",
+    "month_name",
+    "month_date",
+    "total_orders",
+    "total_items",
+    "unique_customers",
+    "total_revenue",
+    "total_with_freight",
+    "avg_order_value",
+    "avg_delivery_days",
+    "on_time_count",
+    "late_count",
+    "on_time_pct",
+    "prev_month_revenue",
+    "revenue_growth_pct",
+    "updated_at",
+)
+
+
 def fct_monthly_revenue(stg_orders: DataFrame, as_of: Column) -> DataFrame:
     """One row per purchase month with lines; growth over the previous month with sales."""
     per_order = order_grain(with_purchase_month(stg_orders), ["year", "month", "customer_key"])

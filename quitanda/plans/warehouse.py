@@ -131,12 +131,10 @@ def _money(c: Column) -> Column:
     return c.try_cast("decimal(10,2)")
 
 
-def build_fact_orders(resolved: DataFrame) -> DataFrame:
-    """Lines with all three keys, numbered 1..n in export order of the lines."""
+def fact_rows(resolved: DataFrame) -> DataFrame:
+    """Lines with all three keys, in the fact's columns but without ``order_key`` (``_pos`` kept)."""
     kept = resolved.where(~(F.col("missing_customer") | F.col("missing_product") | F.col("missing_date")))
-    keyed = dense_keys(kept, "order_key")
-    return keyed.select(
-        "order_key",
+    return kept.select(
         "order_id",
         "customer_key",
         "product_key",
@@ -152,6 +150,11 @@ def build_fact_orders(resolved: DataFrame) -> DataFrame:
     )
 
 
+def build_fact_orders(resolved: DataFrame) -> DataFrame:
+    """Lines with all three keys, numbered 1..n in export order of the lines."""
+    return dense_keys(fact_rows(resolved), "order_key").select(*FACT_COLUMNS, POS)
+
+
 def unresolved_key_audit(resolved: DataFrame) -> DataFrame:
     """One row: all lines, lines missing each key (overlapping), and lines missing any key."""
     any_missing = F.col("missing_customer") | F.col("missing_product") | F.col("missing_date")
