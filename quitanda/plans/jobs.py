@@ -18,6 +18,7 @@ from quitanda.operators.keys import dense_keys
 from quitanda.plans import cleaning, incremental, marts, pipeline, reports, sketches, staging, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
+from quitanda.streaming import jobs as streams
 from quitanda.sources.tables import cut_lineage, output_root
 
 # ---------------------------------------------------------------------------------------------
@@ -551,3 +552,31 @@ def incremental_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     for batch in (first, second):
         incremental.refresh_monthly_revenue(spark, lines_table, mart_table, batch, dt.datetime.now().replace(microsecond=0))
     return incremental.read_monthly_mart(spark, mart_table)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streams over the raw export folder
+
+
+def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders as a stream: first row per order id wins, status tidied, timestamps parsed."""
+    return streams.order_dedup(spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "order_dedup"))
+
+
+def streaming_order_lines_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines as a stream: incomplete, negative-price and repeated rows dropped."""
+    return streams.order_lines_ingest(
+        spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "order_lines_ingest")
+    )
+
+
+def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered revenue per purchase month kept from the order and line streams."""
+    return streams.monthly_revenue(spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "monthly_revenue"))
+
+
+def streaming_daily_order_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct orders per purchase date from the order stream, late rows included."""
+    return streams.daily_order_counts(
+        spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "daily_order_counts")
+    )
