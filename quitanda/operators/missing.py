@@ -115,9 +115,60 @@ def plan_missing_policy(
 
     ``median`` is ``'exact'`` or ``'approx'`` (``percentile_approx``, within 0.01% rank error).
     """
-    columns = list(columns or df.columns)
+    return plan_missing_policies({"": (df, columns)}, threshold_pct, median, pattern_cap)[""]
+
+
+def plan_missing_policies(
+    frames: dict[str, tuple[DataFrame, list[str] | None]],
+    threshold_pct: int = 5,
+    median: str = "exact",
+    pattern_cap: int = PATTERN_CAP,
+) -> dict[str, MissingPolicy]:
+    """Decide the policy of several tables; their missing-pattern counts come from one Spark job."""
+    cols = {name: list(c or df.columns) for name, (df, c) in frames.items()}
+    patterns = _pattern_counts({name: (df, cols[name]) for name, (df, _) in frames.items()}, pattern_cap)
+    out = {}
+    for name, (df, _) in frames.items():
+        out[name] = _plan_one(df, cols[name], patterns.get(name), threshold_pct, median)
+    return out
+
+
+def _mask(df: DataFrame, columns: list[str]) -> Column:
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(missing_expr(df, c), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    return mask
+
+
+def _pattern_counts(frames: dict[str, tuple[DataFrame, list[str]]], cap: int) -> dict[str, list[tuple[int, int]]]:
+    """Rows per missing pattern for every table with at most 62 columns (None past ``cap`` patterns)."""
+    parts = []
+    for name, (df, columns) in frames.items():
+        if len(columns) <= 62:
+            counts = df.groupBy(_mask(df, columns).alias("mask")).count()
+            # k columns give at most 2**k patterns; only wider tables need the collect capped.
+            if 2 ** len(columns) > cap:
+                counts = counts.limit(cap + 1)
+            parts.append(counts.select(F.lit(name).alias("table"), "mask", "count"))
+    if not parts:
+        return {}
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    found: dict[str, list[tuple[int, int]]] = {}
+    for r in stacked.collect():
+        found.setdefault(r["table"], []).append((r["mask"], r["count"]))
+    out: dict[str, list[tuple[int, int]] | None] = {}
+    for name, (_, columns) in frames.items():
+        if len(columns) <= 62:
+            rows = found.get(name, [])
+            out[name] = None if len(rows) > cap else rows
+    return out
+
+
+def _plan_one(df, columns, patterns, threshold_pct, median) -> MissingPolicy:
     miss = {c: missing_expr(df, c) for c in columns}
-    steps = _walk_patterns(df, columns, miss, threshold_pct, pattern_cap)
+    steps = None if patterns is None else _replay(columns, patterns, threshold_pct)
     if steps is None:
         steps = _walk_iteratively(df, columns, miss, threshold_pct)
     decisions: list[ColumnDecision] = []
@@ -155,16 +206,8 @@ def _decide(n: int, m: int, threshold_pct: int) -> str:
     return "drop" if 100 * m < threshold_pct * n else "fill"
 
 
-def _walk_patterns(df, columns, miss, threshold_pct, cap):
-    if len(columns) > 62:
-        return None
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(columns):
-        mask = mask + F.when(miss[c], F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-    patterns = df.groupBy(mask.alias("mask")).count().limit(cap + 1).collect()
-    if len(patterns) > cap:
-        return None
-    alive = [(r["mask"], r["count"]) for r in patterns]
+def _replay(columns, patterns, threshold_pct):
+    alive = list(patterns)
     steps = []
     for i, c in enumerate(columns):
         bit = 1 << i

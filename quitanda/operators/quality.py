@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,19 +54,50 @@ def failures(test: DataTest, tables: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test kind {test.kind}")
 
 
+_ROW_KINDS = ("not_null", "expression")
+
+
+def _row_condition(test: DataTest) -> Column:
+    if test.kind == "not_null":
+        return F.col(test.column).isNull()
+    return ~F.coalesce(F.expr(test.expression), F.lit(True))
+
+
 def run_tests(tests: Sequence[DataTest], tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, column_name, test_name, severity, failures, status)`` per test."""
-    out = None
-    for t in tests:
-        n = F.col("failures").cast("long")
-        status = F.when(n == 0, "pass").otherwise(F.lit("warn" if t.severity == "warn" else "fail"))
-        row = failures(t, tables).select(
+    """``(table_name, column_name, test_name, severity, failures, status)`` per test, in test order.
+
+    Row-level tests (not null, expressions) of one table share a single aggregation over it;
+    each uniqueness, accepted-values and relationship test is its own aggregation.
+    """
+    results = []
+    by_table: dict[str, list[int]] = {}
+    for i, t in enumerate(tests):
+        if t.kind in _ROW_KINDS:
+            by_table.setdefault(t.table, []).append(i)
+        else:
+            results.append(failures(t, tables).select(F.lit(i).alias("_i"), F.col("failures").cast("long")))
+    for table, idx in by_table.items():
+        counts = tables[table].agg(
+            *[F.count_if(_row_condition(tests[i])).alias(f"f{i}") for i in idx]
+        )
+        entries = [F.struct(F.lit(i).alias("_i"), F.col(f"f{i}").cast("long").alias("failures")) for i in idx]
+        results.append(counts.select(F.inline(F.array(*entries))))
+    stacked = results[0]
+    for r in results[1:]:
+        stacked = stacked.unionByName(r)
+    meta = [
+        F.struct(
+            F.lit(i).alias("_i"),
             F.lit(t.table).alias("table_name"),
             F.lit(t.column).alias("column_name"),
             F.lit(t.kind).alias("test_name"),
             F.lit(t.severity).alias("severity"),
-            n.alias("failures"),
-            status.alias("status"),
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        for i, t in enumerate(tests)
+    ]
+    # One row per declared test: a tiny table joined on the test number.
+    labels = stacked.sparkSession.range(1).select(F.inline(F.array(*meta)))
+    out = labels.join(stacked, "_i")
+    n = F.col("failures")
+    status = F.when(n == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
+    return out.orderBy("_i").select("table_name", "column_name", "test_name", "severity", "failures", status.alias("status"))

@@ -67,7 +67,9 @@ def _kth(values: DataFrame, col: str, k: int, n: int, distinct_limit: int, accur
                 else:
                     eps = min(1.0, eps * 4)
                 continue
-        hist = win.groupBy(c.alias("v")).count().limit(2 * distinct_limit + 1).collect()
+        hist = win.groupBy(c.alias("v")).count()
+        # A window of at most distinct_limit rows has at most that many values; wider ones are capped.
+        hist = (hist if width <= distinct_limit else hist.limit(2 * distinct_limit + 1)).collect()
         if len(hist) > 2 * distinct_limit:
             raise RuntimeError("order statistic window did not shrink")
         cum = below

@@ -46,28 +46,31 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != POS]
 
 
-def apply_missing_policy(raw: DataFrame, median: str = "exact") -> tuple[DataFrame, MissingPolicy]:
-    policy = plan_missing_policy(raw, data_columns(raw), median=median)
+def apply_missing_policy(
+    raw: DataFrame, policy: MissingPolicy | None = None, median: str = "exact"
+) -> tuple[DataFrame, MissingPolicy]:
+    """Apply ``policy`` (planned here when not given) to the raw table's data columns."""
+    policy = policy or plan_missing_policy(raw, data_columns(raw), median=median)
     return policy.apply(raw), policy
 
 
-def clean_orders(raw: DataFrame) -> Cleaned:
-    filled, policy = apply_missing_policy(raw)
+def clean_orders(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned:
+    filled, policy = apply_missing_policy(raw, policy)
     parsed = filled.withColumns({c: parse_timestamp(F.col(c)) for c in ORDER_TIMESTAMPS})
     first = keep_first(parsed, ["order_id"])
     out = first.withColumn("order_status", lower_strip(F.col("order_status")))
     return Cleaned("orders", out, policy, [("missing", filled), ("parse", parsed), ("dedup", first), ("text", out)])
 
 
-def clean_customers(raw: DataFrame) -> Cleaned:
-    filled, policy = apply_missing_policy(raw)
+def clean_customers(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned:
+    filled, policy = apply_missing_policy(raw, policy)
     first = keep_first(filled, ["customer_id"])
     out = first.withColumns({c: lower_strip(F.col(c)) for c in ("customer_city", "customer_state")})
     return Cleaned("customers", out, policy, [("missing", filled), ("dedup", first), ("text", out)])
 
 
-def clean_products(raw: DataFrame) -> Cleaned:
-    filled, policy = apply_missing_policy(raw)
+def clean_products(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned:
+    filled, policy = apply_missing_policy(raw, policy)
     out = keep_first(filled, ["product_id"])
     return Cleaned("products", out, policy, [("missing", filled), ("dedup", out)])
 
@@ -91,8 +94,8 @@ def drop_negative(df: DataFrame) -> DataFrame:
     return df.where(~cond)
 
 
-def clean_order_items(raw: DataFrame) -> Cleaned:
-    filled, policy = apply_missing_policy(raw)
+def clean_order_items(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned:
+    filled, policy = apply_missing_policy(raw, policy)
     unique = distinct_rows(filled)
     out = drop_negative(unique)
     return Cleaned("order_items", out, policy, [("missing", filled), ("dedup", unique), ("negative", out)])

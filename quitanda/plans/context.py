@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.functions.timestamps import CALENDAR_END, CALENDAR_START
+from quitanda.operators.missing import plan_missing_policies
 from quitanda.plans import cleaning, marts, staging, warehouse
 from quitanda.sources.raw import POS, read_raw
 
@@ -46,21 +47,27 @@ class Lineage:
         return {t: read_raw(self.spark, self.raw_dir, t) for t in cleaning.CLEANERS}
 
     # cleaning ----------------------------------------------------------------------------
+    @cached_property
+    def policies(self) -> dict:
+        """Missing-value decisions of the four tables, planned together (one job for their patterns)."""
+        frames = {t: (self.raw(t), cleaning.data_columns(self.raw(t))) for t in cleaning.CLEANERS}
+        return plan_missing_policies(frames)
+
     @cached_property
     def cleaned_orders(self) -> cleaning.Cleaned:
-        return cleaning.clean_orders(self.raw("orders"))
+        return cleaning.clean_orders(self.raw("orders"), self.policies["orders"])
 
     @cached_property
     def cleaned_customers(self) -> cleaning.Cleaned:
-        return cleaning.clean_customers(self.raw("customers"))
+        return cleaning.clean_customers(self.raw("customers"), self.policies["customers"])
 
     @cached_property
     def cleaned_products(self) -> cleaning.Cleaned:
-        return cleaning.clean_products(self.raw("products"))
+        return cleaning.clean_products(self.raw("products"), self.policies["products"])
 
     @cached_property
     def cleaned_items(self) -> cleaning.Cleaned:
-        return cleaning.clean_order_items(self.raw("order_items"))
+        return cleaning.clean_order_items(self.raw("order_items"), self.policies["order_items"])
 
     def cleaned(self, table: str) -> cleaning.Cleaned:
         return {

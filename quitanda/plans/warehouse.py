@@ -190,54 +190,62 @@ def check_constraints(
 
     ``fact_money`` holds the fact's ``price`` and ``freight_value`` before the decimal cast, so a
     value too large for ``decimal(10,2)`` shows up as a range violation instead of a null.
-    Each table is scanned by one aggregation (plus one per uniqueness test and foreign key).
+    All row-level checks of a table (nulls, text lengths) are one aggregation over it; each
+    uniqueness test is one grouping and each foreign key one anti-join.
     """
-    parts = []
     tables = {
         "dim_customers": (dim_customers, "customer_key", "customer_id"),
         "dim_products": (dim_products, "product_key", "product_id"),
         "dim_date": (dim_date, "date_key", "date"),
         "fact_orders": (fact, "order_key", None),
     }
+    parts = []
     for name, (df, pk, nk) in tables.items():
-        checks = [("pk_unique", _dup_rows(df, pk)), ("pk_not_null", _null_rows(df, pk))]
+        row_checks = {"pk_not_null": F.col(pk).isNull()}
         if nk:
-            checks += [("nk_unique", _dup_rows(df, nk)), ("nk_not_null", _null_rows(df, nk))]
+            row_checks["nk_not_null"] = F.col(nk).isNull()
         if name == "fact_orders":
-            checks.append(("order_id_not_null", _null_rows(df, "order_id")))
-            for key, parent, pcol in (
-                ("customer", dim_customers, "customer_key"),
-                ("product", dim_products, "product_key"),
-                ("date", dim_date, "date_key"),
-            ):
-                col = "order_date_key" if key == "date" else pcol
-                checks.append((f"fk_{key}", _orphans(df, col, parent, pcol)))
+            row_checks["order_id_not_null"] = F.col("order_id").isNull()
         for col, limit in TEXT_LIMITS[name].items():
-            checks.append((f"length_{col}", _count(df, F.char_length(F.col(col)) > limit)))
-        if name == "fact_orders":
-            for col in ("price", "freight_value"):
-                checks.append((f"range_{col}", _count(fact_money, F.abs(F.col(col)) >= MONEY_LIMIT)))
-        for cname, violations in checks:
-            parts.append(
-                violations.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(cname).alias("constraint_name"),
-                    F.col("violations").cast("long"),
-                    (F.col("violations") == 0).alias("passed"),
-                )
-            )
+            row_checks[f"length_{col}"] = F.char_length(F.col(col)) > limit
+        parts.append(_row_check_counts(df, name, row_checks))
+        parts.append(_labelled(_dup_rows(df, pk), name, "pk_unique"))
+        if nk:
+            parts.append(_labelled(_dup_rows(df, nk), name, "nk_unique"))
+    for key, parent, pcol in (
+        ("customer", dim_customers, "customer_key"),
+        ("product", dim_products, "product_key"),
+        ("date", dim_date, "date_key"),
+    ):
+        col = "order_date_key" if key == "date" else pcol
+        parts.append(_labelled(_orphans(fact, col, parent, pcol), "fact_orders", f"fk_{key}"))
+    parts.append(
+        _row_check_counts(
+            fact_money,
+            "fact_orders",
+            {f"range_{c}": F.abs(F.col(c)) >= MONEY_LIMIT for c in ("price", "freight_value")},
+        )
+    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(
+        "table_name", "constraint_name", F.col("violations").cast("long"), (F.col("violations") == 0).alias("passed")
+    )
 
 
-def _count(df: DataFrame, cond: Column) -> DataFrame:
-    return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("violations"))
+def _row_check_counts(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
+    """One aggregation over ``df``: rows meeting each check's condition, as one row per check."""
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, cond in enumerate(checks.values())])
+    entries = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col(f"c{i}").alias("violations"))
+        for i, name in enumerate(checks)
+    ]
+    return counts.select(F.inline(F.array(*entries)))
 
 
-def _null_rows(df: DataFrame, col: str) -> DataFrame:
-    return _count(df, F.col(col).isNull())
+def _labelled(violations: DataFrame, table: str, name: str) -> DataFrame:
+    return violations.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "violations")
 
 
 def _dup_rows(df: DataFrame, col: str) -> DataFrame:

@@ -96,8 +96,9 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, with_position: bool
 def with_file_position(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
     """Select ``cols`` of a Parquet-backed frame and add its export-order ``_pos``."""
     meta = df.select(*cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    # One row per input file: the list is file-count sized, like the listing Spark keeps anyway.
-    files = sorted(r[0] for r in meta.select("_file").distinct().collect())
+    # The driver's file listing tells whether there is more than one file; only then are the
+    # paths (one row per file, in the form the scan reports them) ranked.
+    files = [] if len(df.inputFiles()) <= 1 else sorted(r[0] for r in meta.select("_file").distinct().collect())
     if len(files) <= 1:
         file_no = F.lit(0).cast("long")
         joined = meta
