@@ -57,3 +57,24 @@ def orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> D
     keys = parent.select(F.col(parent_col).alias(col)).distinct()
     missing = child.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
     return missing.agg(F.count("*").alias("orphan_rows"), F.count_distinct(col).alias("orphan_keys"))
+
+
+def shape(df: DataFrame, table_name: str) -> DataFrame:
+    """One row: rows, columns, and the column names with their types."""
+    fields = ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
+    return df.agg(F.count("*").alias("row_count")).select(
+        F.lit(table_name).alias("table_name"),
+        "row_count",
+        F.lit(len(df.columns)).cast("int").alias("column_count"),
+        F.lit(fields).alias("columns"),
+    )
+
+
+def column_range(df: DataFrame, col: str) -> DataFrame:
+    """One row: the smallest and largest non-null value of ``col`` (text compares as text)."""
+    return df.agg(F.min(col).alias("min_value"), F.max(col).alias("max_value"))
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order."""
+    return df.orderBy(*order_by).limit(n)

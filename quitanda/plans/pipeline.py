@@ -107,6 +107,12 @@ def constraint_report(tables: dict[str, DataFrame], fact_money: DataFrame) -> Da
     )
 
 
+def reset_star_schema(spark: SparkSession, target: str) -> None:
+    """Replace the four warehouse tables under ``target`` with empty tables of the same schemas."""
+    for name, df in warehouse.empty_star_schema(spark).items():
+        replace_table(df, os.path.join(target, name))
+
+
 def build_warehouse(lin: Lineage, target: str) -> DataFrame:
     """Check the star schema's constraints, then write dimensions before the fact under ``target``.
 

@@ -421,3 +421,14 @@ def freight_share_by_category(stg_orders: DataFrame, stg_products: DataFrame) ->
     return agg.withColumn(
         "freight_share_pct", percent(F.col("freight"), F.col("revenue"), 2, 12, integral=False)
     )
+
+
+def weekend_split(dim_date: DataFrame) -> DataFrame:
+    """Calendar days by Weekend or Weekday, with each kind's share of all days (2 places)."""
+    kinds = dim_date.groupBy(F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday").alias("day_type")).agg(
+        F.count("*").alias("day_count")
+    )
+    with_total = _with_total(kinds, "day_count")
+    return with_total.select(
+        "day_type", "day_count", percent(F.col("day_count"), F.col("_total"), 2, 10).alias("percentage")
+    ).orderBy(F.desc("day_count"))

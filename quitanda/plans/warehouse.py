@@ -258,3 +258,27 @@ def _orphans(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> DataFr
     keys = parent.select(F.col(pcol).alias(col))
     missing = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
     return missing.agg(F.count("*").alias("violations"))
+
+
+def empty_star_schema(spark: SparkSession) -> dict[str, DataFrame]:
+    """The four warehouse tables with their schemas and no rows."""
+    cal = build_dim_date(spark)
+    fact_schema = (
+        "order_key bigint, order_id string, customer_key bigint, product_key bigint, order_date_key bigint, "
+        "order_item_id int, price decimal(10,2), freight_value decimal(10,2), quantity int, order_status string, "
+        "seller_id string, order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
+        "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+        "order_estimated_delivery_date timestamp_ntz"
+    )
+    return {
+        "dim_customers": spark.createDataFrame(
+            [], "customer_key bigint, customer_id string, customer_city string, customer_state string, customer_zip_code_prefix int"
+        ),
+        "dim_products": spark.createDataFrame(
+            [],
+            "product_key bigint, product_id string, product_category_name string, "
+            + ", ".join(f"{m} int" for m in PRODUCT_MEASURES),
+        ),
+        "dim_date": spark.createDataFrame([], cal.schema),
+        "fact_orders": spark.createDataFrame([], fact_schema),
+    }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +108,34 @@ def with_file_position(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
         file_no = F.col("_file_no")
     pos = F.shiftleft(file_no, _ROW_BITS) + F.col("_row")
     return joined.select(*[F.col(c) for c in df.select(*cols).columns], pos.alias(POS))
+
+
+# CSV exports: a header row, RFC 4180 quoting, text kept as written.
+RAW_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+_SPLIT_BITS = 33
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a raw export stored as CSV files under ``path`` with its declared schema and ``_pos``.
+
+    CSV has no row index. Splits of a file are byte ranges in file order and a task reads its rows
+    in order, so rows are ordered by (file path, split start, place inside the task). The splits
+    are ranked in a small table with one row per split, and ``_pos`` packs that rank above the
+    row's place (below 2**33 by construction of ``monotonically_increasing_id``). Values stay text
+    until cleaning, so missing-value tokens such as ``NA`` reach the policy.
+    """
+    _, schema = RAW_TABLES[table]
+    df = spark.read.options(**RAW_CSV_OPTIONS).schema(schema).csv(path)
+    names = [f.name for f in schema.fields]
+    with_meta = df.select(
+        *names,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _SPLIT_BITS)).alias("_in_task"),
+    )
+    splits = with_meta.select("_file", "_split").distinct()
+    ranked = splits.withColumn("_split_no", F.row_number().over(Window.orderBy("_file", "_split")).cast("long"))
+    # One row per file split: small enough to send to every task.
+    joined = with_meta.join(F.broadcast(ranked), ["_file", "_split"])
+    pos = F.shiftleft(F.col("_split_no"), _SPLIT_BITS) + F.col("_in_task")
+    return joined.select(*names, pos.alias(POS))
