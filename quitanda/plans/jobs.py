@@ -326,6 +326,17 @@ def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.freight_share_by_category(lin.stg_orders, lin.stg_products)
 
 
+def seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller and purchase month: delivered lines, orders, revenue and growth."""
+    return reports.seller_monthly_revenue(Lineage(spark, raw_dir).stg_orders)
+
+
+def category_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery record per display category."""
+    lin = Lineage(spark, raw_dir)
+    return reports.category_delivery_performance(lin.stg_orders, lin.stg_products)
+
+
 def new_vs_returning_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per purchase month: first-time and returning customers."""
     return reports.new_vs_returning_monthly(Lineage(spark, raw_dir).stg_orders)
@@ -344,11 +355,27 @@ _RAW_KEYS = {
 
 def raw_profile_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per raw table and column: type, rows, missing values and distinct values."""
-    out = None
+    return profile_raw_exports(spark, raw_dir)["columns"]
+
+
+def profile_raw_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The full profile of the raw exports: column profiles, shapes, the purchase-time range
+    (as text), surplus rows and the numbered quality issues."""
+    columns = shapes = None
     for table in ("customers", "products", "orders", "order_items"):
-        part = profiling.column_profile(read_raw(spark, raw_dir, table, with_position=False), f"raw_{table}")
-        out = part if out is None else out.unionByName(part)
-    return out
+        raw = read_raw(spark, raw_dir, table, with_position=False)
+        part = profiling.column_profile(raw, f"raw_{table}")
+        columns = part if columns is None else columns.unionByName(part)
+        shape = profiling.shape(raw, f"raw_{table}")
+        shapes = shape if shapes is None else shapes.unionByName(shape)
+    orders = read_raw(spark, raw_dir, "orders", with_position=False)
+    return {
+        "columns": columns,
+        "shapes": shapes,
+        "purchase_range": profiling.column_range(orders, "order_purchase_timestamp"),
+        "duplicates": duplicate_report(spark, raw_dir),
+        "issues": profile_quality_issues(spark, raw_dir),
+    }
 
 
 def duplicate_report(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -432,3 +432,38 @@ def weekend_split(dim_date: DataFrame) -> DataFrame:
     return with_total.select(
         "day_type", "day_count", percent(F.col("day_count"), F.col("_total"), 2, 10).alias("percentage")
     ).orderBy(F.desc("day_count"))
+
+
+def seller_monthly_revenue(stg_orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, orders, revenue and growth over the seller's previous month with sales."""
+    monthly = with_purchase_month(stg_orders).groupBy("seller_id", "year", "month").agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+    )
+    # Aggregated rows only: at most one row per seller and month.
+    prev = F.lag("revenue").over(Window.partitionBy("seller_id").orderBy("year", "month"))
+    out = monthly.withColumn("prev_revenue", prev)
+    return out.select(
+        "seller_id",
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        "lines",
+        "orders",
+        "revenue",
+        F.col("prev_revenue").cast("decimal(20,2)"),
+        growth_pct(F.col("revenue"), F.col("prev_revenue")).alias("growth_pct"),
+    )
+
+
+def category_delivery_performance(stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Per display category: lines, on-time and late lines, mean delivery days and on-time share."""
+    st = F.col("delivery_status")
+    agg = _lines_with_category(stg_orders, stg_products).groupBy("product_category_clean").agg(
+        F.count("*").alias("lines"),
+        F.count_if(st == "On Time").alias("on_time_lines"),
+        F.count_if(st == "Late").alias("late_lines"),
+        exact_mean(F.col("delivery_days"), 1, integral=True).alias("avg_delivery_days"),
+    )
+    share = percent(F.col("on_time_lines"), F.col("on_time_lines") + F.col("late_lines"), 1)
+    return agg.withColumn("on_time_share_pct", share)
