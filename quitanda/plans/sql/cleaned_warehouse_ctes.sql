@@ -1,4 +1,4 @@
--- Reference pipeline in DuckDB SQL: raw exports with their row order, the sequential
+-- The pipeline restated in DuckDB SQL: raw exports with their row order, the sequential
 -- missing-value policy, cleaning, dimensions, fact and staging models. Query files append
 -- their own SELECT (or further CTEs, starting with a comma) to this prefix.
 WITH

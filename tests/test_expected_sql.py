@@ -1,12 +1,12 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from the same raw tables."""
+"""Each job with expected-result SQL returns exactly the rows DuckDB computes from the same raw tables."""
 
 import pytest
 from conftest import assert_same_rows, duck
 
 from quitanda.plans import jobs
-from quitanda.plans.reference import reference_names, reference_sql
+from quitanda.plans.expected_sql import expected_sql, expected_sql_names
 
-NAMES = reference_names()
+NAMES = expected_sql_names()
 
 
 @pytest.fixture(scope="module")
@@ -15,15 +15,15 @@ def duck_sf001(sf001):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, sf001, duck_sf001, name):
+def test_matches_expected_rows(spark, sf001, duck_sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, duck_sf001, reference_sql(name))
+    assert_same_rows(df, duck_sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", ["fct_monthly_revenue", "fct_customer_metrics", "clean_customers", "missing_value_policy"])
-def test_matches_reference_on_odd_rows(spark, name):
+def test_matches_expected_rows_on_odd_tables(spark, name):
     import os
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(jobs, name)(spark, odd)
-    assert_same_rows(df, duck(odd), reference_sql(name))
+    assert_same_rows(df, duck(odd), expected_sql(name))
