@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from quitanda.functions.text import lower_strip
 from quitanda.functions.timestamps import parse_timestamp
 from quitanda.operators.dedup import distinct_rows, keep_first
-from quitanda.operators.missing import MissingPolicy, missing_cells, plan_missing_policy
+from quitanda.operators.missing import MissingPolicy, plan_missing_policy
 from quitanda.sources.raw import ORDER_TIMESTAMPS, POS
 
 # Name fragments that mark a numeric column as one that cannot be negative.
@@ -138,15 +138,3 @@ def outlier_report(items: DataFrame, columns: list[str] | None = None, k: int =
             )
         )
     return items.agg(F.array(*entries).alias("r")).select(F.inline("r"))
-
-
-def audit_stages(cleaned: Cleaned, raw: DataFrame) -> list[tuple[str, DataFrame, DataFrame]]:
-    """(step, frame entering, frame leaving) for every cleaning step of one table."""
-    frames = [raw] + [df for _, df in cleaned.stages]
-    return [(name, frames[i], frames[i + 1]) for i, (name, _) in enumerate(cleaned.stages)]
-
-
-def count_rows_and_missing(df: DataFrame) -> tuple[int, int]:
-    cols = data_columns(df)
-    row = df.agg(F.count("*").alias("n"), missing_cells(df, cols).alias("m")).first()
-    return int(row["n"]), int(row["m"])

@@ -89,12 +89,3 @@ def output_root(spark: SparkSession, raw_dir: str, name: str) -> str:
     )
     tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
     return os.path.join(root, f"{name}-{tag}")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`replace_table`."""
-    return spark.read.parquet(path)
-
-
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -73,3 +73,15 @@ def test_incremental_monthly_revenue_equals_rebuild(spark, sf001, tmp_dir):
     for r in untouched.collect():
         assert (r.year, r.month) not in second_months
     assert len(after_first) + len(second_months - {(r.year, r.month) for r in after_first}) == got.count()
+
+
+def test_interrupted_append_leaves_no_gap(spark, sf001, tmp_dir):
+    lin = Lineage(spark, sf001)
+    first, second = incremental.purchase_before(incremental.fact_lines(lin.resolved_lines), CUT)
+    table = os.path.join(tmp_dir, "fact")
+    k = incremental.append_fact_batch(spark, table, first)
+    # An append stopped before its commit leaves only a staging folder beside the table.
+    second.limit(10).write.parquet(table + ".__staging_interrupted")
+    added = incremental.append_fact_batch(spark, table, second)
+    keys = sorted(r.order_key for r in incremental.read_batched_table(spark, table).select("order_key").collect())
+    assert keys == list(range(1, k + added + 1))
