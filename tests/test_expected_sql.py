@@ -20,7 +20,10 @@ def test_matches_expected_rows(spark, sf001, duck_sf001, name):
     assert_same_rows(df, duck_sf001, expected_sql(name))
 
 
-@pytest.mark.parametrize("name", ["fct_monthly_revenue", "fct_customer_metrics", "clean_customers", "missing_value_policy"])
+@pytest.mark.parametrize(
+    "name",
+    ["fct_monthly_revenue", "fct_customer_metrics", "clean_customers", "missing_value_policy", "cleaning_audit", "raw_profile_report", "clean_order_items", "load_fact_orders"],
+)
 def test_matches_expected_rows_on_odd_tables(spark, name):
     import os
 
