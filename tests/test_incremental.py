@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from quitanda.operators.keys import dense_keys
-from quitanda.plans import cleaning, incremental, jobs, warehouse
+from quitanda.plans import cleaning, incremental, jobs, marts, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
 
@@ -61,7 +61,12 @@ def test_incremental_monthly_revenue_equals_rebuild(spark, sf001, tmp_dir):
     lines_t, mart_t = os.path.join(tmp_dir, "lines"), os.path.join(tmp_dir, "mart")
     t1 = dt.datetime(2020, 1, 1)
     incremental.refresh_monthly_revenue(spark, lines_t, mart_t, first, t1)
-    after_first = incremental.read_monthly_mart(spark, mart_t).collect()
+    after_first_df = incremental.read_monthly_mart(spark, mart_t)
+    only_first = marts.fct_monthly_revenue(first, F.lit(t1).cast("timestamp"))
+    keep = [c for c in only_first.columns if c != "updated_at"]
+    assert after_first_df.count() == only_first.count()
+    assert after_first_df.select(keep).exceptAll(only_first.select(keep)).count() == 0
+    after_first = after_first_df.collect()
     incremental.refresh_monthly_revenue(spark, lines_t, mart_t, second, dt.datetime(2020, 1, 2))
     got = incremental.read_monthly_mart(spark, mart_t)
     full = lin.fct_monthly_revenue
