@@ -587,14 +587,14 @@ def incremental_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders as a stream: first row per order id wins, status tidied, timestamps parsed."""
-    return streams.order_dedup(spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "order_dedup"))
+    root = os.path.join(output_root(spark, raw_dir, "streaming"), "order_dedup_state")
+    return streams.order_dedup(spark, raw_dir, root)
 
 
 def streaming_order_lines_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order lines as a stream: incomplete, negative-price and repeated rows dropped."""
-    return streams.order_lines_ingest(
-        spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "order_lines_ingest")
-    )
+    root = os.path.join(output_root(spark, raw_dir, "streaming"), "order_lines_state")
+    return streams.order_lines_ingest(spark, raw_dir, root)
 
 
 def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
