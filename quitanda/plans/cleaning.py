@@ -62,6 +62,18 @@ def clean_orders(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned
     return Cleaned("orders", out, policy, [("missing", filled), ("parse", parsed), ("dedup", first), ("text", out)])
 
 
+def parse_failures(filled: DataFrame, columns=ORDER_TIMESTAMPS) -> DataFrame:
+    """Per timestamp column: texts present after the missing-value policy that do not parse.
+
+    A filled ``'Unknown'`` counts, as it does not name a date. One aggregation for all columns.
+    """
+    counts = filled.agg(
+        *[F.count_if(F.col(c).isNotNull() & parse_timestamp(F.col(c)).isNull()).alias(f"f{i}") for i, c in enumerate(columns)]
+    )
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"f{i}").alias("unparsed")) for i, c in enumerate(columns)]
+    return counts.select(F.inline(F.array(*entries)))
+
+
 def clean_customers(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned:
     filled, policy = apply_missing_policy(raw, policy)
     first = keep_first(filled, ["customer_id"])

@@ -126,3 +126,13 @@ def test_negative_rule_and_outliers(spark):
 def test_surplus_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (None,), (None,)], "k int")
     assert surplus_rows(df).first().surplus == 3
+
+
+def test_parse_failures_per_column(spark):
+    from quitanda.plans.cleaning import parse_failures
+
+    df = spark.createDataFrame(
+        [("2018-01-01 00:00:00", "Unknown"), ("n/a", "2018-02-30 10:00:00"), (None, "2018-03-01 10:00:00")], "a string, b string"
+    )
+    got = {r.column_name: r.unparsed for r in parse_failures(df, ("a", "b")).collect()}
+    assert got == {"a": 1, "b": 2}
