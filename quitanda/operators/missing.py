@@ -19,30 +19,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quitanda.functions.text import is_missing_text
+from quitanda.functions.text import MISSING_TOKENS
 from quitanda.operators.quantiles import exact_median
 
 PATTERN_CAP = 4096
 UNKNOWN = "Unknown"
 
 
-def missing_expr(df: DataFrame, name: str) -> Column:
-    """Missing test of one column: null, a missing-value token for text, or NaN for floats."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def missing_sql(name: str, dtype: T.DataType) -> str:
+    """SQL test that a column is missing: null, a missing-value token for text, or NaN for floats."""
+    c = _quoted(name)
     if isinstance(dtype, T.StringType):
-        return is_missing_text(c)
+        tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+        return f"({c} IS NULL OR {c} IN ({tokens}))"
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
+def column_types(df: DataFrame) -> dict[str, T.DataType]:
+    """Column types of ``df``, fetched once."""
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def missing_expr(df: DataFrame, name: str, types: dict[str, T.DataType] | None = None) -> Column:
+    """Missing test of one column as a never-null boolean column."""
+    types = types or column_types(df)
+    return F.expr(missing_sql(name, types[name]))
 
 
 def missing_cells(df: DataFrame, columns: list[str]) -> Column:
     """Aggregate: missing cells over ``columns``."""
-    total = F.lit(0).cast("long")
-    for c in columns:
-        total = total + F.count_if(missing_expr(df, c))
-    return total
+    types = column_types(df)
+    return F.expr(" + ".join(f"count_if({missing_sql(c, types[c])})" for c in columns) or "0").cast("long")
 
 
 def is_numeric(df: DataFrame, name: str) -> bool:
@@ -71,13 +84,11 @@ class MissingPolicy:
 
         A median filled into an integer column is rounded to the nearest integer, ties to even.
         """
+        types = column_types(df)
         drop = [d.column for d in self.decisions if d.action == "drop"]
         out = df
         if drop:
-            cond = F.lit(False)
-            for c in drop:
-                cond = cond | missing_expr(df, c)
-            out = out.where(~cond)
+            out = out.where(F.expr("NOT (" + " OR ".join(missing_sql(c, types[c]) for c in drop) + ")"))
         fills = {d.column: d for d in self.decisions if d.action in ("fill_unknown", "fill_median")}
         cols = []
         for name in df.columns:
@@ -85,8 +96,8 @@ class MissingPolicy:
             if d is None:
                 cols.append(F.col(name))
                 continue
-            miss = missing_expr(df, name)
-            dtype = df.schema[name].dataType
+            miss = F.expr(missing_sql(name, types[name]))
+            dtype = types[name]
             if d.action == "fill_unknown":
                 value = F.lit(UNKNOWN)
             elif d.fill_value is None:
@@ -134,10 +145,10 @@ def plan_missing_policies(
 
 
 def _mask(df: DataFrame, columns: list[str]) -> Column:
-    mask = F.lit(0).cast("long")
-    for i, c in enumerate(columns):
-        mask = mask + F.when(missing_expr(df, c), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-    return mask
+    types = column_types(df)
+    return F.expr(
+        " + ".join(f"IF({missing_sql(c, types[c])}, {1 << i}, 0)" for i, c in enumerate(columns)) + " + CAST(0 AS BIGINT)"
+    )
 
 
 def _pattern_counts(frames: dict[str, tuple[DataFrame, list[str]]], cap: int) -> dict[str, list[tuple[int, int]]]:
@@ -167,7 +178,8 @@ def _pattern_counts(frames: dict[str, tuple[DataFrame, list[str]]], cap: int) ->
 
 
 def _plan_one(df, columns, patterns, threshold_pct, median) -> MissingPolicy:
-    miss = {c: missing_expr(df, c) for c in columns}
+    types = column_types(df)
+    miss = {c: F.expr(missing_sql(c, types[c])) for c in columns}
     steps = None if patterns is None else _replay(columns, patterns, threshold_pct)
     if steps is None:
         steps = _walk_iteratively(df, columns, miss, threshold_pct)
@@ -176,7 +188,7 @@ def _plan_one(df, columns, patterns, threshold_pct, median) -> MissingPolicy:
     rows_after = None
     for i, (name, n, m, action) in enumerate(steps, start=1):
         if action == "fill":
-            action = "fill_median" if is_numeric(df, name) else "fill_unknown"
+            action = "fill_median" if isinstance(types[name], T.NumericType) else "fill_unknown"
         d = ColumnDecision(name, i, n, m, action)
         if action == "fill_median":
             alive = F.lit(True)

@@ -29,19 +29,36 @@ def order_statistics(
     """Values at the given 0-based ``ranks`` of the sorted non-null ``col`` of ``values`` (``n`` rows)."""
     out: dict[int, float] = {}
     for k in sorted(set(ranks)):
-        if k in out:
-            continue
         if not 0 <= k < n:
             raise ValueError(f"rank {k} outside 0..{n - 1}")
-        found = _kth(values, col, k, n, distinct_limit, accuracy)
+    if n <= distinct_limit:
+        # The whole column fits one histogram: every rank is read from it in one pass.
+        return _from_histogram(values, col, sorted(set(ranks)), 0, None, None)
+    for k in sorted(set(ranks)):
+        if k in out:
+            continue
+        value, first, last = _kth(values, col, k, n, distinct_limit, accuracy)
         # Every rank that falls on the same value is answered by the same search.
-        value, first, last = found
         for r in ranks:
             if first <= r <= last:
                 out[r] = value
     return out
 
 
+def _from_histogram(values: DataFrame, col: str, ks: list[int], below: int, lo, hi) -> dict[int, float]:
+    c = F.col(col)
+    hist = values.where(_between(c, lo, hi)).groupBy(c.alias("v")).count().collect()
+    out, cum, todo = {}, below, list(ks)
+    for row in sorted(hist, key=lambda r: r["v"]):
+        nxt = cum + row["count"]
+        while todo and todo[0] < nxt:
+            out[todo.pop(0)] = float(row["v"])
+        cum = nxt
+    if todo:
+        raise RuntimeError("rank not found in histogram")
+    return out
+
+
 def _kth(values: DataFrame, col: str, k: int, n: int, distinct_limit: int, accuracy: int):
     c = F.col(col)
     lo: float | None = None
