@@ -52,16 +52,15 @@ def missing_value_policy(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _policy_frame(spark: SparkSession, lin: Lineage, exact: bool) -> DataFrame:
-    from quitanda.operators.missing import plan_missing_policy
-
-    frames = []
-    for table in ("customers", "products", "orders", "order_items"):
-        raw = lin.raw(table)
-        if exact:
-            policy = lin.cleaned(table).policy
-        else:
-            policy = plan_missing_policy(raw, cleaning.data_columns(raw), median="approx")
-        frames.append(_decisions_frame(raw, f"raw_{table}", policy))
+    from quitanda.operators.missing import plan_missing_policies
+
+    tables = ("customers", "products", "orders", "order_items")
+    if exact:
+        policies = lin.policies
+    else:
+        raws = {t: (lin.raw(t), cleaning.data_columns(lin.raw(t))) for t in tables}
+        policies = plan_missing_policies(raws, median="approx")
+    frames = [_decisions_frame(lin.raw(t), f"raw_{t}", policies[t]) for t in tables]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
