@@ -75,3 +75,18 @@ def test_keep_first_collapses_a_hot_key_map_side(spark):
     # Partial aggregation before the shuffle: each map task sends one row for the hot key.
     assert plan.count("Exchange") >= 1 and ("Partial" in plan or "partial_" in plan)
     assert keep_first(df, ["k"]).first()._pos == 0
+
+
+def test_export_split_over_files_keeps_its_order(spark, sf001, tmp_dir):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(tmp_dir, "split")
+    table = pq.read_table(os.path.join(sf001, "raw_customers.parquet"))
+    os.makedirs(os.path.join(folder, "raw_customers.parquet"))
+    n = table.num_rows
+    for i, (a, b) in enumerate([(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]):
+        pq.write_table(table.slice(a, b - a), os.path.join(folder, "raw_customers.parquet", f"part-{i:03d}.parquet"))
+    split = warehouse.build_dim_customers(cleaning.clean_customers(read_raw(spark, folder, "customers")).df).drop("_pos")
+    whole = warehouse.build_dim_customers(cleaning.clean_customers(read_raw(spark, sf001, "customers")).df).drop("_pos")
+    assert split.count() == whole.count()
+    assert split.exceptAll(whole).count() == 0
