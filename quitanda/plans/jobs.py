@@ -382,15 +382,19 @@ def duplicate_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     out = None
     for table, keys in _RAW_KEYS.items():
         raw = read_raw(spark, raw_dir, table, with_position=False)
-        rows = profiling.surplus_rows(raw).select(F.lit(1).alias("_k"), "rows", F.col("surplus").alias("duplicate_rows"))
-        by_key = profiling.surplus_rows(raw, keys).select(F.lit(1).alias("_k"), F.col("surplus").alias("duplicate_keys"))
-        # Two one-row aggregates side by side.
-        part = rows.join(by_key, "_k").select(
+        by_row = profiling.surplus_rows(raw).select(F.lit("row").alias("_by"), "rows", "surplus")
+        by_key = profiling.surplus_rows(raw, keys).select(F.lit("key").alias("_by"), "rows", "surplus")
+        # Two one-row aggregates stacked, then folded into one row.
+        part = by_row.unionByName(by_key).agg(
+            F.max("rows").cast("long").alias("row_count"),
+            F.max(F.when(F.col("_by") == "row", F.col("surplus"))).cast("long").alias("duplicate_rows"),
+            F.max(F.when(F.col("_by") == "key", F.col("surplus"))).cast("long").alias("duplicate_keys"),
+        ).select(
             F.lit(f"raw_{table}").alias("table_name"),
             F.lit(",".join(keys)).alias("key_columns"),
-            F.col("rows").cast("long").alias("row_count"),
-            F.col("duplicate_rows").cast("long"),
-            F.col("duplicate_keys").cast("long"),
+            "row_count",
+            "duplicate_rows",
+            "duplicate_keys",
         )
         out = part if out is None else out.unionByName(part)
     return out
@@ -421,9 +425,13 @@ def profile_quality_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
     text_dates = any(
         ("timestamp" in f.name or "date" in f.name) and f.dataType.simpleString() == "string" for f in orders.schema.fields
     )
-    o = orders.agg(missing_cells(orders, orders.columns).alias("m")).select(F.lit(1).alias("_k"), "m")
-    p = products.agg(missing_cells(products, products.columns).alias("m")).select(F.lit(1).alias("_k"), "m")
-    both = o.join(p.withColumnRenamed("m", "pm"), "_k")
+    o = orders.agg(missing_cells(orders, orders.columns).alias("n")).select(F.lit("orders").alias("_t"), "n")
+    p = products.agg(missing_cells(products, products.columns).alias("n")).select(F.lit("products").alias("_t"), "n")
+    # Two one-row counts stacked, then folded into one row.
+    both = o.unionByName(p).agg(
+        F.max(F.when(F.col("_t") == "orders", F.col("n"))).alias("m"),
+        F.max(F.when(F.col("_t") == "products", F.col("n"))).alias("pm"),
+    )
     issues = F.array(
         F.when(F.lit(text_dates), F.lit("Date columns stored as text(need conversion)")),
         F.when(F.col("m") > 0, F.concat(F.lit("Missing values in orders: "), F.col("m").cast("string"), F.lit(" cells"))),

@@ -90,3 +90,32 @@ def test_export_split_over_files_keeps_its_order(spark, sf001, tmp_dir):
     whole = warehouse.build_dim_customers(cleaning.clean_customers(read_raw(spark, sf001, "customers")).df).drop("_pos")
     assert split.count() == whole.count()
     assert split.exceptAll(whole).count() == 0
+
+
+LAZY_JOBS = [
+    "clean_orders", "clean_order_items", "load_fact_orders", "unresolved_lines_quarantine", "stg_orders",
+    "fct_customer_metrics", "fct_product_performance", "fct_monthly_revenue", "customers_by_state", "top_cities",
+    "seller_performance", "category_performance", "category_monthly_revenue", "state_monthly_revenue",
+    "top_products_by_revenue", "customer_segment_summary", "basket_size_distribution", "late_deliveries_report",
+    "approval_latency_by_month", "quarterly_revenue", "cohort_retention", "repurchase_gaps", "new_vs_returning_monthly",
+    "raw_referential_integrity", "duplicate_report", "profile_quality_issues", "cleaning_audit", "row_reconciliation",
+    "approx_heavy_sellers",
+]
+
+
+def test_plans_keep_equi_joins_when_nothing_is_broadcast(spark, sf0001):
+    # As with large tables on every side: no join may degrade to a cartesian product or nested loops.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        for name in LAZY_JOBS:
+            plan = _plan(getattr(jobs, name)(spark, sf0001))
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
