@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quitanda.llm.postings import packed, unpacked
-from quitanda.llm.tokens import WordEncoder, spread, tokenizer_path
-from quitanda.llm.words import slices
+from quitanda.llm.tokens import WordEncoder, tokenizer_path
+from quitanda.llm.words import slices, spread
 
 _END = "\n"
 _LATIN_END = "\u0250"

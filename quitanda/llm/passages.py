@@ -20,12 +20,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quitanda.llm.postings import by_document, deal, exchange, gathered, partitions, schema_of, unpacked
-from quitanda.llm.words import Words, distinct_sorted, find_words, slices, window_hashes
+from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
+from quitanda.llm.words import Words, distinct_sorted, find_words, slices, spread, window_hashes
 
 WINDOW = 20
 _SLICE = 4 << 20
@@ -71,73 +70,81 @@ def _ask_anchors(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
             of = np.zeros(len(half) + span - 1, dtype=np.uint64)
             of[starts + span - 1] = anchors
             at = np.flatnonzero(_sliding(of, span, np.maximum) == half)
-            keys, docs = half[at], ids[i:j][_owner(words, at)]
-            order = np.argsort(keys, kind="stable")
-            keys, docs = keys[order], docs[order]
-            fresh = np.append(True, keys[1:] != keys[:-1])
-            again = ~fresh
-            again[:-1] |= ~fresh[1:]
-            yield deal(keys[fresh], {"keys": keys[fresh], "docs": docs[fresh], "known": again[fresh]}, parts)
-            more = again & ~fresh  # already known to repeat; spread by document
+            keys, asker = half[at], owner_of(ids[i:j], parts)[_owner(words, at)]
+            first, again = first_and_repeated(keys)
+            yield deal(owner_of(keys[first], parts), {"keys": keys[first], "askers": asker[first].astype(np.uint32), "known": again[first]}, parts)
+            more = again & ~first  # already known to repeat: no need to ask
             if more.any():
-                yield deal(docs[more].astype(np.uint64), {"keys": keys[more], "docs": docs[more], "known": np.full(more.sum(), 2, np.uint8)}, parts)
+                yield deal(asker[more], {"keys": keys[more], "askers": asker[more].astype(np.uint32), "known": again[more]}, parts)
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, docs, known = gathered(batches, {"keys": np.uint64, "docs": np.int64, "known": np.uint8})
+def first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each entry is the first with its key, and whether its key occurs more than once."""
     order = np.argsort(keys, kind="stable")
-    keys, docs, known = keys[order], docs[order], known[order]
-    again = known > 0
-    same = keys[1:] == keys[:-1]
-    again[1:] |= same
-    again[:-1] |= same
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+    single = new & np.append(new[1:], True)[: len(keys)]
+    first, again = np.empty(len(keys), dtype=bool), np.empty(len(keys), dtype=bool)
+    first[order], again[order] = new, ~single
+    return first, again
+
+
+def _repeated_anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    keys, askers, known = gathered(batches, {"keys": np.uint64, "askers": np.uint32, "known": bool})
+    again = known | first_and_repeated(keys)[1]
     if again.any():
-        yield by_document(docs[again], {"anchors": keys[again]})
+        yield deal(askers[again], {"anchors": keys[again]}, parts)
 
 
 def _ask_windows(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    for b in batches:
+    (repeated,), documents = answers_and_documents(batches, {"anchors": np.uint64})
+    repeated = distinct_sorted(np.sort(repeated))
+    for b in documents if len(repeated) else ():
         ids = b.column("doc_id").to_numpy(zero_copy_only=False)
         for i, j in slices(b.column("text"), _SLICE):
-            repeated = distinct_sorted(np.sort(unpacked(b.column("anchors").slice(i, j - i).flatten(), np.dtype(np.uint64))))
             words = find_words(b.column("text").slice(i, j - i))
             hashes = words.hashes()
             starts, anchors, _ = _anchors(words, hashes, length)
             found = np.searchsorted(repeated, anchors)
             found[found == len(repeated)] = 0
-            starts = starts[repeated[found] == anchors] if len(repeated) else starts[:0]
+            starts = starts[repeated[found] == anchors]
             if not len(starts):
                 continue
             keys, row = window_hashes(hashes, length)[starts], _owner(words, starts)
             docs, at = ids[i:j][row], (starts - words.word_at[row]).astype(np.int64)
-            order = np.lexsort((at, docs, keys))
-            keys, docs, at = keys[order], docs[order], at[order]
-            fresh = np.append(True, keys[1:] != keys[:-1])
-            later = ~fresh
-            yield deal(keys[fresh], {"keys": keys[fresh], "docs": docs[fresh], "at": at[fresh].astype(np.uint32), "known": later[fresh]}, parts)
-            if later.any():
-                yield deal(docs[later].astype(np.uint64), {"keys": keys[later], "docs": docs[later], "at": at[later].astype(np.uint32), "known": later[later]}, parts)
+            later = ~_earliest(keys, docs, at)
+            columns = {"keys": keys, "docs": docs, "at": at.astype(np.uint32), "known": later}
+            for rows, owner in ((~later, owner_of(keys, parts)), (later, owner_of(docs, parts))):
+                if rows.any():
+                    yield deal(owner[rows], {c: v[rows] for c, v in columns.items()}, parts)
 
 
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, docs, at, known = gathered(batches, {"keys": np.uint64, "docs": np.int64, "at": np.uint32, "known": bool})
-    out_docs, out_at = docs[known], at[known]
-    keys, docs, at = keys[~known], docs[~known], at[~known]
+def _earliest(keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each entry is the one with the smallest document id, then position, of its key."""
     order = np.lexsort((at, docs, keys))
-    keys, docs, at = keys[order], docs[order], at[order]
-    later = np.append(False, keys[1:] == keys[:-1])[: len(keys)]
-    out_docs, out_at = np.append(out_docs, docs[later]), np.append(out_at, at[later])
-    if len(out_docs):
-        yield by_document(out_docs, {"cuts": out_at})
+    out = np.empty(len(keys), dtype=bool)
+    out[order] = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+    return out
+
+
+def _later_windows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    keys, docs, at, known = gathered(batches, {"keys": np.uint64, "docs": np.int64, "at": np.uint32, "known": bool})
+    later = known.copy()
+    later[~known] = ~_earliest(keys[~known], docs[~known], at[~known])
+    if later.any():
+        yield deal(owner_of(docs[later], parts), {"docs": docs[later], "at": at[later]}, parts)
 
 
 def _without(batches: Iterator[pa.RecordBatch], length: int, one_space: bool) -> Iterator[pa.RecordBatch]:
-    for b in batches:
+    (docs, cuts), documents = answers_and_documents(batches, {"docs": np.int64, "at": np.uint32})
+    order = np.argsort(docs, kind="stable")
+    docs, cuts = docs[order], cuts[order]
+    for b in documents:
         for i, j in slices(b.column("text"), _SLICE):
             words = find_words(b.column("text").slice(i, j - i))
-            lists = b.column("cuts").slice(i, j - i)
-            row = np.repeat(pc.list_parent_indices(lists).to_numpy(), pc.binary_length(lists.flatten()).to_numpy() // 4)
-            at = unpacked(lists.flatten(), np.dtype(np.uint32)) + words.word_at[row]
+            ids = b.column("doc_id").slice(i, j - i).to_numpy(zero_copy_only=False)
+            first = np.searchsorted(docs, ids, side="left")
+            per_text = np.searchsorted(docs, ids, side="right") - first
+            at = cuts[spread(first, per_text)] + np.repeat(words.word_at[:-1], per_text)
             n = len(words.starts) + 1
             kept = np.cumsum(np.bincount(at, minlength=n) - np.bincount(at + length, minlength=n))[:-1] == 0
             texts, n_kept = kept_text(words, kept, one_space)
@@ -162,8 +169,7 @@ def kept_text(words: Words, kept: np.ndarray, one_space: bool) -> tuple[pa.Array
         begins = np.where(first, words.starts[kept], begins)
     sizes = ends - begins
     to = np.append(0, np.cumsum(sizes))
-    take = np.repeat(begins - to[:-1], sizes) + np.arange(to[-1])
-    data = words.data[take] if len(take) else np.zeros(0, dtype=np.uint8)
+    data = words.data[spread(begins, sizes)]
     if one_space:
         data[to[:-1][~first]] = 0x20
     bounds = to[np.append(0, np.cumsum(n_kept))].astype(np.int32)
@@ -177,15 +183,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW, one_space: b
     """
     parts = partitions(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    asked = docs.mapInArrow(partial(_ask_anchors, length=length, parts=parts), schema_of(["keys", "docs", "known"]))
-    anchors = exchange(asked, parts).mapInArrow(_repeated_anchors, "doc_id long, anchors binary")
-    anchors = anchors.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    asked = docs.join(anchors, "doc_id").mapInArrow(
+    asked = docs.mapInArrow(partial(_ask_anchors, length=length, parts=parts), schema_of(["keys", "askers", "known"]))
+    anchors = exchange(asked, parts).mapInArrow(partial(_repeated_anchors, parts=parts), schema_of(["anchors"]))
+    asked = with_answers(docs, anchors, parts).mapInArrow(
         partial(_ask_windows, length=length, parts=parts), schema_of(["keys", "docs", "at", "known"])
     )
-    cuts = exchange(asked, parts).mapInArrow(_later_windows, "doc_id long, cuts binary")
-    cuts = cuts.groupBy("doc_id").agg(F.collect_list("cuts").alias("cuts"))
-    return docs.join(cuts, "doc_id", "left").mapInArrow(
+    cuts = exchange(asked, parts).mapInArrow(partial(_later_windows, parts=parts), schema_of(["docs", "at"]))
+    return with_answers(docs, cuts, parts).mapInArrow(
         partial(_without, length=length, one_space=one_space), "doc_id long, text string, n_words long, n_removed long"
     )
 

@@ -9,10 +9,13 @@ Entries with one key always meet in one partition.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PART = "part"
 
@@ -41,15 +44,18 @@ def unpacked(column: pa.Array, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]].view(np.uint8).copy().view(dtype)
 
 
-def deal(keys: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row per partition that owns any of ``keys``; ``columns`` are aligned with the keys."""
-    owner = (keys % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)
+def owner_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Partition of each key: a hash, or a document id."""
+    return (keys % keys.dtype.type(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int64)
+
+
+def deal(owner: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
+    """One row per partition that owns any entry. Within it, entries keep their order, so that runs of one document compress."""
     order = np.argsort(owner, kind="stable")
     sizes = np.bincount(owner, minlength=parts)
     used = np.flatnonzero(sizes)
     at = np.append(0, np.cumsum(sizes[used]))
-    names = [PART, *columns]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(packed(v[order], at) for v in columns.values())], names)
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(packed(v[order], at) for v in columns.values())], [PART, *columns])
 
 
 def exchange(dealt: DataFrame, parts: int) -> DataFrame:
@@ -65,10 +71,24 @@ def gathered(batches: Iterator[pa.RecordBatch], columns: dict[str, type]) -> lis
     return [np.concatenate(x) if x else np.zeros(0, dtype=t) for x, t in zip(found, columns.values())]
 
 
-def by_document(ids: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per document id, its entries packed in the given order."""
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, dtype=np.int64)
-    at = np.append(first, len(ids))
-    return pa.RecordBatch.from_arrays([pa.array(ids[first], pa.int64()), *(packed(v[order], at) for v in columns.values())], ["doc_id", *columns])
+def with_answers(docs: DataFrame, answers: DataFrame, parts: int) -> DataFrame:
+    """Documents dealt by ``doc_id``, and in every partition, before them, the answers dealt to it."""
+    extra = [c for c in answers.columns if c != PART]
+    rows = docs.select(F.pmod("doc_id", F.lit(parts)).cast("int").alias(PART), "doc_id", "text")
+    both = answers.unionByName(rows, allowMissingColumns=True).select(PART, "doc_id", "text", *extra)
+    return both.repartitionById(parts, PART).sortWithinPartitions(F.col("doc_id").isNotNull())
+
+
+def answers_and_documents(
+    batches: Iterator[pa.RecordBatch], columns: dict[str, type]
+) -> tuple[list[np.ndarray], Iterator[pa.RecordBatch]]:
+    """The partition's answers as arrays, and its documents as batches still to come."""
+    answers, documents = [], iter(())
+    for b in batches:
+        is_document = pc.is_valid(b.column("doc_id"))
+        n = b.num_rows - pc.sum(is_document).as_py() if b.num_rows else 0
+        answers.append(b.slice(0, n))
+        if n < b.num_rows:
+            documents = chain([b.slice(n)], batches)
+            break
+    return gathered(iter(answers), columns), documents

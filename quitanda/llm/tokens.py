@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quitanda.llm.words import distinct_sorted, find_words, span_hashes
+from quitanda.llm.words import distinct_sorted, find_words, span_hashes, spread
 
 #: Places for the words that a worker remembers, and ids kept for them; beyond that it starts afresh.
 SLOTS = 1 << 22
@@ -28,12 +28,6 @@ _LONGEST_REMEMBERED = 64
 ODD_SPACES = "[\x1c-\x1f\u0085  ᠎ -     　﻿]|<\\|"
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions ``start, start + 1, ...`` of all spans, end to end."""
-    to = np.cumsum(sizes)
-    return np.repeat(starts - (to - sizes), sizes) + np.arange(to[-1] if len(to) else 0)
-
-
 class WordEncoder:
     """Encodes string columns. ``encode`` turns distinct words into ids; with ``spaces``, a word comes with the white space before it."""
 
