@@ -11,9 +11,9 @@ they share are at least 75% of the tokens that either has.
    opened and compared member by member.
 3. Links join documents, and with them groups, to components.
 
-Documents with equal tokens are one from the start, and each batch sends such a set once. A token called by more
-than ``CALLED`` different sets splits them into blocks, and each pair of blocks meets in its own task, so memory
-stays bounded and no link is lost. A document of one to four words has one token, all of it; one without words,
+Documents with equal tokens are one from the start, and each batch sends such a set once. A group of more than
+``BLOCK`` different sets is split into blocks that share one set, which is enough to join most of them. Those
+that remain apart are then compared with every block, so memory stays bounded and no link is lost. A document of one to four words has one token, all of it; one without words,
 empty or null, has none and links with nothing. ``doc_id`` must be unique and not null.
 """
 
@@ -35,7 +35,8 @@ from quitanda.llm.words import find_words, mix, slices, spread, window_hashes
 SHINGLE = 5
 #: Percent of the union that linked documents share.
 SHARED = 75
-CALLED = 500
+#: Sets that meet in one group.
+BLOCK = 500
 _SLOTS = 1 << 20
 
 
@@ -114,18 +115,50 @@ def _groups(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
     place, n = np.arange(len(keys)) - np.repeat(begins, n), np.repeat(n, n)
     chosen = n > 1
     docs, group, place, n = docs[chosen], group[chosen], place[chosen], n[chosen]
-    block, blocks = place // CALLED, -(-n // CALLED)
-    # Every pair of blocks is a group of its own.
-    row = np.repeat(np.arange(len(docs)), blocks)
-    other = spread(np.zeros(len(docs), dtype=np.int64), blocks)
-    low, high = np.minimum(block[row], other).astype(np.uint64), np.maximum(block[row], other).astype(np.uint64)
-    group = np.where(blocks[row] > 1, mix(group[row] + (low << np.uint64(32) | high) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)), group[row])
-    docs = docs[row]
+    block = (place // BLOCK).astype(np.uint32)
+    whole = np.where(n > BLOCK, group, np.uint64(0))
+    # The middle set of a large group stands in each of its blocks.
+    middle = np.flatnonzero((n > BLOCK) & (place == n // 2))
+    blocks = -(-n[middle] // BLOCK)
+    middle, every = np.repeat(middle, blocks), spread(np.zeros(len(middle), dtype=np.int64), blocks).astype(np.uint32)
+    docs, whole, block, group = np.append(docs, docs[middle]), np.append(whole, whole[middle]), np.append(block, every), np.append(group, group[middle])
+    group = np.where(whole > 0, _block_of(whole, block), group)
     order = np.lexsort((group, docs))
-    docs, group = docs[order], group[order]
+    docs, group, whole, block = docs[order], group[order], whole[order], block[order]
     new = np.append(True, (docs[1:] != docs[:-1]) | (group[1:] != group[:-1]))[: len(docs)]
     if new.any():
-        yield deal(owner_of(docs[new], parts), {"docs": docs[new], "groups": group[new]}, parts)
+        yield deal(owner_of(docs[new], parts), {"docs": docs[new], "groups": group[new], "whole": whole[new], "block": block[new]}, parts)
+
+
+def _block_of(group: np.ndarray, block: np.ndarray) -> np.ndarray:
+    return mix(group + (block.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _split_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of the groups that were split into blocks, one row each."""
+    whole, docs, block = gathered(batches, {"whole": np.uint64, "docs": np.int64, "block": np.uint32})
+    split = whole > 0
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(whole[split].view(np.int64)), pa.array(docs[split]), pa.array(block[split].astype(np.int32))], ["whole", "id", "block"]
+    )
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        whole, docs, block = (b.column(c).to_numpy() for c in ("whole", "id", "block"))
+        if len(docs):
+            yield deal(owner_of(docs, parts), {"docs": docs, "groups": _block_of(whole.view(np.uint64), block)}, parts)
+
+
+def _still_apart(split: DataFrame, found: DataFrame) -> DataFrame:
+    """Where to compare once more: in groups that hold several components, the largest one stays in its blocks and all others visit every block."""
+    members = split.distinct().join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("whole", "component").agg(F.count("*").alias("n"), F.max("block").alias("last"))
+    groups = sizes.groupBy("whole").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.max("last").alias("last"))
+    members = members.join(groups.where("parts > 1"), "whole")
+    own = F.array("block")
+    everywhere = F.sequence(F.lit(0), F.col("last"))
+    return members.select("whole", "id", F.explode(F.when(F.col("component") == F.col("main.component"), own).otherwise(everywhere)).alias("block"))
 
 
 def _gather(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -160,17 +193,17 @@ class _Group:
 
     def linked(self, tokens: np.ndarray) -> int | None:
         """A member that links with these tokens."""
-        if _overlap(tokens, self.union) < _needed(len(tokens)):
+        if overlap(tokens, self.union) < _needed(len(tokens)):
             return None
         for doc, other in zip(self.docs, self.sets):
             if 100 * min(len(tokens), len(other)) >= SHARED * max(len(tokens), len(other)):
-                both = _overlap(tokens, other)
+                both = overlap(tokens, other)
                 if 100 * both >= SHARED * (len(tokens) + len(other) - both):
                     return doc
         return None
 
 
-def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Values that two sorted arrays without repeats share."""
     if len(a) > len(b):
         a, b = b, a
@@ -212,15 +245,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rarity = levels(slot_counts(docs, lambda column: _tokens(column)[0], _SLOTS))
     shared = spark.sparkContext.broadcast(rarity)
     called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(["keys", "docs", "same", "sizes"]))
-    groups = exchange(called, parts).mapInArrow(partial(_groups, parts=parts), schema_of(["docs", "groups"]))
-    gathered_sets = with_answers(docs, groups, parts).mapInArrow(partial(_gather, parts=parts), schema_of(["groups", "docs", "sizes", "tokens"]))
-    links = exchange(gathered_sets, parts).mapInArrow(_compare, "a long, b long")
+    groups = exchange(called, parts).mapInArrow(partial(_groups, parts=parts), schema_of(["docs", "groups", "whole", "block"])).checkpoint()
+
+    def links_within(groups: DataFrame) -> DataFrame:
+        sent = with_answers(docs, groups.select("part", "docs", "groups"), parts)
+        sent = sent.mapInArrow(partial(_gather, parts=parts), schema_of(["groups", "docs", "sizes", "tokens"]))
+        return exchange(sent, parts).mapInArrow(_compare, "a long, b long")
 
     # Equal sets are linked through the smallest id that has them.
     full = sets.where("n_shingles > 0")
     heads = full.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("head"))
     copies = full.join(heads, ["same", "n_shingles"]).select(F.col("head").alias("a"), F.col("doc_id").alias("b")).where("a < b")
-    found = connected_components(links.union(copies))
+    found = connected_components(links_within(groups).union(copies))
+    apart = _still_apart(groups.mapInArrow(_split_groups, "whole long, id long, block int"), found).checkpoint()
+    if not apart.isEmpty():
+        more = links_within(apart.mapInArrow(partial(_to_blocks, parts=parts), schema_of(["docs", "groups"])))
+        found = connected_components(more.union(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))
     return sets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

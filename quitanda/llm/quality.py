@@ -172,6 +172,19 @@ def judge(
     return docs.select("doc_id", "text").mapInArrow(partial(_judged, rules=ordered, measures=measures), schema)
 
 
+def _kept(batches: Iterator[pa.RecordBatch], rules: list[Rule]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for i, j in slices(b.column("text")):
+            rows = b.slice(i, j - i)
+            yield rows.filter(pa.array(_cascade(rows.column("text"), rules) < 0))
+
+
+def without_poor_documents(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
+    """The documents, with all their columns, that no rule rejects."""
+    ordered = [rules[name] for name in order_rules(docs, rules)]
+    return docs.mapInArrow(partial(_kept, rules=ordered), docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every document, with the counts behind the basic rules."""
     measures = {
