@@ -1,10 +1,10 @@
 """Removal of lines that are nearly the same as an earlier line anywhere in the corpus.
 
 An exact set-similarity join over the distinct words of lines. A line's words are ordered by rarity. Two lines
-whose words overlap by at least ``SIMILAR`` percent of their union then share one of the first few words of
-each, have similar numbers of words, and enough words left after the shared one; a 64-bit map of each
-line's words bounds how much they can differ. Lines that pass all of this with some other line are compared word
-for word, and a line that matches an earlier one (smaller ``doc_id``, then line number) is removed.
+whose words overlap by at least ``SIMILAR`` percent of their union then share some of the first few words of
+each (prefix filter), have similar numbers of words (length filter), and enough words around the shared ones
+(positional filter). Lines that pass all of this with some other line are compared word for word, and a line that
+matches an earlier one (smaller ``doc_id``, then line number) is removed.
 Matches are judged on the input: a removed line still removes later ones.
 
 Lines with equal words are settled without a comparison, and each batch sends such a line on once. Lines with
@@ -23,16 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quitanda.llm.candidates import ENTRY, candidate_groups, send, to_documents
 from quitanda.llm.near_copies import overlap
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
-from quitanda.llm.words import find_words, mix, slices, spread
+from quitanda.llm.words import find_words, slices, spread
 
 SIMILAR = 85
 MIN_WORDS = 5
 BLOCK = 5000
 _SLOTS = 1 << 18
-_ENTRY = {"keys": np.uint32, "docs": np.int64, "lines": np.uint32, "same": np.uint64, "bits": np.uint64, "sizes": np.uint32, "places": np.uint32}
 
 
 def _line_words(column: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,80 +63,20 @@ def _line_words(column: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray
     return hashes[kept], np.append(0, np.cumsum(size[long])), text, number.astype(np.uint32)
 
 
-def _first_words(size: np.ndarray) -> np.ndarray:
-    return size + SIMILAR * size // -100 + 1
-
-
 def _call(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     for b in batches:
         ids = b.column("doc_id").to_numpy(zero_copy_only=False)
         for i, j in slices(b.column("text")):
             words, at, text, number = _line_words(b.column("text").slice(i, j - i), rarity)
-            if not len(words):
-                continue
-            size, docs = np.diff(at), ids[i:j][text]
-            sums = np.append(np.uint64(0), np.cumsum(mix(words * np.uint64(0x9FB21C651E98DF25))))
-            same = mix(sums[at[1:]] - sums[at[:-1]] + size.astype(np.uint64))
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (words >> np.uint64(58)), at[:-1])
-            order = np.lexsort((number, docs, same))
-            later = np.empty(len(size), dtype=bool)
-            later[order] = np.append(False, same[order][1:] == same[order][:-1])
-
-            first, n = np.flatnonzero(~later), _first_words(size[~later])
-            line, place = np.repeat(first, n), spread(np.zeros(len(first), dtype=np.int64), n)
-            keys = words[at[line] + place]
-            entries = {"keys": keys >> np.uint64(32), "docs": docs[line], "lines": number[line], "same": same[line], "bits": bits[line], "sizes": size[line], "places": place}
-            yield deal(owner_of(keys, parts), {c: v.astype(_ENTRY[c]) for c, v in entries.items()}, parts)
-            if later.any():  # a size of 0 marks a line that is known to go
-                none = np.zeros(later.sum(), dtype=np.uint64)
-                entries = {"keys": none, "docs": docs[later], "lines": number[later], "same": none, "bits": none, "sizes": none, "places": none}
-                yield deal(owner_of(docs[later], parts), {c: v.astype(_ENTRY[c]) for c, v in entries.items()}, parts)
-
-
-def _similar(keys: np.ndarray, sizes: np.ndarray, places: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Whether each entry may match another with its key. Entries are in order of key and size."""
-    out = np.zeros(len(keys), dtype=bool)
-    left, step = np.arange(len(keys)), 1
-    while len(left):
-        left = left[left + step < len(keys)]
-        other = left + step
-        fits = (keys[left] == keys[other]) & (100 * sizes[left] >= SIMILAR * sizes[other])
-        left, other = left[fits], other[fits]
-        total = sizes[left] + sizes[other]
-        needed = -(-SIMILAR * total // (100 + SIMILAR))
-        shared = np.minimum(places[left], places[other]) + np.minimum(sizes[left] - places[left], sizes[other] - places[other])  # at most
-        match = (shared >= needed) & (np.bitwise_count(bits[left] ^ bits[other]) <= total - 2 * needed)
-        out[left[match]] = out[other[match]] = True
-        step += 1
-    return out
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Tell documents which of their lines to compare in which group; group 0: the line goes."""
-    entries = dict(zip(_ENTRY, gathered(batches, _ENTRY)))
-    gone = entries["sizes"] == 0
-    out = [(entries["docs"][gone], entries["lines"][gone], np.zeros(gone.sum(), dtype=np.uint64))]
-    keys, docs, lines, same, bits, sizes, places = (v[~gone] for v in entries.values())
-    order = np.lexsort((lines, docs, same, sizes, keys))
-    keys, docs, lines, same, bits = keys[order], docs[order], lines[order], same[order], bits[order]
-    sizes, places = sizes[order].astype(np.int64), places[order].astype(np.int64)
-    later = np.append(False, (same[1:] == same[:-1]) & (keys[1:] == keys[:-1]))[: len(keys)]
-    told = later & (places == 0)  # equal lines meet at all their first words; one is enough to tell
-    out.append((docs[told], lines[told], np.zeros(told.sum(), dtype=np.uint64)))
-    kept = np.flatnonzero(~later)
-    kept = kept[_similar(keys[kept], sizes[kept], places[kept], bits[kept])]
-    if len(kept):
-        begins = np.flatnonzero(np.append(True, keys[kept][1:] != keys[kept][:-1]))
-        n = np.diff(np.append(begins, len(kept)))
-        group = np.repeat(np.minimum.reduceat(same[kept], begins), n)
-        block, blocks = (np.arange(len(kept)) - np.repeat(begins, n)) // BLOCK, np.repeat(-(-n // BLOCK), n)
-        row, other = np.repeat(np.arange(len(kept)), blocks), spread(np.zeros(len(kept), dtype=np.int64), blocks)
-        low, high = np.minimum(block[row], other), np.maximum(block[row], other)
-        pair = (low << 32 | high).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        out.append((docs[kept][row], lines[kept][row], np.where(blocks[row] > 1, mix(group[row] + pair + np.uint64(1)), group[row])))
-    docs, lines, groups = (np.concatenate(x) for x in zip(*out))
-    if len(docs):
-        yield deal(owner_of(docs, parts), {"docs": docs, "lines": lines, "groups": groups}, parts)
+            yield from send(words, at, ids[i:j][text], number, SIMILAR, parts)
+
+
+def _in_block_pairs(found: DataFrame) -> DataFrame:
+    """Members of each group, in one group for each pair of blocks."""
+    blocks = found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    found = found.join(blocks, "component").select("id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return found.select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
 
 
 def _gather(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -215,8 +155,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     parts = partitions(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(levels(slot_counts(docs, lambda column: find_words(column).hashes(), _SLOTS)))
-    called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(_ENTRY))
-    groups = exchange(called, parts).mapInArrow(partial(_candidates, parts=parts), schema_of(["docs", "lines", "groups"]))
+    called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(ENTRY))
+    found, copies = candidate_groups(called, SIMILAR, parts)
+    groups = to_documents(_in_block_pairs(found).union(copies.select("id", F.lit(0).cast("long"))), parts)  # group 0: the line goes
     sent = with_answers(docs, groups, parts).mapInArrow(partial(_gather, parts=parts), schema_of(["groups", "docs", "lines", "sizes", "words"]))
     found = exchange(sent, parts).mapInArrow(partial(_matches, parts=parts), schema_of(["docs", "lines"]))
     return exchange(found, parts).mapInArrow(_by_document, "doc_id long, removed array<int>")

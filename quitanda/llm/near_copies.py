@@ -3,9 +3,8 @@
 A document's tokens are its distinct runs of five words, A-Z read as a-z. Two documents link when the tokens
 they share are at least 75% of the tokens that either has.
 
-1. Documents are partitioned into groups of possible copies. Tokens are ordered by rarity; two linked
-   documents share one of their rarest tokens (the first quarter), so each such token calls its documents
-   together. Documents that no other shares a rare token with have no links.
+1. Documents are partitioned into groups of possible copies: those that share enough of their rarest tokens, as
+   any two linked documents do. A document that no other is close to has no group and no links.
 2. Each group holds the union of its members' tokens. A document is bounded against a whole group first: if
    fewer of its tokens lie in the union than a link needs, no member can link. Only groups that qualify are
    opened and compared member by member.
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quitanda.llm.candidates import ENTRY, candidate_groups, identities, needed, send, to_documents
 from quitanda.llm.components import connected_components
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
@@ -61,104 +61,43 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
-def _identity(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One value for each set of tokens."""
-    sums = np.append(np.uint64(0), np.cumsum(mix(tokens * np.uint64(0x9FB21C651E98DF25))))
-    return mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64))
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for i, j in slices(b.column("text")):
             tokens, at = _tokens(b.column("text").slice(i, j - i))
-            same = _identity(tokens, at).view(np.int64)
+            same = identities(tokens, at).view(np.int64)
             yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(i, j - i), pa.array(np.diff(at)), pa.array(same)], ["doc_id", "n_shingles", "same"])
 
 
-def _needed(size: np.ndarray) -> np.ndarray:
-    """Tokens that a set of this size shares with any set it links with, at least."""
-    return -(-size * SHARED // 100)
-
-
 def _call(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     for b in batches:
         ids = b.column("doc_id").to_numpy(zero_copy_only=False)
         for i, j in slices(b.column("text")):
             tokens, at = _tokens(b.column("text").slice(i, j - i))
-            same, size = _identity(tokens, at), np.diff(at)
-            _, first = np.unique(same, return_index=True)
-            first = np.sort(first)[size[np.sort(first)] > 0]
-            text = np.repeat(np.arange(len(size)), size)
             rank = rarity[tokens % np.uint64(len(rarity))] << np.uint64(52) | tokens >> np.uint64(12)
-            order = np.lexsort((rank, text))
-            rare = order[spread(at[:-1][first], (size - _needed(size) + 1)[first])]
-            keys, text = tokens[rare], text[rare]
-            yield deal(
-                owner_of(keys, parts),
-                {"keys": (keys >> np.uint64(32)).astype(np.uint32), "docs": ids[i:j][text], "same": same[text], "sizes": size[text].astype(np.uint32)},
-                parts,
-            )
-
-
-def _groups(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Tell each document which groups it belongs to: those called by a token that another set of fitting size has, too."""
-    keys, docs, same, sizes = gathered(batches, {"keys": np.uint32, "docs": np.int64, "same": np.uint64, "sizes": np.uint32})
-    order = np.lexsort((docs, same, sizes, keys))
-    keys, docs, same, sizes = keys[order], docs[order], same[order], sizes[order].astype(np.int64)
-    one = np.append(True, (same[1:] != same[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)]  # of equal sets, the smallest id
-    keys, docs, same, sizes = keys[one], docs[one], same[one], sizes[one]
-    near = (keys[1:] == keys[:-1]) & (100 * sizes[:-1] >= SHARED * sizes[1:])
-    # Sets in a row of fitting sizes form one group, named by its smallest set.
-    begins = np.flatnonzero(np.append(True, ~near)[: len(keys)])
-    n = np.diff(np.append(begins, len(keys)))
-    group = np.repeat(np.minimum.reduceat(same, begins) if len(keys) else same, n)
-    place, n = np.arange(len(keys)) - np.repeat(begins, n), np.repeat(n, n)
-    chosen = n > 1
-    docs, group, place, n = docs[chosen], group[chosen], place[chosen], n[chosen]
-    block = (place // BLOCK).astype(np.uint32)
-    whole = np.where(n > BLOCK, group, np.uint64(0))
-    # The middle set of a large group stands in each of its blocks.
-    middle = np.flatnonzero((n > BLOCK) & (place == n // 2))
-    blocks = -(-n[middle] // BLOCK)
-    middle, every = np.repeat(middle, blocks), spread(np.zeros(len(middle), dtype=np.int64), blocks).astype(np.uint32)
-    docs, whole, block, group = np.append(docs, docs[middle]), np.append(whole, whole[middle]), np.append(block, every), np.append(group, group[middle])
-    group = np.where(whole > 0, _block_of(whole, block), group)
-    order = np.lexsort((group, docs))
-    docs, group, whole, block = docs[order], group[order], whole[order], block[order]
-    new = np.append(True, (docs[1:] != docs[:-1]) | (group[1:] != group[:-1]))[: len(docs)]
-    if new.any():
-        yield deal(owner_of(docs[new], parts), {"docs": docs[new], "groups": group[new], "whole": whole[new], "block": block[new]}, parts)
-
-
-def _block_of(group: np.ndarray, block: np.ndarray) -> np.ndarray:
-    return mix(group + (block.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-
-
-def _split_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of the groups that were split into blocks, one row each."""
-    whole, docs, block = gathered(batches, {"whole": np.uint64, "docs": np.int64, "block": np.uint32})
-    split = whole > 0
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(whole[split].view(np.int64)), pa.array(docs[split]), pa.array(block[split].astype(np.int32))], ["whole", "id", "block"]
-    )
+            order = np.lexsort((rank, np.repeat(np.arange(j - i), np.diff(at))))
+            yield from send(tokens[order], at, ids[i:j], np.zeros(j - i, dtype=np.uint32), SHARED, parts)
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        whole, docs, block = (b.column(c).to_numpy() for c in ("whole", "id", "block"))
-        if len(docs):
-            yield deal(owner_of(docs, parts), {"docs": docs, "groups": _block_of(whole.view(np.uint64), block)}, parts)
+def _in_blocks(found: DataFrame) -> DataFrame:
+    """Members of each group with their block; a group's first member stands in every block."""
+    blocks = found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    block = F.explode(F.when(F.col("id") == F.col("component"), every).otherwise(own))
+    return found.join(blocks, "component").select("id", F.col("component").alias("whole"), "blocks", block.alias("block"))
 
 
-def _still_apart(split: DataFrame, found: DataFrame) -> DataFrame:
-    """Where to compare once more: in groups that hold several components, the largest one stays in its blocks and all others visit every block."""
-    members = split.distinct().join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = members.groupBy("whole", "component").agg(F.count("*").alias("n"), F.max("block").alias("last"))
-    groups = sizes.groupBy("whole").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.max("last").alias("last"))
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Where to compare once more: in groups of several blocks that hold several components, the largest one stays in its blocks and all others visit every block."""
+    members = members.where("blocks > 1").join(found.withColumn("id", F.struct(F.col("id").alias("doc"), F.lit(0).alias("line"))), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id.doc"))
+    sizes = members.groupBy("whole", "component").agg(F.count("*").alias("n"))
+    groups = sizes.groupBy("whole").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     members = members.join(groups.where("parts > 1"), "whole")
-    own = F.array("block")
-    everywhere = F.sequence(F.lit(0), F.col("last"))
-    return members.select("whole", "id", F.explode(F.when(F.col("component") == F.col("main.component"), own).otherwise(everywhere)).alias("block"))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    block = F.when(F.col("component") == F.col("main.component"), F.array("block")).otherwise(everywhere)
+    return members.select("id", "whole", F.explode(block).alias("block")).distinct()
 
 
 def _gather(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -193,7 +132,7 @@ class _Group:
 
     def linked(self, tokens: np.ndarray) -> int | None:
         """A member that links with these tokens."""
-        if overlap(tokens, self.union) < _needed(len(tokens)):
+        if overlap(tokens, self.union) < needed(len(tokens), SHARED):
             return None
         for doc, other in zip(self.docs, self.sets):
             if 100 * min(len(tokens), len(other)) >= SHARED * max(len(tokens), len(other)):
@@ -244,11 +183,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = docs.mapInArrow(_sets, "doc_id long, n_shingles long, same long").checkpoint()
     rarity = levels(slot_counts(docs, lambda column: _tokens(column)[0], _SLOTS))
     shared = spark.sparkContext.broadcast(rarity)
-    called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(["keys", "docs", "same", "sizes"]))
-    groups = exchange(called, parts).mapInArrow(partial(_groups, parts=parts), schema_of(["docs", "groups", "whole", "block"])).checkpoint()
+    called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(ENTRY))
+    members = _in_blocks(candidate_groups(called, SHARED, parts)[0]).checkpoint()
 
-    def links_within(groups: DataFrame) -> DataFrame:
-        sent = with_answers(docs, groups.select("part", "docs", "groups"), parts)
+    def links_within(members: DataFrame) -> DataFrame:
+        groups = to_documents(members.select("id", F.xxhash64("whole", "block").alias("group")), parts).drop("lines")
+        sent = with_answers(docs, groups, parts)
         sent = sent.mapInArrow(partial(_gather, parts=parts), schema_of(["groups", "docs", "sizes", "tokens"]))
         return exchange(sent, parts).mapInArrow(_compare, "a long, b long")
 
@@ -256,11 +196,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     full = sets.where("n_shingles > 0")
     heads = full.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("head"))
     copies = full.join(heads, ["same", "n_shingles"]).select(F.col("head").alias("a"), F.col("doc_id").alias("b")).where("a < b")
-    found = connected_components(links_within(groups).union(copies))
-    apart = _still_apart(groups.mapInArrow(_split_groups, "whole long, id long, block int"), found).checkpoint()
+    found = connected_components(links_within(members).union(copies))
+    apart = _still_apart(members, found).checkpoint()
     if not apart.isEmpty():
-        more = links_within(apart.mapInArrow(partial(_to_blocks, parts=parts), schema_of(["docs", "groups"])))
-        found = connected_components(more.union(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))
+        found = connected_components(links_within(apart).union(found.select(F.col("component").alias("a"), F.col("id").alias("b"))))
     return sets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
