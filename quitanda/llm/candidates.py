@@ -7,7 +7,7 @@ its size, to the tasks that own them. Sets that meet at enough of them, and whos
 room for a match, are candidates; their connected components are the groups. Each set then has one group to go
 to, and similar sets always have the same.
 
-At a token that more than ``FEW`` sets send, the sets that have any possible match are joined in a row instead of in pairs.
+At a token that more than ``FEW`` sets send, possible matches are joined to stars instead of being sent as pairs.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
     sizes, places = sizes[order].astype(np.int64), places[order].astype(np.int64)
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
     many = np.repeat(np.diff(np.append(begins, len(keys))) > FEW, np.diff(np.append(begins, len(keys))))
-    more, matched = _more(sizes, similar), np.zeros(len(keys), dtype=bool)
+    more, joined = _more(sizes, similar), np.arange(len(keys))  # joined: an entry that this one is known to go with
     left, step = np.arange(len(keys)), 1
     while len(left):
         left = left[left + step < len(keys)]
@@ -96,14 +96,16 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
         most = np.minimum(places[left], places[other]) + np.minimum(sizes[left] - places[left], sizes[other] - places[other])
         match = (most >= least) & (np.bitwise_count(bits[left] ^ bits[other]) <= total - 2 * least)
         a, b = left[match], other[match]
-        matched[a[many[a]]] = matched[b[many[a]]] = True
-        a, b = a[~many[a]], b[~many[a]]
-        out.append((docs[a], lines[a], docs[b], lines[b], np.minimum(more[a], more[b]) + 1))
+        meet = np.where(many[a], 1, np.minimum(more[a], more[b]) + 1)
+        if many[a].any():
+            # Where many meet, a pair is sent as a link between those its two sets are joined to, if they differ.
+            x, y = np.where(many[a], joined[a], a), np.where(many[a], joined[b], b)
+            low = np.minimum(x, y)[many[a]]
+            np.minimum.at(joined, np.concatenate([a[many[a]], b[many[a]], x[many[a]], y[many[a]]]), np.tile(low, 4))
+            joined = joined[joined]
+            a, b, meet = x[x != y], y[x != y], meet[x != y]
+        out.append((docs[a], lines[a], docs[b], lines[b], meet))
         step += 1
-    row = np.flatnonzero(matched)
-    a, b = row[:-1], row[1:]
-    a, b = a[keys[a] == keys[b]], b[keys[a] == keys[b]]
-    out.append((docs[a], lines[a], docs[b], lines[b], np.ones(len(a), dtype=np.int64)))
     columns = [np.concatenate(x) for x in zip(*out)]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
     yield pa.RecordBatch.from_arrays([pa.array(v.astype(t.to_pandas_dtype())) for v, t in zip(columns, kinds)], ["doc_a", "line_a", "doc_b", "line_b", "meet"])

@@ -30,13 +30,13 @@ from quitanda.llm.candidates import ENTRY, candidate_groups, identities, needed,
 from quitanda.llm.components import connected_components
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
-from quitanda.llm.words import find_words, mix, slices, spread, window_hashes
+from quitanda.llm.words import distinct_sorted, find_words, mix, slices, spread, window_hashes
 
 SHINGLE = 5
 #: Percent of the union that linked documents share.
 SHARED = 75
 #: Sets that meet in one group.
-BLOCK = 500
+BLOCK = 5000
 _SLOTS = 1 << 20
 
 
@@ -125,14 +125,27 @@ def _gather(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
 
 
 class _Group:
-    """Linked documents, and the union of their tokens."""
+    """Linked documents, and the union of their tokens: one large part, and the sets that came since it was made."""
 
     def __init__(self, doc: int, tokens: np.ndarray):
-        self.docs, self.sets, self.union = [doc], [tokens], tokens
+        self.docs, self.sets, self._union, self._new = [doc], [tokens], tokens, []
+
+    def add(self, docs: list[int], sets: list[np.ndarray]) -> None:
+        self.docs += docs
+        self.sets += sets
+        self._new += sets
+        if len(self._new) > 32:
+            merged = np.sort(np.concatenate([self._union, *self._new]))
+            self._union, self._new = distinct_sorted(merged), []
 
     def linked(self, tokens: np.ndarray) -> int | None:
         """A member that links with these tokens."""
-        if overlap(tokens, self.union) < needed(len(tokens), SHARED):
+        least, bound = needed(len(tokens), SHARED), 0
+        for part in (self._union, *self._new):
+            bound += overlap(tokens, part)
+            if bound >= least:
+                break
+        else:
             return None
         for doc, other in zip(self.docs, self.sets):
             if 100 * min(len(tokens), len(other)) >= SHARED * max(len(tokens), len(other)):
@@ -166,11 +179,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             into = joined[0][0]
             for g, _ in joined[1:]:
-                into.docs, into.sets, into.union = into.docs + g.docs, into.sets + g.sets, np.union1d(into.union, g.union)
+                into.add(g.docs, g.sets)
                 groups.remove(g)
-            into.docs.append(int(docs[k]))
-            into.sets.append(own)
-            into.union = np.union1d(into.union, own)
+            into.add([int(docs[k])], [own])
     found = np.array(links, dtype=np.int64).reshape(-1, 2)
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
