@@ -35,7 +35,7 @@ def needed(size: np.ndarray, similar: int) -> np.ndarray:
 
 
 def _more(size: np.ndarray, similar: int) -> np.ndarray:
-    return np.minimum(1 + size // 50, needed(size, similar) - 1)
+    return np.minimum(1 + size // 30, needed(size, similar) - 1)
 
 
 def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ from quitanda.llm.words import find_words, slices, spread
 SIMILAR = 85
 MIN_WORDS = 5
 BLOCK = 5000
-_SLOTS = 1 << 18
+_SLOTS = 1 << 20
 
 
 def _line_words(column: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
