@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.llm.candidates import ENTRY, candidate_groups, send, to_documents
-from quitanda.llm.near_copies import overlap
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
 from quitanda.llm.words import find_words, slices, spread
@@ -117,6 +116,22 @@ def _gather(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([*sent.columns, sets.column("words")], [*sent.schema.names, "words"])
 
 
+def match_earlier(sets: list[np.ndarray]) -> np.ndarray:
+    """Whether each set of words is similar to an earlier one, by counting the words it shares with each."""
+    size, words = np.array([len(x) for x in sets]), np.concatenate(sets)
+    order = np.argsort(words, kind="stable")
+    owner, ordered = np.repeat(np.arange(len(sets)), size)[order], words[order]
+    place = np.empty(len(words), dtype=np.int64)
+    place[order] = np.arange(len(words))
+    first = np.searchsorted(ordered, words)  # from here to its own place stand the earlier sets with this word
+    at, out = np.append(0, np.cumsum(size)), np.zeros(len(sets), dtype=bool)
+    for n in range(1, len(sets)):
+        own = slice(at[n], at[n + 1])
+        both = np.bincount(owner[spread(first[own], place[own] - first[own])], minlength=n)
+        out[n] = (100 * both >= SIMILAR * (size[:n] + size[n] - both)).any()
+    return out
+
+
 def _matches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     columns = {"groups": np.uint64, "docs": np.int64, "lines": np.uint32, "sizes": np.int64, "words": np.uint64}
     groups, docs, lines, sizes, words = gathered(batches, columns)
@@ -127,14 +142,7 @@ def _matches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
     bounds = np.flatnonzero(np.append(True, groups[order][1:] != groups[order][:-1])) if len(order) else order
     for i, j in zip(bounds.tolist(), np.append(bounds[1:], len(order)).tolist()):
         members = order[i:j]
-        sets = [np.sort(words[at[k] : at[k + 1]]) for k in members]
-        for n, k in enumerate(members):
-            for earlier in range(n):
-                if 100 * min(len(sets[earlier]), len(sets[n])) >= SIMILAR * max(len(sets[earlier]), len(sets[n])):
-                    both = overlap(sets[earlier], sets[n])
-                    if 100 * both >= SIMILAR * (len(sets[earlier]) + len(sets[n]) - both):
-                        gone[k] = True
-                        break
+        gone[members] = match_earlier([words[at[k] : at[k + 1]] for k in members])
     if gone.any():
         yield deal(owner_of(docs[gone], parts), {"docs": docs[gone], "lines": lines[gone]}, parts)
 
