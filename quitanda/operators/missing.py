@@ -6,9 +6,9 @@ rows still kept, the rows are dropped when ``100·m < threshold·n``; otherwise
 and medians of later columns, so the decisions are sequential.
 
 Spark plan: one aggregation counts rows per *missing pattern* (a bit per column). The decisions
-are replayed on that small table, so the whole walk costs a single scan. Past ``pattern_cap``
-distinct patterns the walk re-aggregates after each drop instead. Medians take one pass per
-filled column over the rows alive at that column's turn (see :mod:`quitanda.operators.quantiles`).
+are replayed on that small table, so the whole walk costs a single scan. k columns have at most
+2**k patterns, so this is meant for tables of a few dozen columns at most. Medians take a few passes
+per filled column over the rows alive at that column's turn (see :mod:`quitanda.operators.quantiles`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from quitanda.functions.text import MISSING_TOKENS
 from quitanda.operators.quantiles import exact_median
 
-PATTERN_CAP = 4096
+MOST_COLUMNS = 62
 UNKNOWN = "Unknown"
 
 
@@ -120,27 +120,25 @@ def plan_missing_policy(
     columns: list[str] | None = None,
     threshold_pct: int = 5,
     median: str = "exact",
-    pattern_cap: int = PATTERN_CAP,
 ) -> MissingPolicy:
     """Decide the policy for ``columns`` (default: all) of ``df``, in order.
 
     ``median`` is ``'exact'`` or ``'approx'`` (``percentile_approx``, within 0.01% rank error).
     """
-    return plan_missing_policies({"": (df, columns)}, threshold_pct, median, pattern_cap)[""]
+    return plan_missing_policies({"": (df, columns)}, threshold_pct, median)[""]
 
 
 def plan_missing_policies(
     frames: dict[str, tuple[DataFrame, list[str] | None]],
     threshold_pct: int = 5,
     median: str = "exact",
-    pattern_cap: int = PATTERN_CAP,
 ) -> dict[str, MissingPolicy]:
     """Decide the policy of several tables; their missing-pattern counts come from one Spark job."""
     cols = {name: list(c or df.columns) for name, (df, c) in frames.items()}
-    patterns = _pattern_counts({name: (df, cols[name]) for name, (df, _) in frames.items()}, pattern_cap)
+    patterns = _pattern_counts({name: (df, cols[name]) for name, (df, _) in frames.items()})
     out = {}
     for name, (df, _) in frames.items():
-        out[name] = _plan_one(df, cols[name], patterns.get(name), threshold_pct, median)
+        out[name] = _plan_one(df, cols[name], patterns[name], threshold_pct, median)
     return out
 
 
@@ -151,38 +149,24 @@ def _mask(df: DataFrame, columns: list[str]) -> Column:
     )
 
 
-def _pattern_counts(frames: dict[str, tuple[DataFrame, list[str]]], cap: int) -> dict[str, list[tuple[int, int]]]:
-    """Rows per missing pattern for every table with at most 62 columns (None past ``cap`` patterns)."""
-    parts = []
+def _pattern_counts(frames: dict[str, tuple[DataFrame, list[str]]]) -> dict[str, list[tuple[int, int]]]:
+    """Rows per missing pattern for every table."""
+    found: dict[str, list[tuple[int, int]]] = {name: [] for name in frames}
+    stacked = None
     for name, (df, columns) in frames.items():
-        if len(columns) <= 62:
-            counts = df.groupBy(_mask(df, columns).alias("mask")).count()
-            # k columns give at most 2**k patterns; only wider tables need the collect capped.
-            if 2 ** len(columns) > cap:
-                counts = counts.limit(cap + 1)
-            parts.append(counts.select(F.lit(name).alias("table"), "mask", "count"))
-    if not parts:
-        return {}
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    found: dict[str, list[tuple[int, int]]] = {}
-    for r in stacked.collect():
-        found.setdefault(r["table"], []).append((r["mask"], r["count"]))
-    out: dict[str, list[tuple[int, int]] | None] = {}
-    for name, (_, columns) in frames.items():
-        if len(columns) <= 62:
-            rows = found.get(name, [])
-            out[name] = None if len(rows) > cap else rows
-    return out
+        if len(columns) > MOST_COLUMNS:
+            raise ValueError(f"{name}: the policy takes at most {MOST_COLUMNS} columns, not {len(columns)}")
+        part = df.groupBy(_mask(df, columns).alias("mask")).count().select(F.lit(name).alias("table"), "mask", "count")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    for r in stacked.collect() if stacked is not None else []:
+        found[r["table"]].append((r["mask"], r["count"]))
+    return found
 
 
 def _plan_one(df, columns, patterns, threshold_pct, median) -> MissingPolicy:
     types = column_types(df)
     miss = {c: F.expr(missing_sql(c, types[c])) for c in columns}
-    steps = None if patterns is None else _replay(columns, patterns, threshold_pct)
-    if steps is None:
-        steps = _walk_iteratively(df, columns, miss, threshold_pct)
+    steps = _replay(columns, patterns, threshold_pct)
     decisions: list[ColumnDecision] = []
     dropped: list[str] = []
     rows_after = None
@@ -230,24 +214,3 @@ def _replay(columns, patterns, threshold_pct):
         if action == "drop":
             alive = [(msk, cnt) for msk, cnt in alive if not msk & bit]
     return steps
-
-
-def _walk_iteratively(df, columns, miss, threshold_pct):
-    steps = []
-    alive = F.lit(True)
-    i = 0
-    while i < len(columns):
-        rest = columns[i:]
-        row = df.where(alive).agg(
-            F.count("*").alias("_n"), *[F.count_if(miss[c]).alias(f"_m{j}") for j, c in enumerate(rest)]
-        ).first()
-        n = row["_n"]
-        for j, c in enumerate(rest):
-            m = row[f"_m{j}"]
-            action = _decide(n, m, threshold_pct)
-            steps.append((c, n, m, action))
-            i += 1
-            if action == "drop":
-                alive = alive & ~miss[c]
-                break
-    return steps

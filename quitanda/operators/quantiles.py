@@ -1,116 +1,53 @@
 """Exact order statistics of a numeric column without gathering the column anywhere.
 
-A distinct-value histogram is collected only once the candidate window holds at most
-``distinct_limit`` rows or distinct values. Larger windows are narrowed first: Spark's
-``percentile_approx`` brackets the wanted rank, two exact counts confirm the bracket, and the
-search repeats inside it. Each round shrinks the window by roughly the sketch's accuracy, so a
-few scans suffice at any size.
+The interval that holds a wanted rank is split into equal buckets, the rows in each are counted, and the search
+goes on in the bucket with the rank, between the smallest and the largest value found there, until that bucket
+holds a single value. Each pass returns at most ``BUCKETS`` small rows and narrows the interval by that factor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_LIMIT = 100_000
-ACCURACY = 10_000
+BUCKETS = 4096
 
 
-def order_statistics(
-    values: DataFrame,
-    col: str,
-    ranks: Sequence[int],
-    n: int,
-    distinct_limit: int = DISTINCT_LIMIT,
-    accuracy: int = ACCURACY,
-) -> dict[int, float]:
+def order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int, buckets: int = BUCKETS) -> dict[int, float]:
     """Values at the given 0-based ``ranks`` of the sorted non-null ``col`` of ``values`` (``n`` rows)."""
-    out: dict[int, float] = {}
-    for k in sorted(set(ranks)):
+    for k in ranks:
         if not 0 <= k < n:
             raise ValueError(f"rank {k} outside 0..{n - 1}")
-    if n <= distinct_limit:
-        # The whole column fits one histogram: every rank is read from it in one pass.
-        return _from_histogram(values, col, sorted(set(ranks)), 0, None, None)
-    for k in sorted(set(ranks)):
-        if k in out:
-            continue
-        value, first, last = _kth(values, col, k, n, distinct_limit, accuracy)
-        # Every rank that falls on the same value is answered by the same search.
-        for r in ranks:
-            if first <= r <= last:
-                out[r] = value
-    return out
-
-
-def _from_histogram(values: DataFrame, col: str, ks: list[int], below: int, lo, hi) -> dict[int, float]:
+    out: dict[int, float] = {}
+    if not ranks:
+        return out
     c = F.col(col)
-    hist = values.where(_between(c, lo, hi)).groupBy(c.alias("v")).count().collect()
-    out, cum, todo = {}, below, list(ks)
-    for row in sorted(hist, key=lambda r: r["v"]):
-        nxt = cum + row["count"]
-        while todo and todo[0] < nxt:
-            out[todo.pop(0)] = float(row["v"])
-        cum = nxt
-    if todo:
-        raise RuntimeError("rank not found in histogram")
+    ends = values.agg(F.min(c).alias("low"), F.max(c).alias("high")).first()
+    open_intervals = [(ends["low"], ends["high"], 0, sorted(set(ranks)))]
+    while open_intervals:
+        low, high, below, wanted = open_intervals.pop()
+        if low == high:
+            out.update(dict.fromkeys(wanted, float(low)))
+            continue
+        # Halves keep the width finite for the largest doubles; the last bucket takes the upper end.
+        share = (c / 2 - F.lit(low / 2)) / F.lit(high / 2 - low / 2)
+        bucket = F.least(F.floor(share * buckets), F.lit(buckets - 1))
+        counted = values.where(c.between(low, high)).groupBy(bucket.alias("bucket"))
+        found = counted.agg(F.count("*").alias("n"), F.min(c).alias("low"), F.max(c).alias("high")).collect()
+        for row in sorted(found, key=lambda r: r["bucket"]):
+            inside = [k for k in wanted if below <= k < below + row["n"]]
+            if inside:
+                open_intervals.append((row["low"], row["high"], below, inside))
+            below += row["n"]
     return out
 
 
-def _kth(values: DataFrame, col: str, k: int, n: int, distinct_limit: int, accuracy: int):
-    c = F.col(col)
-    lo: float | None = None
-    hi: float | None = None
-    below = 0
-    width = n
-    eps = 4.0 / accuracy
-    while True:
-        win = values.where(_between(c, lo, hi))
-        if width > distinct_limit:
-            f = (k - below) / width
-            stats = win.agg(
-                F.approx_count_distinct(c).alias("d"),
-                F.percentile_approx(c, [max(0.0, f - eps), min(1.0, f + eps)], accuracy).alias("q"),
-            ).first()
-            if stats["d"] > distinct_limit // 2:
-                qa, qb = stats["q"]
-                cnt = win.agg(F.count_if(c < F.lit(qa)).alias("lt"), F.count_if(c <= F.lit(qb)).alias("le")).first()
-                if below + cnt["lt"] <= k < below + cnt["le"]:
-                    lo, hi = qa, qb
-                    below += cnt["lt"]
-                    width = cnt["le"] - cnt["lt"]
-                else:
-                    eps = min(1.0, eps * 4)
-                continue
-        hist = win.groupBy(c.alias("v")).count()
-        # A window of at most distinct_limit rows has at most that many values; wider ones are capped.
-        hist = (hist if width <= distinct_limit else hist.limit(2 * distinct_limit + 1)).collect()
-        if len(hist) > 2 * distinct_limit:
-            raise RuntimeError("order statistic window did not shrink")
-        cum = below
-        for row in sorted(hist, key=lambda r: r["v"]):
-            nxt = cum + row["count"]
-            if k < nxt:
-                return float(row["v"]), cum, nxt - 1
-            cum = nxt
-        raise RuntimeError("rank not found in window")
-
-
-def _between(c: Column, lo: float | None, hi: float | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (c >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return cond
-
-
 def exact_median(values: DataFrame, col: str, n: int, **kw) -> float | None:
     """Median of ``n`` non-null values: the middle one, or the mean of the two middle ones."""
     if n == 0:
         return None
-    lo, hi = (n - 1) // 2, n // 2
-    got = order_statistics(values, col, [lo, hi], n, **kw)
-    return (got[lo] + got[hi]) / 2.0
+    low, high = (n - 1) // 2, n // 2
+    got = order_statistics(values, col, [low, high], n, **kw)
+    return (got[low] + got[high]) / 2.0

@@ -26,10 +26,10 @@ from quitanda.functions.numeric import growth_pct
 from quitanda.operators.keys import dense_keys
 from quitanda.plans import marts, warehouse
 from quitanda.sources.raw import POS
-from quitanda.sources.tables import _hadoop_fs, path_exists, replace_table
+from quitanda.sources.tables import _hadoop_fs, current_version, path_exists, read_table, replace_table
 
-# A fact line's identity; product_key stands for product_id, which it maps one to one.
-FACT_IDENTITY = ("order_id", "order_item_id", "product_key", "seller_id", "price", "freight_value")
+# A fact line's identity. The stored lines keep product_id, as product keys change when the product export does.
+FACT_IDENTITY = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
 _BATCH_DIR = re.compile(r"batch=(\d+)$")
 
 
@@ -69,7 +69,7 @@ def append_fact_batch(spark: SparkSession, table: str, lines: DataFrame) -> int:
         new = lines.join(seen, _null_safe_on(lines, seen, FACT_IDENTITY), "left_anti")
         start = (existing.agg(F.max("order_key")).first()[0] or 0) + 1
         batch_no = _batch_dirs(spark, table)[-1] + 1
-    keyed = dense_keys(new, "order_key", start=start).select(*warehouse.FACT_COLUMNS)
+    keyed = dense_keys(new, "order_key", start=start).select(*warehouse.FACT_COLUMNS, "product_id")
     staging = f"{table.rstrip('/')}.__staging_{uuid.uuid4().hex}"
     keyed.write.mode("errorifexists").parquet(staging)
     added = spark.read.parquet(staging).count()
@@ -106,11 +106,11 @@ def merge_customers(spark: SparkSession, table: str, batch: DataFrame) -> None:
     largest key, in batch order. The table is replaced as a whole, so a repeated merge is a no-op.
     """
     attrs = ["customer_city", "customer_state", "customer_zip_code_prefix"]
-    if not path_exists(spark, table):
+    if current_version(spark, table) is None:
         dim = warehouse.build_dim_customers(batch).drop(POS)
         replace_table(dim, table)
         return
-    current = spark.read.parquet(table)
+    current = read_table(spark, table)
     start = (current.agg(F.max("customer_key")).first()[0] or 0) + 1
     incoming = batch.select("customer_id", *attrs, POS)
     updated = current.alias("c").join(incoming.alias("b"), "customer_id", "left").select(

@@ -19,7 +19,7 @@ from quitanda.plans import cleaning, incremental, marts, pipeline, reports, sket
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
 from quitanda.streaming import jobs as streams
-from quitanda.sources.tables import cut_lineage, output_root
+from quitanda.sources.tables import cut_lineage, output_root, read_table
 
 # ---------------------------------------------------------------------------------------------
 # Cleaning
@@ -411,9 +411,9 @@ def repeat_customer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows per raw order status text, compared exactly."""
+    """Rows per raw order status text, compared exactly; the most frequent first."""
     raw = read_raw(spark, raw_dir, "orders", with_position=False)
-    return profiling.value_counts(raw, "order_status", "order_count")
+    return profiling.value_counts(raw, "order_status", "order_count").orderBy(F.desc("order_count"), "order_status")
 
 
 def profile_quality_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -474,7 +474,7 @@ def raw_referential_integrity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def export_cleaned_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the four cleaned tables as CSV folders and report the rows read back from each."""
     lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
-    return pipeline.export_cleaned_csv(lin, os.path.join(output_root(spark, raw_dir, "nightly"), "cleaned"))
+    return pipeline.export_cleaned_csv(lin, os.path.join(output_root(spark, raw_dir, "export_cleaned_csv"), "cleaned"))
 
 
 def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -487,12 +487,12 @@ def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clean the raw exports and write the star schema; one row per written table."""
     lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
-    return pipeline.build_warehouse(lin, os.path.join(output_root(spark, raw_dir, "nightly"), "warehouse"))
+    return pipeline.build_warehouse(lin, os.path.join(output_root(spark, raw_dir, "build_warehouse"), "warehouse"))
 
 
 def build_models(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the staging models and marts from the warehouse; one row per written model."""
-    root = output_root(spark, raw_dir, "nightly")
+    root = output_root(spark, raw_dir, "build_models")
     wh_dir = os.path.join(root, "warehouse")
     pipeline.build_warehouse(pipeline.materialize_cleaning(Lineage(spark, raw_dir)), wh_dir).collect()
     return pipeline.build_models(spark, wh_dir, os.path.join(root, "models"))
@@ -521,7 +521,7 @@ def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw exports to cleaned files, warehouse, models and data tests; fails on error-severity failures."""
-    return pipeline.nightly_refresh(spark, raw_dir, output_root(spark, raw_dir, "nightly"))
+    return pipeline.nightly_refresh(spark, raw_dir, output_root(spark, raw_dir, "nightly_refresh"))
 
 
 def row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -574,7 +574,7 @@ def upsert_dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     table = os.path.join(output_root(spark, raw_dir, "incremental"), "dim_customers")
     for batch in (first, second, second):
         incremental.merge_customers(spark, table, cleaning.clean_customers(batch).df)
-    return spark.read.parquet(table)
+    return read_table(spark, table)
 
 
 def incremental_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from quitanda.plans.cleaning import Cleaned
 from quitanda.plans.context import Lineage
 from quitanda.sources.csv import read_csv_folder, write_csv_folder
 from quitanda.sources.raw import POS
-from quitanda.sources.tables import cut_lineage, replace_table
+from quitanda.sources.tables import cut_lineage, read_table, replace_table
 
 WAREHOUSE_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 MODELS = (
@@ -90,7 +90,7 @@ def build_star_schema(lin: Lineage) -> tuple[dict[str, DataFrame], DataFrame]:
             lin.cleaned_items.df, lin.cleaned_orders.df, dim_customers, dim_products, *lin.calendar
         )
     )
-    fact = cut_lineage(warehouse.build_fact_orders(resolved))
+    fact = cut_lineage(warehouse.build_fact_orders(resolved, strict=False))  # amounts are checked before the write
     kept = resolved.where(~(F.col("missing_customer") | F.col("missing_product") | F.col("missing_date")))
     tables = {
         "dim_customers": dim_customers.drop(POS),
@@ -136,14 +136,14 @@ def build_warehouse(lin: Lineage, target: str) -> DataFrame:
 def _row_counts(spark: SparkSession, root: str, names, label: str) -> DataFrame:
     out = None
     for name in names:
-        part = spark.read.parquet(os.path.join(root, name)).agg(F.count("*").alias("row_count"))
+        part = read_table(spark, os.path.join(root, name)).agg(F.count("*").alias("row_count"))
         part = part.select(F.lit(name).alias(label), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(os.path.join(root, n)) for n in names}
+    return {n: read_table(spark, os.path.join(root, n)) for n in names}
 
 
 def build_models(spark: SparkSession, warehouse_dir: str, target: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -226,7 +226,7 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, target: str, as_of: dt.da
     tables = {**read_tables(spark, wh_dir, ("dim_customers", "dim_products")), **read_tables(spark, models_dir, MODELS)}
     results_path = os.path.join(target, "quality")
     replace_table(quality_suite(tables), results_path)
-    results = spark.read.parquet(results_path)
+    results = read_table(spark, results_path)
     failed = results.where((F.col("severity") == "error") & (F.col("status") == "fail")).collect()
     if failed:
         names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['test_name']} ({r['failures']})" for r in failed)

@@ -127,21 +127,30 @@ def resolve_lines(
     )
 
 
-def _money(c: Column) -> Column:
-    return c.try_cast("decimal(10,2)")
+def _money(c: Column, strict: bool) -> Column:
+    amount = c.try_cast("decimal(10,2)")
+    if not strict:
+        return amount
+    message = F.concat(F.lit("amount does not fit decimal(10,2): "), c.cast("string"))
+    return F.when(c.isNotNull() & amount.isNull(), F.raise_error(message).cast("decimal(10,2)")).otherwise(amount)
 
 
-def fact_rows(resolved: DataFrame) -> DataFrame:
-    """Lines with all three keys, in the fact's columns but without ``order_key`` (``_pos`` kept)."""
+def fact_rows(resolved: DataFrame, strict: bool = True) -> DataFrame:
+    """Lines with all three keys, in the fact's columns but without ``order_key`` (``_pos`` kept).
+
+    An amount too large for its column fails the load. With ``strict`` off it becomes null, for callers
+    that check the amounts themselves before they write.
+    """
     kept = resolved.where(~(F.col("missing_customer") | F.col("missing_product") | F.col("missing_date")))
     return kept.select(
         "order_id",
         "customer_key",
+        "product_id",
         "product_key",
         "order_date_key",
         "order_item_id",
-        _money(F.col("price")).alias("price"),
-        _money(F.col("freight_value")).alias("freight_value"),
+        _money(F.col("price"), strict).alias("price"),
+        _money(F.col("freight_value"), strict).alias("freight_value"),
         F.lit(None).cast("int").alias("quantity"),
         "order_status",
         "seller_id",
@@ -150,9 +159,9 @@ def fact_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_orders(resolved: DataFrame) -> DataFrame:
+def build_fact_orders(resolved: DataFrame, strict: bool = True) -> DataFrame:
     """Lines with all three keys, numbered 1..n in export order of the lines."""
-    return dense_keys(fact_rows(resolved), "order_key").select(*FACT_COLUMNS, POS)
+    return dense_keys(fact_rows(resolved, strict), "order_key").select(*FACT_COLUMNS, POS)
 
 
 def unresolved_key_audit(resolved: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
 """Table sinks: full replacement of a table, appends, and lineage cuts.
 
-Tables are Parquet folders. A replacement first writes the new contents beside the target and
-only then swaps folders, so a stopped run never leaves a half-written table in place, and a
-rerun of the same job rewrites the same contents.
+A table is a folder with one subfolder for each version. A replacement adds a version, and readers take the
+newest, so a stopped run never leaves a half-written table in place and frames that read an earlier version go on.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_VERSION = re.compile(r"v(\d{9})-[0-9a-f]{32}")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
@@ -45,6 +48,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder with the newest version of the table at ``path``; ``path`` itself if it holds files, None if there is nothing."""
+    if not path_exists(spark, path):
+        return None
+    fs, root, _ = _hadoop_fs(spark, path)
+    versions = [s.getPath().getName() for s in fs.listStatus(root) if _VERSION.fullmatch(s.getPath().getName())]
+    return os.path.join(path, max(versions)) if versions else path
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -52,30 +64,28 @@ def replace_table(
     options: dict[str, str] | None = None,
     partition_by: list[str] | None = None,
 ) -> None:
-    """Replace the folder at ``path`` with ``df`` written in ``fmt``.
+    """Make ``df``, written in ``fmt``, the newest version of the table at ``path``.
 
-    The new contents are written to a sibling staging folder that this call creates, then the
-    old folder is renamed aside, the staging folder renamed into place, and the old contents
-    (which this call moved aside) deleted. A stop before the swap leaves the old table intact.
+    Every version has its own folder. It is written under another name and renamed once it is whole, and that one
+    step makes it the current version: a stop at any point leaves the version before it in place. Earlier
+    versions stay, so frames that read them still work; delete them when no job needs them any more.
     """
     spark = df.sparkSession
-    base = path.rstrip("/")
-    staging = f"{base}.__staging_{uuid.uuid4().hex}"
+    staging = os.path.join(path, f".staging-{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, target, jvm = _hadoop_fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = None
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{base}.__retired_{uuid.uuid4().hex}")
-        if not fs.rename(target, retired):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        raise RuntimeError(f"could not move the new contents into {path}")
-    if retired is not None:
-        fs.delete(retired, True)
+    newest = _VERSION.fullmatch(os.path.basename(current_version(spark, path) or ""))
+    name = f"v{int(newest[1]) + 1 if newest else 1:09d}-{uuid.uuid4().hex}"
+    fs, staged, jvm = _hadoop_fs(spark, staging)
+    if not fs.rename(staged, jvm.org.apache.hadoop.fs.Path(os.path.join(path, name))):
+        raise RuntimeError(f"could not commit the new contents of {path}")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`replace_table`."""
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def output_root(spark: SparkSession, raw_dir: str, name: str) -> str:

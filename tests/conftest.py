@@ -8,7 +8,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, ROOT)
+# Python workers start with this path.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 RAW_TABLES = ("raw_customers", "raw_products", "raw_orders", "raw_order_items")
 
@@ -25,10 +28,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quitanda-ckpt-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="quitanda-tables-"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quitanda-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

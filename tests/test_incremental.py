@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quitanda.operators.keys import dense_keys
 from quitanda.plans import cleaning, incremental, jobs, marts, warehouse
 from quitanda.plans.context import Lineage
+from quitanda.sources.tables import read_table
 from quitanda.sources.raw import read_raw
 
 CUT = dt.datetime(2018, 7, 1)
@@ -41,11 +42,11 @@ def test_customer_merge_keeps_keys_and_is_repeatable(spark, sf001, tmp_dir):
     second = cleaning.clean_customers(ranked.where(F.col("_rank") > half).drop("_rank")).df
     table = os.path.join(tmp_dir, "dim")
     incremental.merge_customers(spark, table, first)
-    before = {r.customer_id: r.customer_key for r in spark.read.parquet(table).collect()}
+    before = {r.customer_id: r.customer_key for r in read_table(spark, table).collect()}
     incremental.merge_customers(spark, table, second)
-    after = {r.customer_id: r for r in spark.read.parquet(table).collect()}
+    after = {r.customer_id: r for r in read_table(spark, table).collect()}
     incremental.merge_customers(spark, table, second)
-    again = {r.customer_id: tuple(r) for r in spark.read.parquet(table).collect()}
+    again = {r.customer_id: tuple(r) for r in read_table(spark, table).collect()}
     assert again == {k: tuple(v) for k, v in after.items()}
     assert all(after[c].customer_key == key for c, key in before.items())
     keys = sorted(r.customer_key for r in after.values())

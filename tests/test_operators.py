@@ -45,21 +45,13 @@ def test_policy_integer_median_rounds_half_to_even(spark):
     assert out == [1, 2, 2, 4]
 
 
-def test_policy_without_pattern_table_agrees(spark):
-    rows = [(None if i % 7 == 0 else i, None if i % 3 == 0 else str(i), None if i % 11 == 0 else i * 0.5) for i in range(200)]
-    df = spark.createDataFrame(rows, "a int, b string, c double")
-    fast = plan_missing_policy(df).rows()
-    slow = plan_missing_policy(df, pattern_cap=1).rows()
-    assert fast == slow
-
-
-def test_exact_median_by_bracketing_matches_statistics(spark):
+def test_exact_median_by_buckets_matches_statistics(spark):
     random.seed(7)
     values = [random.randint(-5000, 5000) / 7 for _ in range(5001)] + [0.5] * 40
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = exact_median(df, "v", len(values), distinct_limit=64, accuracy=100)
+    got = exact_median(df, "v", len(values), buckets=16)
     assert got == pytest.approx(statistics.median(values), abs=1e-12)
-    ranks = order_statistics(df, "v", [0, 17, len(values) - 1], len(values), distinct_limit=64, accuracy=100)
+    ranks = order_statistics(df, "v", [0, 17, len(values) - 1], len(values), buckets=16)
     srt = sorted(values)
     assert ranks == {0: srt[0], 17: srt[17], len(values) - 1: srt[-1]}
 

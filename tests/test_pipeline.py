@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quitanda.operators.quality import DataTest, run_tests
 from quitanda.plans import pipeline
 from quitanda.plans.context import Lineage
+from quitanda.sources.tables import read_table
 from quitanda.sources.csv import read_csv_folder, write_csv_folder
 
 
@@ -42,9 +43,9 @@ def test_strict_read_rejects_bad_timestamps(spark, tmp_dir):
 def test_warehouse_rerun_gives_same_tables(spark, sf0001, tmp_dir):
     target = os.path.join(tmp_dir, "wh")
     first = {r.table_name: r.row_count for r in pipeline.build_warehouse(Lineage(spark, sf0001), target).collect()}
-    fact1 = spark.read.parquet(os.path.join(target, "fact_orders")).collect()
+    fact1 = read_table(spark, os.path.join(target, "fact_orders")).collect()
     second = {r.table_name: r.row_count for r in pipeline.build_warehouse(Lineage(spark, sf0001), target).collect()}
-    fact2 = spark.read.parquet(os.path.join(target, "fact_orders")).collect()
+    fact2 = read_table(spark, os.path.join(target, "fact_orders")).collect()
     assert first == second and sorted(fact1) == sorted(fact2)
     assert first["dim_date"] == 1096
     keys = sorted(r.order_key for r in fact2)
@@ -97,7 +98,7 @@ def test_nightly_refresh_writes_everything_then_fails_on_error_tests(spark, sf00
         results = pipeline.nightly_refresh(spark, sf0001, target).collect()
         failed = []
     except pipeline.DataTestFailure as e:
-        results = spark.read.parquet(os.path.join(target, "quality")).collect()
+        results = read_table(spark, os.path.join(target, "quality")).collect()
         failed = [str(e)]
     assert len(results) == 33
     errors = [r for r in results if r.severity == "error" and r.status == "fail"]

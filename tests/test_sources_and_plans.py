@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quitanda.operators.dedup import keep_first
 from quitanda.plans import cleaning, jobs, pipeline, reports, warehouse
 from quitanda.sources.csv import WRITE_OPTIONS
+from quitanda.sources.tables import read_table
 from quitanda.sources.raw import read_raw, read_raw_csv
 
 
@@ -41,9 +42,9 @@ def test_raw_csv_positions_follow_the_file(spark, sf001, tmp_dir):
 def test_reset_star_schema_leaves_empty_tables(spark, tmp_dir):
     pipeline.reset_star_schema(spark, tmp_dir)
     for name in pipeline.WAREHOUSE_TABLES:
-        df = spark.read.parquet(os.path.join(tmp_dir, name))
+        df = read_table(spark, os.path.join(tmp_dir, name))
         assert df.count() == 0
-    assert "order_date_key" in spark.read.parquet(os.path.join(tmp_dir, "fact_orders")).columns
+    assert "order_date_key" in read_table(spark, os.path.join(tmp_dir, "fact_orders")).columns
 
 
 def test_weekend_split_counts_calendar_days(spark):
