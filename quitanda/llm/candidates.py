@@ -35,7 +35,8 @@ def needed(size: np.ndarray, similar: int) -> np.ndarray:
 
 
 def _more(size: np.ndarray, similar: int) -> np.ndarray:
-    return np.minimum(1 + size // 30, needed(size, similar) - 1)
+    """``k`` for a set of this size. Bit maps tell little about large sets, so these have to meet more often."""
+    return np.minimum(1 + size // 30 + np.maximum(size - 100, 0) // 10, needed(size, similar) - 1)
 
 
 def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
