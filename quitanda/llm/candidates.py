@@ -7,7 +7,8 @@ its size, to the tasks that own them. Sets that meet at enough of them, and whos
 room for a match, are candidates; their connected components are the groups. Each set then has one group to go
 to, and similar sets always have the same.
 
-At a token that more than ``FEW`` sets send, possible matches are joined to stars instead of being sent as pairs.
+At a token that more than ``FEW`` sets send, possible matches whose
+bit maps are telling are joined to stars instead of being sent as pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from quitanda.llm.postings import PART, deal, exchange, gathered, owner_of
 from quitanda.llm.words import mix, spread
 
 FEW = 64
+#: Bits in which the maps of two matching sets may differ, up to which a map alone tells sets apart (unlike ones differ in 32 or so).
+CLEAR = 18
 #: What a set sends: a token's hash; the set's document and line; its identity, bit map and size; the token's place in it.
 ENTRY = {"keys": np.uint32, "docs": np.int64, "lines": np.uint32, "same": np.uint64, "bits": np.uint64, "sizes": np.uint32, "places": np.uint32}
 
@@ -97,14 +100,15 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
         most = np.minimum(places[left], places[other]) + np.minimum(sizes[left] - places[left], sizes[other] - places[other])
         match = (most >= least) & (np.bitwise_count(bits[left] ^ bits[other]) <= total - 2 * least)
         a, b = left[match], other[match]
-        meet = np.where(many[a], 1, np.minimum(more[a], more[b]) + 1)
-        if many[a].any():
+        meet = np.minimum(more[a], more[b]) + 1
+        crowd = many[a] & ((total - 2 * least)[match] <= CLEAR)
+        if crowd.any():
             # Where many meet, a pair is sent as a link between those its two sets are joined to, if they differ.
-            x, y = np.where(many[a], joined[a], a), np.where(many[a], joined[b], b)
-            low = np.minimum(x, y)[many[a]]
-            np.minimum.at(joined, np.concatenate([a[many[a]], b[many[a]], x[many[a]], y[many[a]]]), np.tile(low, 4))
+            x, y = np.where(crowd, joined[a], a), np.where(crowd, joined[b], b)
+            low = np.minimum(x, y)[crowd]
+            np.minimum.at(joined, np.concatenate([a[crowd], b[crowd], x[crowd], y[crowd]]), np.tile(low, 4))
             joined = joined[joined]
-            a, b, meet = x[x != y], y[x != y], meet[x != y]
+            a, b, meet = x[x != y], y[x != y], np.where(crowd, 1, meet)[x != y]
         out.append((docs[a], lines[a], docs[b], lines[b], meet))
         step += 1
     columns = [np.concatenate(x) for x in zip(*out)]
