@@ -36,8 +36,11 @@ from quitanda.sources.tables import checkpoint_dir
 
 END = 1
 SHARD_TOKENS = 1 << 21
+#: Bytes of text to encode at once; the encoder needs many times as much memory.
+TEXT_BYTES = 1 << 20
 #: A pair is frequent if it makes up more than one such part of a shard's symbols, and occurs at least so often.
 FREQUENT_PART, LEAST = 4096, 8
+_BLOCK = 1 << 18
 
 SCHEMA = (
     "part int, shard int, before long, n_tokens long, first_rule long, doc_ids binary, token_at binary, symbol_at binary, "
@@ -45,6 +48,22 @@ SCHEMA = (
 )
 
 
+def _occurrences(pairs: np.ndarray, chosen: np.ndarray, symbols: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chosen pairs stand, and which one stands there. Works in blocks, as most pairs are not chosen."""
+    can_start, can_end = np.zeros(top, dtype=bool), np.zeros(top, dtype=bool)
+    can_start[chosen >> np.uint64(32)] = True
+    can_end[chosen & np.uint64(0xFFFFFFFF)] = True
+    places, found = [], []
+    for i in range(0, len(pairs), _BLOCK):
+        j = min(i + _BLOCK, len(pairs))
+        hits = i + np.flatnonzero(can_start[symbols[i:j]] & can_end[symbols[i + 1 : j + 1]])
+        which = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
+        match = chosen[which] == pairs[hits]
+        places.append(hits[match])
+        found.append(which[match])
+    return np.concatenate(places), np.concatenate(found)
+
+
 def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols, where each document's begin, the rules, and the number of the first one."""
     symbols, first_rule = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
@@ -61,13 +80,9 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         if not len(chosen):
             break
         top = first_rule + len(rules)
-        can_start, can_end = np.zeros(top, dtype=bool), np.zeros(top, dtype=bool)
-        can_start[chosen >> np.uint64(32)] = True
-        can_end[chosen & np.uint64(0xFFFFFFFF)] = True
-        hits = np.flatnonzero(can_start[symbols[:-1]] & can_end[symbols[1:]])
-        which = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
-        match = chosen[which] == pairs[hits]
-        hits, which = hits[match], which[match]
+        del ordered, begins, often
+        hits, which = _occurrences(pairs, chosen, symbols, top)
+        del pairs
         # Of pairs that overlap in a row, every other one is replaced.
         row = np.flatnonzero(np.append(True, hits[1:] != hits[:-1] + 1))
         even = (np.arange(len(hits)) - np.repeat(row, np.diff(np.append(row, len(hits))))) % 2 == 0
@@ -122,10 +137,11 @@ def _shards(batches: Iterator[pa.RecordBatch], path: str, end: int, shard_tokens
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def row() -> pa.RecordBatch:
-        ids = np.concatenate([x[1] for x in held])
+        doc_ids, ids = np.concatenate([x[0] for x in held]), np.concatenate([x[1] for x in held])
         at = np.append(0, np.cumsum(np.concatenate([np.diff(x[2]) for x in held])))
+        held.clear()
         symbols, symbol_at, rules, first_rule = compress(ids, at)
-        binary = [np.concatenate([x[0] for x in held]), at, symbol_at, symbols, rules, rule_lengths(rules, first_rule)]
+        binary = [doc_ids, at, symbol_at, symbols, rules, rule_lengths(rules, first_rule)]
         values = [part, shard, before, len(ids), first_rule, *(x.astype(x.dtype.newbyteorder("<")).tobytes() for x in binary)]
         names = [c.split()[0] for c in SCHEMA.split(", ")]
         kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * 6
@@ -133,12 +149,12 @@ def _shards(batches: Iterator[pa.RecordBatch], path: str, end: int, shard_tokens
 
     for b in batches:
         doc_ids = b.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-        for i, j in slices(b.column("text"), 2 * shard_tokens):
+        for i, j in slices(b.column("text"), min(TEXT_BYTES, 2 * shard_tokens)):
             held.append((doc_ids[i:j], *with_end(*library_encoder(path, False)(b.column("text").slice(i, j - i)), end)))
             n = sum(len(x[1]) for x in held)
             if n >= shard_tokens:
                 yield row()
-                held, shard, before = [], shard + 1, before + n
+                shard, before = shard + 1, before + n
     if held:
         yield row()
 
