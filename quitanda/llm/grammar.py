@@ -40,7 +40,7 @@ SHARD_TOKENS = 1 << 21
 TEXT_BYTES = 1 << 20
 #: A pair is frequent if it makes up more than one such part of a shard's symbols, and occurs at least so often.
 FREQUENT_PART, LEAST = 4096, 8
-_BLOCK = 1 << 18
+_BLOCK, _NO_PAIR = 1 << 18, np.uint64(0xFFFFFFFFFFFFFFFF)
 
 SCHEMA = (
     "part int, shard int, before long, n_tokens long, first_rule long, doc_ids binary, token_at binary, symbol_at binary, "
@@ -48,18 +48,38 @@ SCHEMA = (
 )
 
 
-def _occurrences(pairs: np.ndarray, chosen: np.ndarray, symbols: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chosen pairs stand, and which one stands there. Works in blocks, as most pairs are not chosen."""
+def _pairs(symbols: np.ndarray, crosses: np.ndarray) -> np.ndarray:
+    """Every symbol and the next one as a number; ``_NO_PAIR`` where a document ends between them."""
+    pairs = symbols[:-1].astype(np.uint64)
+    pairs <<= np.uint64(32)
+    pairs |= symbols[1:]
+    pairs[crosses] = _NO_PAIR
+    return pairs
+
+
+def _frequent(symbols: np.ndarray, crosses: np.ndarray) -> np.ndarray:
+    """The frequent pairs, in ascending order."""
+    pairs = _pairs(symbols, crosses)
+    pairs.sort()
+    begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    often = np.diff(begins, append=len(pairs)) > max(LEAST, len(symbols) // FREQUENT_PART)
+    chosen = pairs[begins[often]]
+    return chosen[chosen != _NO_PAIR]
+
+
+def _occurrences(symbols: np.ndarray, crosses: np.ndarray, chosen: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chosen pairs stand, and which one stands there. Works in blocks to need little memory."""
     can_start, can_end = np.zeros(top, dtype=bool), np.zeros(top, dtype=bool)
     can_start[chosen >> np.uint64(32)] = True
     can_end[chosen & np.uint64(0xFFFFFFFF)] = True
     places, found = [], []
-    for i in range(0, len(pairs), _BLOCK):
-        j = min(i + _BLOCK, len(pairs))
-        hits = i + np.flatnonzero(can_start[symbols[i:j]] & can_end[symbols[i + 1 : j + 1]])
-        which = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
-        match = chosen[which] == pairs[hits]
-        places.append(hits[match])
+    for i in range(0, len(crosses), _BLOCK):
+        near = symbols[i : i + _BLOCK + 1]
+        hits = np.flatnonzero(can_start[near[:-1]] & can_end[near[1:]])
+        pairs = _pairs(near, crosses[i : i + _BLOCK])[hits]
+        which = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        match = chosen[which] == pairs
+        places.append(i + hits[match])
         found.append(which[match])
     return np.concatenate(places), np.concatenate(found)
 
@@ -69,20 +89,14 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     symbols, first_rule = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     rules = np.zeros((0, 2), dtype=np.uint32)
     while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         border = at[1:-1]
-        pairs[border[(border > 0) & (border < len(symbols))] - 1] = 0xFFFFFFFFFFFFFFFF
-        ordered = np.sort(pairs)
-        begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-        often = np.diff(np.append(begins, len(ordered))) > max(LEAST, len(symbols) // FREQUENT_PART)
-        chosen = ordered[begins[often]]
-        chosen = chosen[chosen != 0xFFFFFFFFFFFFFFFF]
+        crosses = np.zeros(len(symbols) - 1, dtype=bool)
+        crosses[border[(border > 0) & (border < len(symbols))] - 1] = True
+        chosen = _frequent(symbols, crosses)
         if not len(chosen):
             break
         top = first_rule + len(rules)
-        del ordered, begins, often
-        hits, which = _occurrences(pairs, chosen, symbols, top)
-        del pairs
+        hits, which = _occurrences(symbols, crosses, chosen, top)
         # Of pairs that overlap in a row, every other one is replaced.
         row = np.flatnonzero(np.append(True, hits[1:] != hits[:-1] + 1))
         even = (np.arange(len(hits)) - np.repeat(row, np.diff(np.append(row, len(hits))))) % 2 == 0
@@ -167,15 +181,16 @@ def write_token_files(docs: DataFrame, path: str, folder: str, end: int = END, s
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        for r in b.to_pylist():
-            symbols, symbol_at = np.frombuffer(r["symbols"], "<u4"), np.frombuffer(r["symbol_at"], "<i8")
-            rules, at = np.frombuffer(r["rules"], "<u4").reshape(-1, 2), np.frombuffer(r["token_at"], "<i8")
-            tokens = expand(symbols[symbol_at[0] : symbol_at[-1]], rules, r["first_rule"])
+        for k in range(len(b)):
+            # Arrays over the batch's own memory, as its shards are large.
+            doc_ids, at, symbol_at = (np.frombuffer(b.column(c)[k].as_buffer(), "<i8") for c in ("doc_ids", "token_at", "symbol_at"))
+            symbols, rules = (np.frombuffer(b.column(c)[k].as_buffer(), "<u4") for c in ("symbols", "rules"))
+            tokens = expand(symbols[symbol_at[0] : symbol_at[-1]], rules.reshape(-1, 2), b.column("first_rule")[k].as_py())
             ids = pa.Array.from_buffers(
                 pa.binary(), len(at) - 1, [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(tokens, "<u4"))]
             )
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(r["doc_ids"], "<i8")), pa.array(at[:-1] + r["start"]), pa.array(np.diff(at)), ids],
+                [pa.array(doc_ids), pa.array(at[:-1] + b.column("start")[k].as_py()), pa.array(np.diff(at)), ids],
                 ["doc_id", "start", "n_tokens", "ids"],
             )
 

@@ -8,7 +8,7 @@ seen, keyed by a 64-bit hash, and puts texts together from them.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -22,6 +22,7 @@ from quitanda.llm.words import distinct_sorted, find_words, span_hashes, spread
 SLOTS = 1 << 22
 REMEMBERED = 16_000_000
 _LONGEST_REMEMBERED = 64
+_WORDS_AT_ONCE = 4096
 
 #: White space beyond ASCII and control characters, which some tokenizers join with neighbouring spaces, and
 #: special tokens: a text with any of them is encoded in one piece where spaces carry meaning.
@@ -37,7 +38,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._keys = np.zeros(SLOTS, np.uint64)
-        self._starts, self._sizes = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int32)
+        self._starts, self._sizes = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
         self._ids = np.zeros(0, np.uint32)
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,7 @@ class WordEncoder:
             self._forget()
         keys = span_hashes(data, starts, ends)
         slots, known = self._find(keys)
-        begins, sizes = self._starts[slots], self._sizes[slots].astype(np.int64)
+        begins, sizes = self._starts[slots].astype(np.int64), self._sizes[slots].astype(np.int64)
         if not known.all():
             new = np.flatnonzero(~known)
             distinct, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
@@ -98,7 +99,13 @@ def library_encoder(path: str, spaces: bool) -> WordEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)), spaces)
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        # The library's results take far more memory than the ids in them.
+        for i in range(0, len(words), _WORDS_AT_ONCE):
+            yield from (e.ids for e in tokenizer.encode_batch_fast(words[i : i + _WORDS_AT_ONCE], add_special_tokens=False))
+
+    return WordEncoder(encode, spaces)
 
 
 def with_end(ids: np.ndarray, at: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
