@@ -139,7 +139,10 @@ def _monthly_rows(lines: DataFrame, stamp: Column) -> DataFrame:
 def refresh_monthly_revenue(
     spark: SparkSession, lines_table: str, mart_table: str, batch: DataFrame, as_of: dt.datetime
 ) -> None:
-    """Add staged ``batch`` lines and rewrite only the mart months whose values change."""
+    """Add staged ``batch`` lines, with their ``product_id``, and rewrite only the mart months whose values change.
+
+    A stored line that the batch holds too gives way to the batch's copy, whose keys are the current ones.
+    """
     stamp = F.lit(as_of).cast("timestamp")
     batch = marts.with_purchase_month(batch)
     months = [(r.year, r.month) for r in batch.select("year", "month").distinct().collect()]
@@ -148,7 +151,9 @@ def refresh_monthly_revenue(
     touched = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
     if path_exists(spark, lines_table):
         stored = spark.read.parquet(lines_table).where(touched)
-        month_lines = stored.unionByName(batch.select(*stored.columns)).dropDuplicates(["order_key"])
+        again = batch.select(*FACT_IDENTITY).distinct()
+        others = stored.join(again, _null_safe_on(stored, again, FACT_IDENTITY), "left_anti")
+        month_lines = others.unionByName(batch.select(*stored.columns))
     else:
         month_lines = batch
     # Only the touched month partitions of the line store are replaced; the new contents are

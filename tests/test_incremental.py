@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quitanda.operators.keys import dense_keys
 from quitanda.plans import cleaning, incremental, jobs, marts, warehouse
 from quitanda.plans.context import Lineage
-from quitanda.sources.tables import read_table
+from quitanda.sources.tables import cut_lineage, read_table
 from quitanda.sources.raw import read_raw
 
 CUT = dt.datetime(2018, 7, 1)
@@ -58,7 +58,8 @@ def test_customer_merge_keeps_keys_and_is_repeatable(spark, sf001, tmp_dir):
 
 def test_incremental_monthly_revenue_equals_rebuild(spark, sf001, tmp_dir):
     lin = Lineage(spark, sf001)
-    first, second = incremental.purchase_before(lin.stg_orders, CUT)
+    lines = cut_lineage(lin.stg_orders.join(lin.dim_products.select("product_key", "product_id"), "product_key"))
+    first, second = incremental.purchase_before(lines, CUT)
     lines_t, mart_t = os.path.join(tmp_dir, "lines"), os.path.join(tmp_dir, "mart")
     t1 = dt.datetime(2020, 1, 1)
     incremental.refresh_monthly_revenue(spark, lines_t, mart_t, first, t1)
@@ -68,6 +69,11 @@ def test_incremental_monthly_revenue_equals_rebuild(spark, sf001, tmp_dir):
     assert after_first_df.count() == only_first.count()
     assert after_first_df.select(keep).exceptAll(only_first.select(keep)).count() == 0
     after_first = after_first_df.collect()
+    # The same lines after new rows at the front of the exports have shifted all keys.
+    shifted = first.withColumns({c: F.col(c) + 1 for c in ("order_key", "customer_key", "product_key")})
+    incremental.refresh_monthly_revenue(spark, lines_t, mart_t, shifted, t1)
+    assert sorted(incremental.read_monthly_mart(spark, mart_t).collect()) == sorted(after_first)
+    incremental.refresh_monthly_revenue(spark, lines_t, mart_t, first, t1)
     incremental.refresh_monthly_revenue(spark, lines_t, mart_t, second, dt.datetime(2020, 1, 2))
     got = incremental.read_monthly_mart(spark, mart_t)
     full = lin.fct_monthly_revenue
