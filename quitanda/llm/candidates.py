@@ -3,7 +3,8 @@
 Two sets are similar when the tokens they share are at least ``similar`` percent of the tokens that either has.
 With tokens in one order everywhere, such sets share a token among the first ``size - needed + 1`` of each, and
 ``k + 1`` tokens among the first ``size - needed + 1 + k``. Each set sends its first tokens, with ``k`` growing with
-its size, to the tasks that own them. Sets that meet at enough of them, and whose sizes, places and bit maps leave
+its size, to the tasks that own them. A set so small that only an equal one is similar sends its identity instead.
+Sets that meet at enough of them, and whose sizes, places and bit maps leave
 room for a match, are candidates; their connected components are the groups. Each set then has one group to go
 to, and similar sets always have the same.
 
@@ -60,10 +61,11 @@ def send(tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray
         full = np.flatnonzero(size)
         bits = np.zeros(len(size), dtype=np.uint64)
         bits[full] = np.bitwise_xor.reduceat(np.uint64(1) << (mix(tokens.copy()) >> np.uint64(58)), at[full])
-        n = (size - needed(size, similar) + 1 + _more(size, similar))[first]
+        alone = 100 * size < similar * (size + 1)  # only equal sets are similar
+        n = np.where(alone, 1, size - needed(size, similar) + 1 + _more(size, similar))[first]
         row, place = np.repeat(np.arange(len(first)), n), spread(np.zeros(len(first), dtype=np.int64), n)
         which = first[row]
-        keys = tokens[at[which] + place]
+        keys = np.where(alone[which], same[which], tokens[at[which] + place])
         entries = dict(zip(ENTRY, (keys >> np.uint64(32), docs[which], lines[which], same[which], bits[which], size[which], place)))
         yield deal(owner_of(keys, parts), {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts)
     if later.any():  # a size of 0 marks a set that equals an earlier one

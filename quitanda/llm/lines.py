@@ -7,8 +7,8 @@ each (prefix filter), have similar numbers of words (length filter), and enough
 matches an earlier one (smaller ``doc_id``, then line number) is removed.
 Matches are judged on the input: a removed line still removes later ones.
 
-Lines with equal words are settled without a comparison, and each batch sends such a line on once. Lines with
-fewer than ``MIN_WORDS`` distinct words recur by chance and stay. A group of more than ``BLOCK`` similar lines is
+Lines with equal words are settled without a comparison, and each batch sends such a line on once. Short lines
+count like all others; lines without words stay. A group of more than ``BLOCK`` similar lines is
 compared in pairs of blocks, so that memory stays bounded. A null text has no lines. ``doc_id`` must be unique and
 not null; other columns do not matter.
 """
@@ -29,13 +29,12 @@ from quitanda.llm.rarity import levels, slot_counts
 from quitanda.llm.words import find_words, slices, spread
 
 SIMILAR = 85
-MIN_WORDS = 5
 BLOCK = 5000
 _SLOTS = 1 << 20
 
 
 def _line_words(column: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of each line that counts, by rarity or by hash; where each line's begin; its text; its number."""
+    """Distinct words of each line that has any, by rarity or by hash; where each line's begin; its text; its number."""
     words = find_words(column)
     hashes = words.hashes()
     breaks = np.flatnonzero(words.data == 0x0A)
@@ -55,11 +54,9 @@ def _line_words(column: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray
     hashes, line, text = hashes[new], line[new], text[new]
     begins = np.flatnonzero(np.append(True, line[1:] != line[:-1])) if len(line) else line
     size = np.diff(np.append(begins, len(line)))
-    long = size >= MIN_WORDS
-    kept = np.repeat(long, size)
-    text, line = text[begins][long], line[begins][long]
+    text, line = text[begins], line[begins]
     number = line - text - np.searchsorted(breaks, words.text_at[text])
-    return hashes[kept], np.append(0, np.cumsum(size[long])), text, number.astype(np.uint32)
+    return hashes, np.append(0, np.cumsum(size)), text, number.astype(np.uint32)
 
 
 def _call(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:

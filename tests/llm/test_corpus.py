@@ -127,7 +127,7 @@ def test_similar_lines(docs, texts, empty):
     for d in sorted(texts):
         for n, line in enumerate((texts[d] or "").split("\n")):
             words = set(WORD.findall(line))
-            if len(words) >= lines.MIN_WORDS:
+            if words:
                 if any(100 * len(words & e) >= lines.SIMILAR * len(words | e) for e in earlier):
                     want.setdefault(d, []).append(n)
                 earlier.append(words)
