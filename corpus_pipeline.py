@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.llm.lines import without_similar_lines
-from quitanda.llm.near_copies import near_copies
+from quitanda.llm.near_copies import first_of_near_copies
 from quitanda.llm.packing import pack_documents
 from quitanda.llm.passages import remove_repeated_passages
 from quitanda.llm.quality import without_poor_documents
+from quitanda.llm.rows import by_key, with_row_key
 from quitanda.llm.tokens import tokenizer_path
 from quitanda.sources.tables import checkpoint_dir
 
@@ -37,14 +38,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_copy_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each component of near copies."""
-    first = near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return first_of_near_copies(docs)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that repeat an earlier one; documents of which nothing is left go."""
-    left = remove_repeated_passages(docs).where("n_removed < n_words").select("doc_id", "text")
-    return _with_length(docs.drop("text").join(left, "doc_id").select(*docs.columns))
+    rows, key = with_row_key(docs)
+    left = remove_repeated_passages(by_key(rows, key)).where("n_removed < n_words").select(F.col("doc_id").alias(key), "text")
+    return _with_length(rows.drop("text").join(left, key).select(*docs.columns))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ Matches are judged on the input: a removed line still removes later ones.
 
 Lines with equal words are settled without a comparison, and each batch sends such a line on once. Short lines
 count like all others; lines without words stay. A group of more than ``BLOCK`` similar lines is
-compared in pairs of blocks, so that memory stays bounded. A null text has no lines. ``doc_id`` must be unique and
-not null; other columns do not matter.
+compared in pairs of blocks, so that memory stays bounded. A null text has no lines. Rows with one ``doc_id`` or
+none are documents of their own: of a row given twice, one keeps its lines. Other columns do not matter.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quitanda.llm.candidates import ENTRY, candidate_groups, send, to_documents
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
+from quitanda.llm.rows import by_key, with_row_key
 from quitanda.llm.words import find_words, slices, spread
 
 SIMILAR = 85
@@ -155,10 +156,9 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(docs[begins], pa.int64()), lists], ["doc_id", "removed"])
 
 
-def similar_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removed``, the numbers from 0 of its lines that match an earlier line, for documents that have any."""
+def _similar_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``removed`` for documents that have any such lines; here each ``doc_id`` stands for one row."""
     parts = partitions(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(levels(slot_counts(docs, lambda column: find_words(column).hashes(), _SLOTS)))
     called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(ENTRY))
     found, copies = candidate_groups(called, SIMILAR, parts)
@@ -168,23 +168,29 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     return exchange(found, parts).mapInArrow(_by_document, "doc_id long, removed array<int>")
 
 
+def with_similar_lines(docs: DataFrame, name: str = "removed") -> DataFrame:
+    """Adds a column with the numbers from 0 of each document's lines that match an earlier line, null where none does."""
+    columns = docs.columns
+    docs, key = with_row_key(docs)
+    found = _similar_lines(by_key(docs, key)).select(F.col("doc_id").alias(key), F.col("removed").alias(name))
+    return docs.join(found, key, "left").select(*columns, name)
+
+
 def without_similar_lines(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, without lines that match an earlier line."""
     hidden = "removed"
     while hidden in docs.columns:
         hidden += "_"
-    found = similar_lines(docs).withColumnRenamed("removed", hidden)
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(hidden, i))
     text = F.when(F.col(hidden).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(found, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return with_similar_lines(docs, hidden).withColumn("text", text).select(*docs.columns)
 
 
 def lines_removed_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of lines and those that repeat an earlier line of the corpus."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long")
-    counted = docs.select("doc_id", n_lines.alias("n_lines"))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    return counted.join(similar_lines(docs), "doc_id", "left").select(
+    return with_similar_lines(docs.select("doc_id", "text", n_lines.alias("n_lines"))).select(
         "doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")
     )

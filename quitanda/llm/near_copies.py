@@ -13,7 +13,7 @@ they share are at least 75% of the tokens that either has.
 Documents with equal tokens are one from the start, and each batch sends such a set once. A group of more than
 ``BLOCK`` different sets is split into blocks that share one set, which is enough to join most of them. Those
 that remain apart are then compared with every block, so memory stays bounded and no link is lost. A document of one to four words has one token, all of it; one without words,
-empty or null, has none and links with nothing. ``doc_id`` must be unique and not null.
+empty or null, has none and links with nothing. Rows with one ``doc_id`` or none are documents of their own.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from quitanda.llm.candidates import ENTRY, candidate_groups, identities, needed,
 from quitanda.llm.components import connected_components
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
+from quitanda.llm.rows import by_key, with_row_key
 from quitanda.llm.words import distinct_sorted, find_words, mix, slices, spread, window_hashes
 
 SHINGLE = 5
@@ -188,9 +189,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, for every document."""
+    docs, key = with_row_key(docs.select("doc_id", "text"))
+    found = _near_copies(by_key(docs, key))
+    if key == "doc_id":
+        return found
+    ids = docs.select(F.col(key).alias("component_id"), F.col("doc_id").alias("name"))
+    found = found.join(ids, "component_id").select(F.col("doc_id").alias(key), "n_shingles", F.col("name").alias("component_id"))
+    return found.join(docs.select(key, "doc_id"), key).select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that come first in their component."""
+    columns = docs.columns
+    docs, key = with_row_key(docs)
+    first = _near_copies(by_key(docs, key)).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return docs.join(first, key, "left_semi").select(*columns)
+
+
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """As ``near_copies``, where each ``doc_id`` stands for one row."""
     spark = docs.sparkSession
     parts = partitions(spark)
-    docs = docs.select("doc_id", "text")
     sets = docs.mapInArrow(_sets, "doc_id long, n_shingles long, same long").checkpoint()
     rarity = levels(slot_counts(docs, lambda column: _tokens(column)[0], _SLOTS))
     shared = spark.sparkContext.broadcast(rarity)

@@ -10,7 +10,8 @@
 Keys that occur often within a batch are settled there and sent on once, so a passage that stands in a
 third of all documents adds one entry per batch to its partition. Windows are compared by 64-bit hashes
 of their words. A null or empty text, or one shorter than ``length`` words, comes back unchanged except
-for its spacing. ``doc_id`` must be unique and not null; other columns do not matter.
+for its spacing. Rows with one ``doc_id`` or none are documents of their own: of a row given twice, one
+keeps its text. Other columns do not matter.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
+from quitanda.llm.rows import by_key, with_row_key
 from quitanda.llm.words import Words, distinct_sorted, find_words, slices, spread, window_hashes
 
 WINDOW = 20
@@ -181,17 +183,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW, one_space: b
 
     ``one_space`` joins the kept words by single spaces; otherwise each keeps the white space before it.
     """
-    parts = partitions(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    rows, key = with_row_key(docs.select("doc_id", "text"))
+    parts, docs = partitions(docs.sparkSession), by_key(rows, key)
     asked = docs.mapInArrow(partial(_ask_anchors, length=length, parts=parts), schema_of(["keys", "askers", "known"]))
     anchors = exchange(asked, parts).mapInArrow(partial(_repeated_anchors, parts=parts), schema_of(["anchors"]))
     asked = with_answers(docs, anchors, parts).mapInArrow(
         partial(_ask_windows, length=length, parts=parts), schema_of(["keys", "docs", "at", "known"])
     )
     cuts = exchange(asked, parts).mapInArrow(partial(_later_windows, parts=parts), schema_of(["docs", "at"]))
-    return with_answers(docs, cuts, parts).mapInArrow(
+    left = with_answers(docs, cuts, parts).mapInArrow(
         partial(_without, length=length, one_space=one_space), "doc_id long, text string, n_words long, n_removed long"
     )
+    return left if key == "doc_id" else left.withColumnRenamed("doc_id", key).join(rows.select(key, "doc_id"), key).select(*left.columns)
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

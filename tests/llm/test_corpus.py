@@ -131,12 +131,12 @@ def test_similar_lines(docs, texts, empty):
                 if any(100 * len(words & e) >= lines.SIMILAR * len(words | e) for e in earlier):
                     want.setdefault(d, []).append(n)
                 earlier.append(words)
-    assert {r.doc_id: r.removed for r in lines.similar_lines(docs).collect()} == want
+    assert {r.doc_id: r.found for r in lines.with_similar_lines(docs, "found").where("found is not null").collect()} == want
     left = lines.without_similar_lines(docs)
     assert left.columns == docs.columns
     d, gone = next(iter(want.items()))
     assert left.where(f"doc_id = {d}").first().text == "\n".join(x for n, x in enumerate(texts[d].split("\n")) if n not in gone)
-    assert lines.similar_lines(empty).count() == 0
+    assert lines.with_similar_lines(empty, "found").count() == 0
 
 
 def test_bpe_equals_the_library_and_decodes(docs, texts, empty):
@@ -221,6 +221,20 @@ def test_languages_word_by_word(spark):
     assert got == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: got[5], 6: "und"} and got[5] in speech
 
 
+def test_rows_given_twice_or_without_id_keep_one_text(spark):
+    text, other = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    rows = [(7, text), (7, text), (None, other), (None, other), (None, None), (9, text + " end")]
+    table = spark.createDataFrame([(d, t, None, None, 0) for d, t in rows], "doc_id long, text string, lang string, part string, n_chars long")
+    left = Counter((r.doc_id, r.text) for r in lines.without_similar_lines(table).collect())
+    assert left == Counter([(7, text), (7, ""), (None, other), (None, ""), (None, None), (9, "")])
+    left = Counter((r.doc_id, r.n_removed) for r in passages.remove_repeated_passages(table).collect())
+    assert left == Counter([(7, 0), (7, 30), (None, 0), (None, 30), (None, 0), (9, 30)])
+    found = Counter((r.doc_id, r.component_id) for r in near_copies.near_copies(table).collect())
+    assert found == Counter([(7, 7), (7, 7), (9, 7), (None, None), (None, None), (None, None)])
+    for stage in (corpus_pipeline.near_copy_dedup, corpus_pipeline.passage_dedup):
+        assert {(r.doc_id, r.text) for r in stage(spark, table, "").collect() if r.text and r.text != "end"} == {(7, text), (None, other)}
+
+
 def test_pipeline_stages(spark, docs, empty, tmp_dir):
     for table in (docs.withColumnRenamed("removed", "n_chars"), empty.withColumnRenamed("removed", "n_chars")):
         for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
