@@ -8,8 +8,9 @@ Sets that meet at enough of them, and whose sizes, places and bit maps leave
 room for a match, are candidates; their connected components are the groups. Each set then has one group to go
 to, and similar sets always have the same.
 
-At a token that more than ``FEW`` sets send, possible matches whose
-bit maps are telling are joined to stars instead of being sent as pairs.
+At a token that more than ``FEW`` sets send, possible matches are joined to stars instead of being sent as pairs, so
+a group of similar sets adds links in proportion to its size. Where more than ``CROWD`` meet, sets that are already
+joined are not tested against each other either.
 """
 
 from __future__ import annotations
@@ -24,13 +25,12 @@ from pyspark.sql import functions as F
 
 from quitanda.llm.components import connected_components
 from quitanda.llm.postings import PART, deal, exchange, gathered, owner_of
-from quitanda.llm.words import mix, spread
+from quitanda.llm.words import distinct_sorted, mix, spread
 
 FEW = 64
-#: Bits in which the maps of two matching sets may differ, up to which a map alone tells sets apart (unlike ones differ in 32 or so).
-CLEAR = 18
-#: What a set sends: a token's hash; the set's document and line; its identity, bit map and size; the token's place in it.
-ENTRY = {"keys": np.uint32, "docs": np.int64, "lines": np.uint32, "same": np.uint64, "bits": np.uint64, "sizes": np.uint32, "places": np.uint32}
+CROWD = 512
+#: What a set sends: a token's hash; the set's document and line; its identity and size; the token's place in it; and, once to each task, its bit map.
+ENTRY = {"keys": np.uint32, "docs": np.int64, "lines": np.uint32, "same": np.uint64, "sizes": np.uint32, "places": np.uint32, "maps": np.uint64}
 
 
 def needed(size: np.ndarray, similar: int) -> np.ndarray:
@@ -49,70 +49,134 @@ def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64))
 
 
-def send(tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray, similar: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """First tokens of each set; the sets are ``tokens[at[i]:at[i + 1]]``, in the common order. Of equal sets only the first is sent."""
+def _bit_maps(tokens: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """The parity of each set's tokens in each of ``64 * width`` classes: two sets differ in at least as many tokens as their maps in bits."""
+    full = np.flatnonzero(np.diff(at))
+    out = np.zeros((len(at) - 1, width), dtype=np.uint64)
+    kind = mix(tokens.copy())
+    bit, word = np.uint64(1) << (kind >> np.uint64(58)), kind % np.uint64(width)
+    for k in range(width if len(full) else 0):
+        out[full, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), at[full])
+    return out
+
+
+def _added(dealt: pa.RecordBatch, maps: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*dealt.columns, maps], [*dealt.schema.names, "maps"])
+
+
+def send(
+    tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray, similar: int, parts: int, width: int = 8
+) -> Iterator[pa.RecordBatch]:
+    """First tokens of each set; the sets are ``tokens[at[i]:at[i + 1]]``, in the common order. Of equal sets only the first is sent.
+
+    Bit maps have ``width`` words of 64 bits; they tell sets of up to about ``80 * width`` tokens apart.
+    """
     size, same = np.diff(at), identities(tokens, at)
     order = np.lexsort((lines, docs, same))
     later = np.empty(len(size), dtype=bool)
     later[order] = np.append(False, same[order][1:] == same[order][:-1])[: len(size)]
     first = np.flatnonzero(~later & (size > 0))
     if len(first):
-        # The parity of the tokens in each of 64 classes: two sets differ in at least as many tokens as their maps in bits.
-        full = np.flatnonzero(size)
-        bits = np.zeros(len(size), dtype=np.uint64)
-        bits[full] = np.bitwise_xor.reduceat(np.uint64(1) << (mix(tokens.copy()) >> np.uint64(58)), at[full])
         alone = 100 * size < similar * (size + 1)  # only equal sets are similar
         n = np.where(alone, 1, size - needed(size, similar) + 1 + _more(size, similar))[first]
         row, place = np.repeat(np.arange(len(first)), n), spread(np.zeros(len(first), dtype=np.int64), n)
         which = first[row]
         keys = np.where(alone[which], same[which], tokens[at[which] + place])
-        entries = dict(zip(ENTRY, (keys >> np.uint64(32), docs[which], lines[which], same[which], bits[which], size[which], place)))
-        yield deal(owner_of(keys, parts), {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts)
+        entries = dict(zip(ENTRY, (keys >> np.uint64(32), docs[which], lines[which], same[which], size[which], place)))
+        owner = owner_of(keys, parts)
+        order = np.argsort(owner, kind="stable")
+        to, of = owner[order], which[order]
+        new = np.append(True, (to[1:] != to[:-1]) | (of[1:] != of[:-1]))
+        maps = deal(np.repeat(to[new], width), {"maps": _bit_maps(tokens, at, width)[of[new]].ravel()}, parts)
+        yield _added(deal(owner, {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts), maps.column("maps"))
     if later.any():  # a size of 0 marks a set that equals an earlier one
         none = np.zeros(later.sum(), dtype=np.uint64)
-        entries = dict(zip(ENTRY, (none, docs[later], lines[later], none, none, none, none)))
-        yield deal(owner_of(docs[later], parts), {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts)
+        entries = dict(zip(ENTRY, (none, docs[later], lines[later], none, none, none)))
+        dealt = deal(owner_of(docs[later], parts), {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts)
+        yield _added(dealt, pa.array([b""] * dealt.num_rows, pa.binary()))
+
+
+class _Entries:
+    """Entries of one task, by token and then by size of their sets."""
+
+    def __init__(self, sizes: np.ndarray, places: np.ndarray, sets: np.ndarray, maps: np.ndarray, similar: int):
+        self.sizes, self.places, self.sets, self.maps, self.similar = sizes, places, sets, maps, similar
+
+    def may_match(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of entries have places and bit maps that leave room for a match."""
+        total = self.sizes[a] + self.sizes[b]
+        least = -(-self.similar * total // (100 + self.similar))
+        most = np.minimum(self.places[a], self.places[b]) + np.minimum(self.sizes[a] - self.places[a], self.sizes[b] - self.places[b])
+        left = np.flatnonzero(most >= least)
+        x, y, differ = self.sets[a[left]], self.sets[b[left]], np.empty(len(left), dtype=np.int64)
+        for i in range(0, len(left), 1 << 16):
+            part = slice(i, i + (1 << 16))
+            differ[part] = np.bitwise_count(self.maps[x[part]] ^ self.maps[y[part]]).sum(axis=1)
+        return left[differ <= (total - 2 * least)[left]]
+
+    def star_links(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Links that join the entries of one token as all possible matches among them would: each is reached once."""
+        left, reached, links = np.arange(begin, end), [], []
+        while len(left):
+            if reached:
+                own = reached.pop()
+            else:
+                own, left = left[0], left[1:]
+            size = self.sizes[own]
+            low, high = np.searchsorted(self.sizes[left], [-(-size * self.similar // 100), size * 100 // self.similar + 1])
+            found = low + self.may_match(np.full(high - low, own), left[low:high])
+            if len(found):
+                links.append((np.full(len(found), own), left[found]))
+                reached += left[found].tolist()
+                left = np.delete(left, found)
+        none = np.zeros(0, dtype=np.int64)
+        a, b = zip((none, none), *links)
+        return np.concatenate(a), np.concatenate(b)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
     """Sets that may match, and at how many tokens they have to meet; 0 stands for a set that equals an earlier one."""
-    keys, docs, lines, same, bits, sizes, places = gathered(batches, ENTRY)
+    keys, docs, lines, same, sizes, places, maps = gathered(batches, ENTRY)
     copy = sizes == 0
     out = [(docs[copy], lines[copy], docs[copy], lines[copy], np.zeros(copy.sum(), dtype=np.int64))]
-    keys, docs, lines, same, bits, sizes, places = (v[~copy] for v in (keys, docs, lines, same, bits, sizes, places))
+    keys, docs, lines, same, sizes, places = (v[~copy] for v in (keys, docs, lines, same, sizes, places))
+    new = np.append(True, (docs[1:] != docs[:-1]) | (lines[1:] != lines[:-1]))[: len(docs)]  # a set's entries come together
+    sets, set_docs, set_lines = np.cumsum(new) - 1, docs[new], lines[new]
     order = np.lexsort((lines, docs, same, sizes, keys))
     later = np.append(False, (same[order][1:] == same[order][:-1]) & (keys[order][1:] == keys[order][:-1]))[: len(keys)]
     copy = order[later]
     copy = copy[places[copy] == 0]  # equal sets meet at all their first tokens; one is enough to tell
     out.append((docs[copy], lines[copy], docs[copy], lines[copy], np.zeros(len(copy), dtype=np.int64)))
     order = order[~later]
-    keys, docs, lines, bits = keys[order], docs[order], lines[order], bits[order]
+    keys, sets = keys[order], sets[order]
     sizes, places = sizes[order].astype(np.int64), places[order].astype(np.int64)
+    entries = _Entries(sizes, places, sets, maps.reshape(len(set_docs), -1) if len(set_docs) else maps, similar)
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
-    many = np.repeat(np.diff(np.append(begins, len(keys))) > FEW, np.diff(np.append(begins, len(keys))))
+    meeting = np.diff(np.append(begins, len(keys)))
+    stars = [entries.star_links(i, i + n) for i, n in zip(begins[meeting > CROWD].tolist(), meeting[meeting > CROWD].tolist())]
+    many = np.repeat(meeting > FEW, meeting)
     more, joined = _more(sizes, similar), np.arange(len(keys))  # joined: an entry that this one is known to go with
-    left, step = np.arange(len(keys)), 1
+    left, step = np.flatnonzero(np.repeat(meeting <= CROWD, meeting)), 1
     while len(left):
         left = left[left + step < len(keys)]
         fits = (keys[left] == keys[left + step]) & (100 * sizes[left] >= similar * sizes[left + step])
         left = left[fits]
-        other = left + step
-        total = sizes[left] + sizes[other]
-        least = -(-similar * total // (100 + similar))
-        most = np.minimum(places[left], places[other]) + np.minimum(sizes[left] - places[left], sizes[other] - places[other])
-        match = (most >= least) & (np.bitwise_count(bits[left] ^ bits[other]) <= total - 2 * least)
-        a, b = left[match], other[match]
-        meet = np.minimum(more[a], more[b]) + 1
-        crowd = many[a] & ((total - 2 * least)[match] <= CLEAR)
+        a = left[entries.may_match(left, left + step)]
+        b, crowd = a + step, many[a]
         if crowd.any():
             # Where many meet, a pair is sent as a link between those its two sets are joined to, if they differ.
-            x, y = np.where(crowd, joined[a], a), np.where(crowd, joined[b], b)
-            low = np.minimum(x, y)[crowd]
-            np.minimum.at(joined, np.concatenate([a[crowd], b[crowd], x[crowd], y[crowd]]), np.tile(low, 4))
+            x, y = joined[a[crowd]], joined[b[crowd]]
+            np.minimum.at(joined, np.concatenate([a[crowd], b[crowd], x, y]), np.tile(np.minimum(x, y), 4))
             joined = joined[joined]
-            a, b, meet = x[x != y], y[x != y], np.where(crowd, 1, meet)[x != y]
-        out.append((docs[a], lines[a], docs[b], lines[b], meet))
+            stars.append((x[x != y], y[x != y]))
+            a, b = a[~crowd], b[~crowd]
+        out.append((set_docs[sets[a]], set_lines[sets[a]], set_docs[sets[b]], set_lines[sets[b]], np.minimum(more[a], more[b]) + 1))
         step += 1
+    if stars:
+        a, b = (sets[np.concatenate(x)] for x in zip(*stars))
+        links = distinct_sorted(np.sort(np.minimum(a, b) * len(set_docs) + np.maximum(a, b)))
+        a, b = links // len(set_docs), links % len(set_docs)
+        out.append((set_docs[a], set_lines[a], set_docs[b], set_lines[b], np.ones(len(a), dtype=np.int64)))
     columns = [np.concatenate(x) for x in zip(*out)]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
     yield pa.RecordBatch.from_arrays([pa.array(v.astype(t.to_pandas_dtype())) for v, t in zip(columns, kinds)], ["doc_a", "line_a", "doc_b", "line_b", "meet"])

@@ -65,7 +65,7 @@ def _call(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, parts: int) ->
         ids = b.column("doc_id").to_numpy(zero_copy_only=False)
         for i, j in slices(b.column("text")):
             words, at, text, number = _line_words(b.column("text").slice(i, j - i), rarity)
-            yield from send(words, at, ids[i:j][text], number, SIMILAR, parts)
+            yield from send(words, at, ids[i:j][text], number, SIMILAR, parts, width=1)
 
 
 def _in_block_pairs(found: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quitanda.llm import bpe, grammar, identity, languages, lines, near_copies, packing, passages, quality, shards
+from quitanda.llm import bpe, candidates, grammar, identity, languages, lines, near_copies, packing, passages, quality, shards
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, part string, removed int"
@@ -122,6 +122,20 @@ def test_near_copies(docs, texts, empty, monkeypatch, block):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_large_groups_of_similar_sets_are_linked_not_paired():
+    rnd = np.random.default_rng(4)
+    for n in (200, 900):  # fewer and more than a crowd
+        base = np.sort(rnd.integers(0, 1 << 63, 300).astype(np.uint64))
+        sets = [np.sort(np.append(np.delete(base, rnd.integers(300)), rnd.integers(0, 1 << 63, 3).astype(np.uint64))) for _ in range(n)]
+        sent = candidates.send(np.concatenate(sets), np.arange(n + 1) * 302, np.arange(n), np.zeros(n, dtype=np.uint32), 75, 1)
+        links = next(candidates._pairs(sent, 75))
+        root = list(range(n))
+        for a, b in zip(links["doc_a"].to_pylist(), links["doc_b"].to_pylist()):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root] if low != high else root
+        assert set(root) == {0} and links.num_rows < 20 * n
+
+
 def test_similar_lines(docs, texts, empty):
     earlier, want = [], {}
     for d in sorted(texts):
