@@ -12,8 +12,8 @@ they share are at least 75% of the tokens that either has.
 
 Documents with equal tokens are one from the start, and each batch sends such a set once. A group of more than
 ``BLOCK`` different sets is split into blocks that share one set, which is enough to join most of them. Those
-that remain apart are then compared with every block, so memory stays bounded and no link is lost. A document of one to four words has one token, all of it; one without words,
-empty or null, has none and links with nothing. Rows with one ``doc_id`` or none are documents of their own.
+that remain apart are then dealt to blocks anew and compared in pairs of blocks, so memory stays bounded and no
+link is lost. A document of one to four words has one token, all of it; one without words, empty or null, has none and links with nothing. Rows with one ``doc_id`` or none are documents of their own.
 """
 
 from __future__ import annotations
@@ -90,15 +90,25 @@ def _in_blocks(found: DataFrame) -> DataFrame:
 
 
 def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Where to compare once more: in groups of several blocks that hold several components, the largest one stays in its blocks and all others visit every block."""
-    members = members.where("blocks > 1").join(found.withColumn("id", F.struct(F.col("id").alias("doc"), F.lit(0).alias("line"))), "id", "left")
+    """Where to compare once more: groups of several blocks that hold several components.
+
+    The largest component and all other members are dealt to blocks of their own. Every two blocks meet, save two of the
+    largest component.
+    """
+    members = members.where("blocks > 1").select("id", "whole").distinct()
+    members = members.join(found.withColumn("id", F.struct(F.col("id").alias("doc"), F.lit(0).alias("line"))), "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id.doc"))
     sizes = members.groupBy("whole", "component").agg(F.count("*").alias("n"))
-    groups = sizes.groupBy("whole").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    members = members.join(groups.where("parts > 1"), "whole")
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    block = F.when(F.col("component") == F.col("main.component"), F.array("block")).otherwise(everywhere)
-    return members.select("id", "whole", F.explode(block).alias("block")).distinct()
+    groups = sizes.groupBy("whole").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    joined, apart = F.ceil(F.col("main.n") / BLOCK), F.ceil((F.col("n") - F.col("main.n")) / BLOCK)
+    groups = groups.where("parts > 1").select("whole", F.col("main.component").alias("main"), joined.cast("int").alias("joined"), apart.cast("int").alias("apart"))
+    members = members.join(groups, "whole").withColumn("is_main", F.col("component") == F.col("main"))
+    number = F.xxhash64("id")
+    own = F.when(F.col("is_main"), F.pmod(number, F.col("joined"))).otherwise(F.col("joined") + F.pmod(number, F.col("apart"))).cast("int")
+    first = F.when(F.col("is_main"), F.col("joined")).otherwise(0)
+    other = F.explode(F.sequence(first, F.col("joined") + F.col("apart") - 1))
+    members = members.select("id", "whole", own.alias("own"), other.alias("other")).where("own != other")
+    return members.select("id", "whole", F.struct(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).alias("block"))
 
 
 def _gather(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:

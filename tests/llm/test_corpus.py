@@ -122,6 +122,18 @@ def test_near_copies(docs, texts, empty, monkeypatch, block):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_members_that_remain_apart_meet_in_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
+    ids = spark.range(200).selectExpr("named_struct('doc', id, 'line', 0) AS id", "named_struct('doc', 0L, 'line', 0) AS component")
+    found = spark.range(30).selectExpr("id", "0L AS component")
+    blocks = defaultdict(set)
+    for r in near_copies._still_apart(near_copies._in_blocks(ids), found).collect():
+        blocks[r.block].add(r.id.doc)
+    met = {(a, b) for members in blocks.values() for a in members for b in members}
+    assert met >= {(a, b) for a in range(200) for b in range(200) if max(a, b) >= 30}
+    assert max(map(len, blocks.values())) <= 4 * 20
+
+
 def test_large_groups_of_similar_sets_are_linked_not_paired():
     rnd = np.random.default_rng(4)
     for n in (200, 900):  # fewer and more than a crowd
