@@ -6,7 +6,8 @@ writer is to change the language between two words. Forward-backward sums over a
 word's probabilities, so that text which switches between languages is labelled word by word. A text's
 language is the one with the most expected words; its score is that language's share of them.
 
-The model is trained on at most ``TRAINING_TEXTS`` labelled texts. As corpora label whole texts, the texts'
+The model is trained on about ``TRAINING_TEXTS`` labelled texts, and on at most four times as many chains of them.
+Both are drawn by language, so that rare languages are learned too. As corpora label whole texts, the texts'
 lines also serve as building blocks of mixed lines, from which the transitions are learned. Words without a
 letter say nothing. A text without letters, empty or null, is ``und`` with score 0.
 """
@@ -127,6 +128,16 @@ class Model:
         return out
 
 
+def shares(counts: dict[str, int], most: int) -> dict[str, float]:
+    """How many items of each language to draw, ``most`` in all: half of them in equal parts, the others by what is left."""
+    total = sum(counts.values())
+    if total <= most:
+        return dict(counts)
+    equal = {lang: min(n, most / (2 * len(counts))) for lang, n in counts.items()}
+    rest = (most - sum(equal.values())) / (total - sum(equal.values()))
+    return {lang: equal[lang] + rest * (n - equal[lang]) for lang, n in counts.items()}
+
+
 def train(texts: list[str], langs: list[str], passes: int = 6, seed: int = 3) -> Model:
     """Fit weights and transitions by stochastic gradient steps on the likelihood of labelled chains."""
     labels = sorted(set(langs)) or [UNKNOWN]
@@ -136,7 +147,12 @@ def train(texts: list[str], langs: list[str], passes: int = 6, seed: int = 3) ->
     for text, lang in zip(texts, langs):
         words = [vocabulary.setdefault(w, len(vocabulary)) for w in text.split()]
         chains += [(words[i : i + _CHAIN], [labels.index(lang)] * len(words[i : i + _CHAIN])) for i in range(0, len(words), _CHAIN)]
-    chains = [chains[i] for i in rng.permutation(len(chains))[: 4 * TRAINING_TEXTS]]
+    by_label: dict[int, list[int]] = {}
+    for i in rng.permutation(len(chains)).tolist():
+        by_label.setdefault(chains[i][1][0], []).append(i)
+    share = shares({label: len(found) for label, found in by_label.items()}, 4 * TRAINING_TEXTS)
+    chosen = [i for label, found in by_label.items() for i in found[: max(1, int(share[label]))]]
+    chains = [chains[i] for i in rng.permutation(chosen)] if chosen else []
     # Lines that change the language once: half of one chain and half of another.
     order = rng.permutation(len(chains))[: len(chains) // 4]
     for i, j in zip(order, np.roll(order, 1)):
@@ -216,10 +232,11 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
 
 
 def fit(labelled: DataFrame, most: int = TRAINING_TEXTS) -> Model:
-    """Train on a sample of at most ``most`` rows with ``text`` and ``lang``."""
+    """Train on a sample of about ``most`` rows with ``text`` and ``lang``, drawn by language."""
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    rows = known.count()
-    sample = known.sample(min(1.0, most / max(1, rows)), seed=11).limit(most).collect()
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    share = shares(counts, most)
+    sample = known.sampleBy("lang", {lang: min(1.0, share[lang] / n) for lang, n in counts.items()}, seed=11).collect()
     return train([r.text for r in sample], [r.lang for r in sample])
 
 

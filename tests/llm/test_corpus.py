@@ -261,6 +261,12 @@ def test_rows_given_twice_or_without_id_keep_one_text(spark):
         assert {(r.doc_id, r.text) for r in stage(spark, table, "").collect() if r.text and r.text != "end"} == {(7, text), (None, other)}
 
 
+def test_rare_languages_are_learned(spark):
+    table = spark.range(30_000).selectExpr("IF(id % 3000 = 7, 'bb', 'aa') AS lang", "IF(id % 3000 = 7, 'durch wissen', 'dolor amet') AS text")
+    assert languages.fit(table, most=200).labels == ["aa", "bb"]
+    assert languages.fit(table.limit(0)).labels == [languages.UNKNOWN]
+
+
 def test_pipeline_stages(spark, docs, empty, tmp_dir):
     for table in (docs.withColumnRenamed("removed", "n_chars"), empty.withColumnRenamed("removed", "n_chars")):
         for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
