@@ -4,7 +4,8 @@ Each line is a chain of words. A word's score for a language adds up learned wei
 endings, its letter n-grams and the word itself (a lexicon entry); learned transitions tell how likely a
 writer is to change the language between two words. Forward-backward sums over all labellings give each
 word's probabilities, so that text which switches between languages is labelled word by word. A text's
-language is the one with the most expected words; its score is that language's share of them.
+language is the one with the most expected words; its score is that language's share of them. Longer words, and lines
+written without spaces, count as consecutive words of at most ``LETTERS`` characters, so that every letter is read.
 
 The model is trained on about ``TRAINING_TEXTS`` labelled texts, and on at most four times as many chains of them.
 Both are drawn by language, so that rare languages are learned too. As corpora label whole texts, the texts'
@@ -24,20 +25,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.llm.tokens import SLOTS
-from quitanda.llm.words import distinct_sorted, find_words, mix, slices
+from quitanda.llm.words import Words, distinct_sorted, find_words, mix, slices, spread
 
 TRAINING_TEXTS = 2000
 UNKNOWN = "und"
 _BUCKETS = 1 << 18
 _CHAIN = 64
-#: Letters of a word that are looked at: all of a shorter word, both ends of a longer one.
-_LETTERS = 24
+LETTERS = 12
+
+
+def in_parts(words: Words) -> Words:
+    """The words, with those of more than ``LETTERS`` characters cut into consecutive parts."""
+    long = np.flatnonzero(words.ends - words.starts > LETTERS)
+    size = (words.ends - words.starts)[long]
+    at = spread(words.starts[long], size)
+    begins = (words.data[at] & 0xC0) != 0x80  # first byte of a character
+    before = np.append(0, np.cumsum(begins))
+    place = before[:-1] - np.repeat(before[np.cumsum(size) - size], size)
+    cuts = at[begins & (place > 0) & (place % LETTERS == 0)]
+    starts, ends = np.sort(np.append(words.starts, cuts)), np.sort(np.append(words.ends, cuts))
+    return Words(words.data, words.text_at, starts, ends, np.searchsorted(starts, words.text_at))
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of words, one row each, and which of them count. Words without letters have none."""
-    words = [w if len(w) <= _LETTERS else w[: _LETTERS // 2] + w[-_LETTERS // 2 :] for w in map(str.lower, words)]
-    letters = np.array(words, dtype=f"U{_LETTERS}").reshape(-1, 1).view(np.uint32).reshape(len(words), _LETTERS)
+    """Hashed features of words of at most ``LETTERS`` characters, one row each, and which of them count. Words without letters have none."""
+    words = [w.lower().replace("i\u0307", "i") for w in words]  # one letter for each, also for a capital dotted I
+    letters = np.array(words, dtype=f"U{LETTERS}").reshape(-1, 1).view(np.uint32).reshape(len(words), LETTERS)
     letters = np.where(_is_letter(letters), letters, 0).astype(np.uint64)
     # Letters move to the left, over the signs between them.
     letters = np.take_along_axis(letters, np.argsort(letters == 0, axis=1, kind="stable"), axis=1)
@@ -56,7 +69,7 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         add(n, [letters[:, k] for k in range(n)], size >= n)
         add(3 + n, [letters[at, np.maximum(size - 1 - k, 0)] for k in range(n)], size >= n)
     for n in (2, 3):
-        for i in range(_LETTERS // 2 - n + 1):
+        for i in range(LETTERS - n + 1):
             add(5 + n, [letters[:, i + k] for k in range(n)], size >= i + n)
     add(9, list(letters.T), size > 0)
     return np.stack(found, axis=1).astype(np.int64), np.stack(used, axis=1)
@@ -145,7 +158,7 @@ def train(texts: list[str], langs: list[str], passes: int = 6, seed: int = 3) ->
     vocabulary: dict[str, int] = {}
     chains: list[tuple[list[int], list[int]]] = []
     for text, lang in zip(texts, langs):
-        words = [vocabulary.setdefault(w, len(vocabulary)) for w in text.split()]
+        words = [vocabulary.setdefault(w, len(vocabulary)) for x in text.split() for w in (x[i : i + LETTERS] for i in range(0, len(x), LETTERS))]
         chains += [(words[i : i + _CHAIN], [labels.index(lang)] * len(words[i : i + _CHAIN])) for i in range(0, len(words), _CHAIN)]
     by_label: dict[int, list[int]] = {}
     for i in rng.permutation(len(chains)).tolist():
@@ -217,7 +230,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
     names = pa.array([*model.labels, UNKNOWN])
     for b in batches:
         for i, j in slices(b.column("text"), 2 << 20):
-            words = find_words(b.column("text").slice(i, j - i))
+            words = in_parts(find_words(b.column("text").slice(i, j - i)))
             scores = model.score_hashed(words.data, words.starts, words.ends, words.hashes())
             scores, says = scores[:, :-1], scores[:, -1] > 0
             breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A))

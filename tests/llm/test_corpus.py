@@ -261,6 +261,17 @@ def test_rows_given_twice_or_without_id_keep_one_text(spark):
         assert {(r.doc_id, r.text) for r in stage(spark, table, "").collect() if r.text and r.text != "end"} == {(7, text), (None, other)}
 
 
+def test_lines_without_spaces_are_read_whole(spark):
+    rnd = random.Random(3)
+    letters = {"th": "กขคงจฉชซญด", "zh": "的一是不了人我在有他"}  # random letters, not real text
+    texts = {x: ["".join(rnd.choices(letters[x], k=200)) for _ in range(60)] for x in letters}
+    model = languages.train(texts["th"] + texts["zh"], ["th"] * 60 + ["zh"] * 60)
+    text = texts["th"][0][:24] + texts["zh"][0][:120] + texts["th"][1][:24]
+    found = languages.predict(spark.createDataFrame([(1, text), (2, "dolor " + texts["th"][2])], "doc_id long, text string"), model)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in found.collect()}
+    assert got[1][0] == "zh" and 0.6 < got[1][1] < 0.85 and got[2][0] == "th"
+
+
 def test_rare_languages_are_learned(spark):
     table = spark.range(30_000).selectExpr("IF(id % 3000 = 7, 'bb', 'aa') AS lang", "IF(id % 3000 = 7, 'durch wissen', 'dolor amet') AS text")
     assert languages.fit(table, most=200).labels == ["aa", "bb"]
