@@ -114,12 +114,13 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, is_gap: np.ndarray = IS_SPACE) -> Words:
+    """Words of all texts. ``is_gap`` tells of each byte value whether it stands between words."""
     data, at = texts_of(column)
     if not len(data):
         return Words(data, at, at[:0], at[:0], np.zeros(len(at), dtype=np.int64))
     gap = np.ones(len(data) + 1, dtype=bool)
-    gap[1:] = IS_SPACE[data]
+    gap[1:] = is_gap[data]
     solid = ~gap[1:]
     begins = solid & gap[:-1]
     cut = at[:-1][at[:-1] < len(data)]
