@@ -14,6 +14,7 @@ columns do not matter, and repeated rows count again.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -51,6 +52,12 @@ class Progress:
     step: int = 1
     reached: list[np.ndarray] = field(default_factory=list)
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"reached": [zlib.compress(x, 1) for x in self.reached]}  # mostly zeros
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ = state | {"reached": [np.frombuffer(zlib.decompress(x), dtype=np.uint8) for x in state["reached"]]}
+
     def begun(self, length: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The step after which phrases are counted; -1 if that has not come."""
         if length == 1:
@@ -147,8 +154,8 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (length, *keys, counts.astype(np.int64))], ["length", "key", "left", "right", "n"])
 
 
-def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = SHARDS) -> tuple[DataFrame, np.ndarray]:
-    """``length``, ``key``, keys of the two subphrases ``left`` and ``right``, and ``n``, for phrases found ``least`` times; and the slots of frequent words."""
+def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = SHARDS) -> tuple[DataFrame, Progress]:
+    """``length``, ``key``, keys of the two subphrases ``left`` and ``right``, and ``n``, for phrases found ``least`` times; and the tables at the end."""
     spark, parts = docs.sparkSession, partitions(docs.sparkSession)
     now, done, state = Progress(least, longest), None, None
     while True:
@@ -172,12 +179,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards:
         if now.step > max([0, *begins]) + shards:
             break
     rows = done.mapInArrow(_phrases, "length int, key long, left long, right long, n long").checkpoint()
-    return rows, now.reached[0] if now.reached else np.zeros(SLOTS, dtype=np.uint8)
+    return rows, now
 
 
-def _names(batches: Iterator[pa.RecordBatch], reached: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _names(batches: Iterator[pa.RecordBatch], now: Progress) -> Iterator[pa.RecordBatch]:
     """Language and letters of frequent words, each once in a task; and how many words of each language there are."""
     known, totals = np.zeros(0, dtype=np.uint64), {}
+    reached = now.reached[0] if now.reached else np.zeros(SLOTS, dtype=np.uint8)
     for b in batches:
         for i, j in slices(b.column("text")):
             langs = b.column("lang").slice(i, j - i).fill_null("und")
@@ -212,8 +220,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, contained:
     often. ``n`` counts the words of the language.
     """
     docs = docs.select("text", "lang")
-    found, reached = frequent_phrases(docs, longest, least, shards)
-    shared = docs.sparkSession.sparkContext.broadcast(reached)
+    found, now = frequent_phrases(docs, longest, least, shards)
+    shared = docs.sparkSession.sparkContext.broadcast(now)
     names = docs.mapInArrow(lambda batches: _names(batches, shared.value), "key long, lang string, word string, n long").checkpoint()
     totals = names.where("key is null").groupBy("lang").agg(F.sum("n").alias("total"))
     words = names.where("key is not null").groupBy("key").agg(F.first("lang").alias("lang"), F.first("word").alias("last"))
