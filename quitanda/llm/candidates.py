@@ -39,8 +39,17 @@ def needed(size: np.ndarray, similar: int) -> np.ndarray:
 
 
 def _more(size: np.ndarray, similar: int) -> np.ndarray:
-    """``k`` for a set of this size. Bit maps tell little about large sets, so these have to meet more often."""
-    return np.minimum(1 + size // 30 + np.maximum(size - 100, 0) // 10, needed(size, similar) - 1)
+    """``k`` for a set of this size."""
+    return np.minimum(1 + size // 30, needed(size, similar) - 1)
+
+
+def _widths(size: np.ndarray, similar: int) -> np.ndarray:
+    """Words of 64 bits in the bit map of a set of this size, a power of 2.
+
+    Unrelated sets then differ in about half the bits, which are more than similar sets may differ in.
+    """
+    bits = size if similar < 80 else size // 2
+    return 1 << np.ceil(np.log2(np.maximum(bits / 64, 1))).astype(np.int64)
 
 
 def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -49,14 +58,12 @@ def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(sums[at[1:]] - sums[at[:-1]] + np.diff(at).astype(np.uint64))
 
 
-def _bit_maps(tokens: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """The parity of each set's tokens in each of ``64 * width`` classes: two sets differ in at least as many tokens as their maps in bits."""
-    full = np.flatnonzero(np.diff(at))
-    out = np.zeros((len(at) - 1, width), dtype=np.uint64)
-    kind = mix(tokens.copy())
-    bit, word = np.uint64(1) << (kind >> np.uint64(58)), kind % np.uint64(width)
-    for k in range(width if len(full) else 0):
-        out[full, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), at[full])
+def _bit_maps(tokens: np.ndarray, at: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The parity of each set's tokens in each of its ``64 * width`` classes: two sets differ in at least as many tokens as their maps in bits."""
+    kind, n = mix(tokens.copy()), np.diff(at)
+    place = kind % np.repeat(widths.astype(np.uint64), n) + np.repeat((np.cumsum(widths) - widths).astype(np.uint64), n)
+    out = np.zeros(widths.sum(), dtype=np.uint64)
+    np.bitwise_xor.at(out, place, np.uint64(1) << (kind >> np.uint64(58)))
     return out
 
 
@@ -65,12 +72,9 @@ def _added(dealt: pa.RecordBatch, maps: pa.Array) -> pa.RecordBatch:
 
 
 def send(
-    tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray, similar: int, parts: int, width: int = 8
+    tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray, similar: int, parts: int
 ) -> Iterator[pa.RecordBatch]:
-    """First tokens of each set; the sets are ``tokens[at[i]:at[i + 1]]``, in the common order. Of equal sets only the first is sent.
-
-    Bit maps have ``width`` words of 64 bits; they tell sets of up to about ``80 * width`` tokens apart.
-    """
+    """First tokens of each set; the sets are ``tokens[at[i]:at[i + 1]]``, in the common order. Of equal sets only the first is sent."""
     size, same = np.diff(at), identities(tokens, at)
     order = np.lexsort((lines, docs, same))
     later = np.empty(len(size), dtype=bool)
@@ -87,7 +91,9 @@ def send(
         order = np.argsort(owner, kind="stable")
         to, of = owner[order], which[order]
         new = np.append(True, (to[1:] != to[:-1]) | (of[1:] != of[:-1]))
-        maps = deal(np.repeat(to[new], width), {"maps": _bit_maps(tokens, at, width)[of[new]].ravel()}, parts)
+        widths = _widths(size, similar)
+        wide, maps = widths[of[new]], _bit_maps(tokens, at, widths)
+        maps = deal(np.repeat(to[new], wide), {"maps": maps[spread((np.cumsum(widths) - widths)[of[new]], wide)]}, parts)
         yield _added(deal(owner, {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts), maps.column("maps"))
     if later.any():  # a size of 0 marks a set that equals an earlier one
         none = np.zeros(later.sum(), dtype=np.uint64)
@@ -96,10 +102,39 @@ def send(
         yield _added(dealt, pa.array([b""] * dealt.num_rows, pa.binary()))
 
 
+class _BitMaps:
+    """Bit maps of different widths. Half a map's words added to the other half give the map of half the width."""
+
+    def __init__(self, maps: np.ndarray, widths: np.ndarray):
+        self.widths, self.tables, begins = widths, {}, np.cumsum(widths) - widths
+        for width in np.unique(widths).tolist():
+            own = np.flatnonzero(widths == width)
+            table = maps[spread(begins[own], widths[own])].reshape(-1, width)
+            self._add(width, own, table)
+            if width > 1:
+                self._add(width // 2, own, table[:, : width // 2] ^ table[:, width // 2 :])
+
+    def _add(self, width: int, sets: np.ndarray, table: np.ndarray) -> None:
+        row, tables = self.tables.setdefault(width, (np.zeros(len(self.widths), dtype=np.int32), []))
+        row[sets] = np.arange(len(sets)) + sum(map(len, tables))
+        tables[:] = [np.concatenate([*tables, table])]
+
+    def differ(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Bits in which the maps of two sets differ; one set has less than twice the size of the other."""
+        out, width = np.zeros(len(a), dtype=np.int64), np.minimum(self.widths[a], self.widths[b])
+        for w in np.unique(width).tolist():
+            own, (row, (table,)) = np.flatnonzero(width == w), self.tables[w]
+            step = max(1, (1 << 19) // w)
+            for i in range(0, len(own), step):
+                part = own[i : i + step]
+                out[part] = np.bitwise_count(table[row[a[part]]] ^ table[row[b[part]]]).sum(axis=1)
+        return out
+
+
 class _Entries:
     """Entries of one task, by token and then by size of their sets."""
 
-    def __init__(self, sizes: np.ndarray, places: np.ndarray, sets: np.ndarray, maps: np.ndarray, similar: int):
+    def __init__(self, sizes: np.ndarray, places: np.ndarray, sets: np.ndarray, maps: _BitMaps, similar: int):
         self.sizes, self.places, self.sets, self.maps, self.similar = sizes, places, sets, maps, similar
 
     def may_match(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,10 +143,7 @@ class _Entries:
         least = -(-self.similar * total // (100 + self.similar))
         most = np.minimum(self.places[a], self.places[b]) + np.minimum(self.sizes[a] - self.places[a], self.sizes[b] - self.places[b])
         left = np.flatnonzero(most >= least)
-        x, y, differ = self.sets[a[left]], self.sets[b[left]], np.empty(len(left), dtype=np.int64)
-        for i in range(0, len(left), 1 << 16):
-            part = slice(i, i + (1 << 16))
-            differ[part] = np.bitwise_count(self.maps[x[part]] ^ self.maps[y[part]]).sum(axis=1)
+        differ = self.maps.differ(self.sets[a[left]], self.sets[b[left]])
         return left[differ <= (total - 2 * least)[left]]
 
     def star_links(self, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +174,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
     keys, docs, lines, same, sizes, places = (v[~copy] for v in (keys, docs, lines, same, sizes, places))
     new = np.append(True, (docs[1:] != docs[:-1]) | (lines[1:] != lines[:-1]))[: len(docs)]  # a set's entries come together
     sets, set_docs, set_lines = np.cumsum(new) - 1, docs[new], lines[new]
+    maps = _BitMaps(maps, _widths(sizes[new].astype(np.int64), similar))
     order = np.lexsort((lines, docs, same, sizes, keys))
     later = np.append(False, (same[order][1:] == same[order][:-1]) & (keys[order][1:] == keys[order][:-1]))[: len(keys)]
     copy = order[later]
@@ -150,7 +183,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
     order = order[~later]
     keys, sets = keys[order], sets[order]
     sizes, places = sizes[order].astype(np.int64), places[order].astype(np.int64)
-    entries = _Entries(sizes, places, sets, maps.reshape(len(set_docs), -1) if len(set_docs) else maps, similar)
+    entries = _Entries(sizes, places, sets, maps, similar)
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
     meeting = np.diff(np.append(begins, len(keys)))
     stars = [entries.star_links(i, i + n) for i, n in zip(begins[meeting > CROWD].tolist(), meeting[meeting > CROWD].tolist())]

@@ -148,6 +148,15 @@ def test_large_groups_of_similar_sets_are_linked_not_paired():
         assert set(root) == {0} and links.num_rows < 20 * n
 
 
+@pytest.mark.parametrize("similar, size", [(85, 200), (75, 900)])
+def test_thousands_of_unrelated_long_sets_are_not_linked(similar, size):
+    rnd = np.random.default_rng(1)
+    sets = [np.unique(rnd.integers(1, 25 * size, size)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for _ in range(3000)]
+    at = np.append(0, np.cumsum([len(x) for x in sets]))
+    sent = candidates.send(np.concatenate([np.sort(x) for x in sets]), at, np.arange(3000), np.zeros(3000, dtype=np.uint32), similar, 1)
+    assert next(candidates._pairs(sent, similar)).num_rows < 30
+
+
 def test_similar_lines(docs, texts, empty):
     earlier, want = [], {}
     for d in sorted(texts):
