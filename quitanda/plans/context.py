@@ -8,6 +8,7 @@ missing-value policy once). Nothing is computed until a stage is asked for.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from quitanda.functions.timestamps import CALENDAR_END, CALENDAR_START
 from quitanda.operators.missing import plan_missing_policies
 from quitanda.plans import cleaning, marts, staging, warehouse
 from quitanda.sources.raw import POS, read_raw
+from quitanda.sources.tables import cut_lineage
 
 
 class Lineage:
@@ -28,11 +30,14 @@ class Lineage:
         raw_dir: str,
         as_of: dt.datetime | None = None,
         calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+        read: Callable[[SparkSession, str, str], DataFrame] = read_raw,
     ):
+        """``read`` gives each raw export with its ``_pos``, from Parquet by default."""
         self.spark = spark
         self.raw_dir = raw_dir
         self.as_of_value = as_of or dt.datetime.now().replace(microsecond=0)
         self.calendar = calendar
+        self.read = read
 
     @property
     def as_of(self) -> Column:
@@ -44,7 +49,7 @@ class Lineage:
 
     @cached_property
     def _raw(self) -> dict[str, DataFrame]:
-        return {t: read_raw(self.spark, self.raw_dir, t) for t in cleaning.CLEANERS}
+        return {t: self.read(self.spark, self.raw_dir, t) for t in cleaning.CLEANERS}
 
     # cleaning ----------------------------------------------------------------------------
     @cached_property
@@ -100,12 +105,15 @@ class Lineage:
 
     @cached_property
     def resolved_lines(self) -> DataFrame:
-        return warehouse.resolve_lines(
-            self.cleaned_items.df,
-            self.cleaned_orders.df,
-            self.dim_customers_pos,
-            self.dim_products_pos,
-            *self.calendar,
+        """Stored once: numbering the fact's lines reads them twice."""
+        return cut_lineage(
+            warehouse.resolve_lines(
+                self.cleaned_items.df,
+                self.cleaned_orders.df,
+                self.dim_customers_pos,
+                self.dim_products_pos,
+                *self.calendar,
+            )
         )
 
     @cached_property

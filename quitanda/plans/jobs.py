@@ -19,30 +19,30 @@ from quitanda.plans import cleaning, incremental, marts, pipeline, reports, sket
 from quitanda.plans.context import Lineage
 from quitanda.sources.raw import read_raw
 from quitanda.streaming import jobs as streams
-from quitanda.sources.tables import cut_lineage, output_root, read_table
+from quitanda.sources.tables import cut_lineage, output_root, read_table, replace_table
 
 # ---------------------------------------------------------------------------------------------
-# Cleaning
+# Cleaning. Each job also writes its table as a CSV folder, and a report of what it removed and filled.
 
 
 def clean_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One typed row per order: policy applied, timestamps parsed, first row per id, status tidied."""
-    return Lineage(spark, raw_dir).cleaned_orders.data()
+    return pipeline.clean_table(Lineage(spark, raw_dir), "orders", output_root(spark, raw_dir, "clean"))
 
 
 def clean_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row per customer with lower-cased, stripped city and state."""
-    return Lineage(spark, raw_dir).cleaned_customers.data()
+    return pipeline.clean_table(Lineage(spark, raw_dir), "customers", output_root(spark, raw_dir, "clean"))
 
 
 def clean_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row per product with missing measures filled or the rows dropped."""
-    return Lineage(spark, raw_dir).cleaned_products.data()
+    return pipeline.clean_table(Lineage(spark, raw_dir), "products", output_root(spark, raw_dir, "clean"))
 
 
 def clean_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order lines without missing values, exact repeats or negative prices."""
-    return Lineage(spark, raw_dir).cleaned_items.data()
+    return pipeline.clean_table(Lineage(spark, raw_dir), "order_items", output_root(spark, raw_dir, "clean"))
 
 
 def missing_value_policy(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -139,22 +139,39 @@ def cleaning_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Warehouse
+# Warehouse. Each job writes its table, and returns it as written.
+
+
+def _written(df: DataFrame, root: str, name: str) -> DataFrame:
+    path = os.path.join(root, name)
+    replace_table(df, path)
+    return read_table(df.sparkSession, path)
 
 
 def load_dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer dimension: cleaned customers with dense keys in export order."""
-    return Lineage(spark, raw_dir).dim_customers
+    return _written(Lineage(spark, raw_dir).dim_customers, output_root(spark, raw_dir, "load"), "dim_customers")
 
 
 def load_dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Product dimension: cleaned products with dense keys and integer measures."""
-    return Lineage(spark, raw_dir).dim_products
+    return _written(Lineage(spark, raw_dir).dim_products, output_root(spark, raw_dir, "load"), "dim_products")
 
 
 def load_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Line-grain order fact with resolved customer, product and date keys."""
-    return Lineage(spark, raw_dir).fact_orders
+    """Line-grain order fact with resolved customer, product and date keys.
+
+    The cleaned tables are written as CSV and parsed again strictly. The dimensions are written before the fact, and
+    the number of lines without each key as ``unresolved_keys``.
+    """
+    root = output_root(spark, raw_dir, "load")
+    lin = pipeline.materialize_cleaning(Lineage(spark, raw_dir))
+    pipeline.export_cleaned_csv(lin, os.path.join(root, "cleaned"))
+    pipeline.load_cleaned_csv(lin, os.path.join(root, "cleaned"))
+    for name in ("dim_customers", "dim_products", "dim_date"):
+        _written(getattr(lin, name), root, name)
+    _written(warehouse.unresolved_key_audit(lin.resolved_lines), root, "unresolved_keys")
+    return _written(lin.fact_orders, root, "fact_orders")
 
 
 def unresolved_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -164,7 +181,8 @@ def unresolved_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def unresolved_lines_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cleaned lines the fact drops, with the reasons."""
-    return warehouse.unresolved_lines(Lineage(spark, raw_dir).resolved_lines)
+    lines = warehouse.unresolved_lines(Lineage(spark, raw_dir).resolved_lines)
+    return _written(lines, output_root(spark, raw_dir, "load"), "unresolved_lines")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -173,32 +191,32 @@ def unresolved_lines_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers with display-cased city and state and two home-state flags."""
-    return Lineage(spark, raw_dir).stg_customers
+    return _written(Lineage(spark, raw_dir).stg_customers, output_root(spark, raw_dir, "models"), "stg_customers")
 
 
 def stg_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Categorised products with display category, volume, weight and size classes."""
-    return Lineage(spark, raw_dir).stg_products
+    return _written(Lineage(spark, raw_dir).stg_products, output_root(spark, raw_dir, "models"), "stg_products")
 
 
 def stg_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delivered lines with total amount, delivery days and status, and approval hours."""
-    return Lineage(spark, raw_dir).stg_orders
+    return _written(Lineage(spark, raw_dir).stg_orders, output_root(spark, raw_dir, "models"), "stg_orders")
 
 
 def fct_customer_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per customer with a delivered line: lifetime value, delivery record, tenure, segment."""
-    return Lineage(spark, raw_dir).fct_customer_metrics
+    return _written(Lineage(spark, raw_dir).fct_customer_metrics, output_root(spark, raw_dir, "models"), "fct_customer_metrics")
 
 
 def fct_product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per staged product: sales, price range, delivery time and performance tier."""
-    return Lineage(spark, raw_dir).fct_product_performance
+    return _written(Lineage(spark, raw_dir).fct_product_performance, output_root(spark, raw_dir, "models"), "fct_product_performance")
 
 
 def fct_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per purchase month: orders, customers, revenue, delivery record and growth."""
-    return Lineage(spark, raw_dir).fct_monthly_revenue
+    return _written(Lineage(spark, raw_dir).fct_monthly_revenue, output_root(spark, raw_dir, "models"), "fct_monthly_revenue")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -353,8 +371,13 @@ _RAW_KEYS = {
 
 
 def raw_profile_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per raw table and column: type, rows, missing values and distinct values."""
-    return profile_raw_exports(spark, raw_dir)["columns"]
+    """Per raw table and column: type, rows, missing values and distinct values.
+
+    The shapes, the range of purchase times, surplus rows and numbered issues are written beside it.
+    """
+    root = output_root(spark, raw_dir, "profile")
+    written = {name: _written(df, root, name) for name, df in profile_raw_exports(spark, raw_dir).items()}
+    return written["columns"]
 
 
 def profile_raw_exports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
@@ -520,10 +543,20 @@ def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw exports to cleaned files, warehouse, models and data tests; fails on error-severity failures."""
+    """Raw exports to cleaned files, warehouse, models and data tests; returns the test results."""
     return pipeline.nightly_refresh(spark, raw_dir, output_root(spark, raw_dir, "nightly_refresh"))
 
 
+def warehouse_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the warehouse and models, publish them under their names for SQL, and list all their columns."""
+    root = output_root(spark, raw_dir, "warehouse_catalog")
+    wh_dir, models_dir = os.path.join(root, "warehouse"), os.path.join(root, "models")
+    pipeline.build_warehouse(pipeline.materialize_cleaning(Lineage(spark, raw_dir)), wh_dir).collect()
+    pipeline.build_models(spark, wh_dir, models_dir).collect()
+    pipeline.publish(spark, wh_dir, models_dir)
+    return pipeline.data_dictionary(spark)
+
+
 def row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows per entity from raw export through cleaning, warehouse and staging."""
     return pipeline.row_reconciliation(Lineage(spark, raw_dir))

@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quitanda.operators.missing import missing_cells
 from quitanda.operators.quality import DataTest, run_tests
 from quitanda.plans import marts, staging, warehouse
-from quitanda.plans.cleaning import Cleaned
+from quitanda.plans.cleaning import Cleaned, data_columns, parse_failures
 from quitanda.plans.context import Lineage
 from quitanda.sources.csv import read_csv_folder, write_csv_folder
-from quitanda.sources.raw import POS
-from quitanda.sources.tables import cut_lineage, read_table, replace_table
+from quitanda.sources.raw import POS, read_csv_exports
+from quitanda.sources.tables import cut_lineage, publish_table, read_table, replace_table
 
 WAREHOUSE_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_orders")
 MODELS = (
@@ -46,34 +48,31 @@ class ConstraintViolation(RuntimeError):
     """A warehouse table breaks the schema's keys, nullability, references, lengths or ranges."""
 
 
-class DataTestFailure(RuntimeError):
-    """An error-severity data test found failures."""
-
-
 def materialize_cleaning(lin: Lineage) -> Lineage:
     """Compute the four cleaned tables once and continue from stored copies."""
     for table in CLEANED_TABLES:
-        cleaned = lin.cleaned(table)
-        stored = Cleaned(cleaned.table, cut_lineage(cleaned.df), cleaned.policy, cleaned.stages)
-        attr = {"orders": "cleaned_orders", "customers": "cleaned_customers", "products": "cleaned_products"}.get(
-            table, "cleaned_items"
-        )
-        lin.__dict__[attr] = stored
+        _set_cleaned(lin, table, cut_lineage(lin.cleaned(table).df))
     return lin
 
 
-def export_cleaned_csv(lin: Lineage, target: str) -> DataFrame:
-    """Write each cleaned table as a CSV folder under ``target``; check the read-back row counts.
+def _set_cleaned(lin: Lineage, table: str, df: DataFrame) -> None:
+    cleaned = lin.cleaned(table)
+    attr = "cleaned_items" if table == "order_items" else f"cleaned_{table}"
+    lin.__dict__[attr] = Cleaned(cleaned.table, df, cleaned.policy, cleaned.stages)
+
+
+def export_cleaned_csv(lin: Lineage, target: str, tables=CLEANED_TABLES) -> DataFrame:
+    """Write each cleaned table as a CSV folder under ``target``, in export order; check the read-back row counts.
 
     Returns ``(table_name, rows_written)`` counted from the folders as read back.
     """
     out = None
-    for table in CLEANED_TABLES:
-        data = lin.cleaned(table).data()
+    for table in tables:
+        df = lin.cleaned(table).df
         path = os.path.join(target, table)
-        write_csv_folder(data, path)
-        back = read_csv_folder(lin.spark, path, data.schema)
-        written, expected = back.count(), data.count()
+        write_csv_folder(df, path)
+        back = read_csv_folder(lin.spark, path, df.drop(POS).schema)
+        written, expected = back.count(), df.count()
         if written != expected:
             raise RuntimeError(f"{table}: read back {written} rows, wrote {expected}")
         part = back.agg(F.count("*").alias("rows_written")).select(F.lit(table).alias("table_name"), "rows_written")
@@ -81,6 +80,47 @@ def export_cleaned_csv(lin: Lineage, target: str) -> DataFrame:
     return out
 
 
+def load_cleaned_csv(lin: Lineage, source: str, tables=CLEANED_TABLES) -> Lineage:
+    """Continue from the CSV folders that :func:`export_cleaned_csv` wrote to ``source``.
+
+    Parsing is strict: a timestamp or number that does not parse stops the load.
+    """
+    for table in tables:
+        schema = lin.cleaned(table).df.drop(POS).schema
+        _set_cleaned(lin, table, cut_lineage(read_csv_folder(lin.spark, os.path.join(source, table), schema, with_position=True)))
+    return lin
+
+
+def cleaning_report(cleaned: Cleaned, raw: DataFrame) -> DataFrame:
+    """What cleaning did to one table: ``step``, ``column_name`` (null for whole rows), ``measure`` and ``value``.
+
+    Missing cells before and after the missing-value policy, rows that each step removed, and for orders the texts that
+    did not parse as timestamps.
+    """
+    frames, parts = [("raw", raw), *cleaned.stages], []
+    for k, (step, df) in enumerate(frames):
+        counts = df.agg(F.count("*").alias("rows"), missing_cells(df, data_columns(df)).alias("missing"))
+        parts.append(counts.select(F.lit(k).alias("n"), F.lit(step).alias("step"), "rows", "missing"))
+    counts = reduce(DataFrame.unionByName, parts).withColumn("before", F.lag("rows").over(Window.orderBy("n")))  # a row per step
+    measures = F.array(
+        F.struct(F.lit("missing_cells").alias("measure"), F.col("missing").alias("value")),
+        F.struct(F.lit("rows_removed").alias("measure"), F.coalesce(F.col("before") - F.col("rows"), F.lit(0)).alias("value")),
+    )
+    out = counts.where("n < 2 or before is not null").select("step", F.lit(None).cast("string").alias("column_name"), F.inline(measures))
+    if cleaned.table == "orders":
+        failed = parse_failures(dict(cleaned.stages)["missing"])
+        out = out.unionByName(failed.select(F.lit("parse").alias("step"), "column_name", F.lit("unparsed").alias("measure"), F.col("unparsed").alias("value")))
+    return out
+
+
+def clean_table(lin: Lineage, table: str, target: str) -> DataFrame:
+    """Clean one table, write it to ``target/cleaned`` as CSV and its report to ``target/cleaning_reports``; returns it."""
+    _set_cleaned(lin, table, cut_lineage(lin.cleaned(table).df))
+    write_csv_folder(lin.cleaned(table).df, os.path.join(target, "cleaned", table))
+    replace_table(cleaning_report(lin.cleaned(table), lin.raw(table)), os.path.join(target, "cleaning_reports", table))
+    return lin.cleaned(table).data()
+
+
 def build_star_schema(lin: Lineage) -> tuple[dict[str, DataFrame], DataFrame]:
     """The four warehouse tables (stored once) and the fact's money values before the decimal cast."""
     dim_customers = cut_lineage(lin.dim_customers_pos)
@@ -211,26 +251,68 @@ def quality_suite(tables: dict[str, DataFrame]) -> DataFrame:
     return run_tests(declared_tests(), tables)
 
 
+def publish(spark: SparkSession, warehouse_dir: str, models_dir: str) -> None:
+    """Let the names of the warehouse and model tables stand for their newest contents in SQL."""
+    for root, names in ((warehouse_dir, WAREHOUSE_TABLES), (models_dir, MODELS)):
+        for name in names:
+            publish_table(spark, name, os.path.join(root, name))
+
+
+def data_dictionary(spark: SparkSession, names=WAREHOUSE_TABLES + MODELS) -> DataFrame:
+    """One row for each column of the published tables: its place and type, and the table's rows and the column's nulls."""
+    parts = []
+    for name in names:
+        df = spark.table(name)
+        counts = df.agg(F.count("*").alias("rows"), *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(df.columns)])
+        columns = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(i + 1).alias("ordinal"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col("rows").alias("row_count"),
+                (F.col("rows") - F.col(f"n{i}")).alias("null_count"),
+            )
+            for i, f in enumerate(df.schema.fields)
+        ]
+        parts.append(counts.select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def build_from(lin: Lineage, target: str, as_of: dt.datetime | None = None) -> None:
+    """Cleaned CSV folders, then the warehouse loaded from them, then the models, under ``target``."""
+    cleaned, wh_dir = os.path.join(target, "cleaned"), os.path.join(target, "warehouse")
+    export_cleaned_csv(materialize_cleaning(lin), cleaned).collect()
+    build_warehouse(load_cleaned_csv(lin, cleaned), wh_dir).collect()
+    build_models(lin.spark, wh_dir, os.path.join(target, "models"), as_of).collect()
+
+
+def refresh_from_csv_exports(spark: SparkSession, exports: str, target: str) -> DataFrame:
+    """The whole build from CSV exports; returns the monthly revenue table it wrote.
+
+    ``exports`` holds ``raw_customers.csv``, ``raw_products.csv``, ``raw_orders.csv`` and ``raw_order_items.csv``, each a
+    file or a folder of files in order, with header rows.
+    """
+    build_from(Lineage(spark, exports, read=read_csv_exports), target)
+    return read_table(spark, os.path.join(target, "models", "fct_monthly_revenue"))
+
+
 def nightly_refresh(spark: SparkSession, raw_dir: str, target: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Raw exports to cleaned CSV folders, warehouse, models and data tests under ``target``.
+    """Raw exports to cleaned CSV folders, warehouse, models and data tests under ``target``; returns the test results.
 
-    Writes the test results as a table; raises :class:`DataTestFailure` after writing when an
-    error-severity test fails. Returns the test results.
+    The results are written to ``quality``, and one row about the run to ``run_status``: ``failed`` is true if at least one
+    error-severity test fails, and ``failed_tests`` names those. A violated constraint stops the run before the
+    warehouse is written.
     """
-    lin = materialize_cleaning(Lineage(spark, raw_dir))
-    export_cleaned_csv(lin, os.path.join(target, "cleaned")).collect()
-    wh_dir = os.path.join(target, "warehouse")
-    build_warehouse(lin, wh_dir).collect()
-    models_dir = os.path.join(target, "models")
-    build_models(spark, wh_dir, models_dir, as_of).collect()
+    build_from(Lineage(spark, raw_dir), target, as_of)
+    wh_dir, models_dir = os.path.join(target, "warehouse"), os.path.join(target, "models")
     tables = {**read_tables(spark, wh_dir, ("dim_customers", "dim_products")), **read_tables(spark, models_dir, MODELS)}
     results_path = os.path.join(target, "quality")
     replace_table(quality_suite(tables), results_path)
     results = read_table(spark, results_path)
-    failed = results.where((F.col("severity") == "error") & (F.col("status") == "fail")).collect()
-    if failed:
-        names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['test_name']} ({r['failures']})" for r in failed)
-        raise DataTestFailure(f"data tests failed: {names}")
+    name = F.when((F.col("severity") == "error") & (F.col("status") == "fail"), F.concat_ws(".", "table_name", "column_name", "test_name"))
+    status = results.agg(F.array_sort(F.collect_list(name)).alias("failed_tests")).select((F.size("failed_tests") > 0).alias("failed"), "failed_tests")
+    replace_table(status, os.path.join(target, "run_status"))
     return results
 
 

@@ -8,13 +8,17 @@ index inside its Parquet file. "Keep the first row" rules and dense surrogate ke
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quitanda.functions.text import MISSING_TOKENS
+
 POS = "_pos"
 _ROW_BITS = 40
+_DELIVERY_BITS = 55
 
 CUSTOMERS_SCHEMA = T.StructType(
     [
@@ -110,32 +114,68 @@ def with_file_position(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
     return joined.select(*[F.col(c) for c in df.select(*cols).columns], pos.alias(POS))
 
 
-# CSV exports: a header row, RFC 4180 quoting, text kept as written.
-RAW_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
-_SPLIT_BITS = 33
+# A row's place in its task, below 2**33 by construction of ``monotonically_increasing_id``.
+_TASK_BITS = 33
 
+# CSV with a header row, doubled quotes and text kept as written, edge spaces and line breaks included.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "mode": "FAILFAST",
+}
+# Stands for quoted empty text while a file is read; an empty field without quotes is null.
+_EMPTY = "\x01"
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a raw export stored as CSV files under ``path`` with its declared schema and ``_pos``.
 
-    CSV has no row index. Splits of a file are byte ranges in file order and a task reads its rows
-    in order, so rows are ordered by (file path, split start, place inside the task). The splits
-    are ranked in a small table with one row per split, and ``_pos`` packs that rank above the
-    row's place (below 2**33 by construction of ``monotonically_increasing_id``). Values stay text
-    until cleaning, so missing-value tokens such as ``NA`` reach the policy.
+def read_csv_rows(spark: SparkSession, path: str, names: list[str], multi_line: bool = True) -> DataFrame:
+    """The columns ``names`` of all CSV files under ``path`` as text, matched by header name, with ``_pos``.
+
+    CSV has no row index. A task reads a file, or a part of one, in order, so rows are ordered by (file path, start of
+    the part, place inside the task). The parts are ranked in a small table, and ``_pos`` packs that rank above the
+    row's place. With ``multi_line`` a quoted value may hold line breaks, and each file is read by one task; files
+    without such values can be split when it is off.
     """
-    _, schema = RAW_TABLES[table]
-    df = spark.read.options(**RAW_CSV_OPTIONS).schema(schema).csv(path)
-    names = [f.name for f in schema.fields]
+    df = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY, multiLine=str(multi_line).lower()).csv(path)
     with_meta = df.select(
-        *names,
+        *[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in names],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _SPLIT_BITS)).alias("_in_task"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _TASK_BITS)).alias("_in_task"),
     )
-    splits = with_meta.select("_file", "_split").distinct()
-    ranked = splits.withColumn("_split_no", F.row_number().over(Window.orderBy("_file", "_split")).cast("long"))
-    # One row per file split: small enough to send to every task.
+    ranked = with_meta.select("_file", "_split").distinct()
+    ranked = ranked.withColumn("_split_no", F.row_number().over(Window.orderBy("_file", "_split")).cast("long"))
+    # One row per part of a file: small enough to send to every task.
     joined = with_meta.join(F.broadcast(ranked), ["_file", "_split"])
-    pos = F.shiftleft(F.col("_split_no"), _SPLIT_BITS) + F.col("_in_task")
-    return joined.select(*names, pos.alias(POS))
+    return joined.select(*names, (F.shiftleft(F.col("_split_no"), _TASK_BITS) + F.col("_in_task")).alias(POS))
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Read a raw export stored as CSV files under ``path`` with its declared schema and ``_pos``.
+
+    A number field that holds a missing-value token is null; any other text that is not a number fails the job.
+    """
+    _, schema = RAW_TABLES[table]
+    df = read_csv_rows(spark, path, schema.names, multi_line)
+    columns = []
+    for f in schema.fields:
+        text = F.col(f.name)
+        if not isinstance(f.dataType, T.StringType):
+            number = F.when(~text.isin(*MISSING_TOKENS), text).cast("double")  # whole numbers may be written as 12.0
+            text = number.cast(f.dataType)
+        columns.append(text.alias(f.name))
+    return df.select(*columns, POS)
+
+
+def read_csv_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read a raw export from the CSV file, or folder of CSV files, named after it in ``folder``."""
+    return read_raw_csv(spark, os.path.join(folder, f"{RAW_TABLES[table][0]}.csv"), table)
+
+
+def read_deliveries(spark: SparkSession, folders: list[str], table: str) -> DataFrame:
+    """One raw export that came in several deliveries, each a folder of Parquet exports; rows of earlier ones come first."""
+    parts = [read_raw(spark, d, table).withColumn(POS, F.col(POS) + F.lit(i << _DELIVERY_BITS)) for i, d in enumerate(folders)]
+    return reduce(DataFrame.unionByName, parts)

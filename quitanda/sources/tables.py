@@ -88,6 +88,34 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path) or path)
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the table's earlier versions, oldest first, for their owner to delete once no job reads them."""
+    newest = current_version(spark, path)
+    if newest in (None, path):
+        return []
+    fs, root, _ = _hadoop_fs(spark, path)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root))
+    return [os.path.join(path, n) for n in names if _VERSION.fullmatch(n) and n < os.path.basename(newest)]
+
+
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``name`` stand for the newest version of the table at ``path`` in the session's catalog.
+
+    It is an external table, so SQL and other readers of the catalog open it without this library. A name that is
+    published already moves to the newest version in one step, unless the columns have changed.
+    """
+    location = current_version(spark, path) or path
+    fs, p, _ = _hadoop_fs(spark, location)
+    uri = fs.makeQualified(p).toString().replace("'", "\\'")
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(location).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{uri}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{uri}'")
+
+
 def output_root(spark: SparkSession, raw_dir: str, name: str) -> str:
     """Default folder for the tables a job over ``raw_dir`` writes.
 

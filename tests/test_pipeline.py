@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quitanda.operators.quality import DataTest, run_tests
 from quitanda.plans import pipeline
 from quitanda.plans.context import Lineage
+from quitanda.sources.raw import RAW_TABLES, read_raw
 from quitanda.sources.tables import read_table
 from quitanda.sources.csv import read_csv_folder, write_csv_folder
 
@@ -92,16 +93,19 @@ def test_each_kind_of_data_test_fails_on_broken_rows(spark):
     assert len(pipeline.declared_tests()) == 33
 
 
-def test_nightly_refresh_writes_everything_then_fails_on_error_tests(spark, sf0001, tmp_dir):
+def test_nightly_refresh_returns_its_tests_and_reports_a_failed_run(spark, sf0001, tmp_dir):
+    # One state code made up for the test, so that an error-severity test fails.
+    raw = os.path.join(tmp_dir, "raw")
+    for table, (name, _) in RAW_TABLES.items():
+        df = read_raw(spark, sf0001, table, with_position=False)
+        if table == "customers":
+            df = df.withColumn("customer_state", F.lit("zz"))
+        df.write.parquet(os.path.join(raw, f"{name}.parquet"))
     target = os.path.join(tmp_dir, "nightly")
-    try:
-        results = pipeline.nightly_refresh(spark, sf0001, target).collect()
-        failed = []
-    except pipeline.DataTestFailure as e:
-        results = read_table(spark, os.path.join(target, "quality")).collect()
-        failed = [str(e)]
+    results = pipeline.nightly_refresh(spark, raw, target).collect()
     assert len(results) == 33
-    errors = [r for r in results if r.severity == "error" and r.status == "fail"]
-    assert bool(errors) == bool(failed)
+    failed = [f"{r.table_name}.{r.column_name}.{r.test_name}" for r in results if r.severity == "error" and r.status == "fail"]
+    status = read_table(spark, os.path.join(target, "run_status")).collect()
+    assert [tuple(r) for r in status] == [(True, failed)] and failed == ["stg_customers.customer_state.accepted_values"]
     for sub in ("cleaned/orders", "warehouse/fact_orders", "models/stg_orders", "models/fct_monthly_revenue"):
         assert os.path.isdir(os.path.join(target, sub))

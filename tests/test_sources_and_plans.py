@@ -27,7 +27,7 @@ def test_raw_csv_positions_follow_the_file(spark, sf001, tmp_dir):
     raw.coalesce(1).write.options(**WRITE_OPTIONS).csv(path)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        from_csv = read_raw_csv(spark, path, "customers")
+        from_csv = read_raw_csv(spark, path, "customers", multi_line=False)
         assert from_csv.rdd.getNumPartitions() > 1
         by_csv = cleaning.clean_customers(from_csv).data()
         by_parquet = cleaning.clean_customers(read_raw(spark, sf001, "customers")).data()
