@@ -20,15 +20,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.llm.components import connected_components
-from quitanda.llm.postings import PART, deal, exchange, gathered, owner_of
+from quitanda.llm.postings import PART, deal, exchange, gathered, owner_of, packed
 from quitanda.llm.words import distinct_sorted, mix, spread
 
 FEW = 64
 CROWD = 512
+#: Sets that may send a token before bit maps are sent along, and bits in the table of tokens with more.
+UNMAPPED = 4
+_TABLE = 1 << 26
 #: What a set sends: a token's hash; the set's document and line; its identity and size; the token's place in it; and, once to each task, its bit map.
 ENTRY = {"keys": np.uint32, "docs": np.int64, "lines": np.uint32, "same": np.uint64, "sizes": np.uint32, "places": np.uint32, "maps": np.uint64}
 
@@ -72,29 +76,30 @@ def _added(dealt: pa.RecordBatch, maps: pa.Array) -> pa.RecordBatch:
 
 
 def send(
-    tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray, similar: int, parts: int
+    tokens: np.ndarray, at: np.ndarray, docs: np.ndarray, lines: np.ndarray, similar: int, parts: int, common: np.ndarray | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """First tokens of each set; the sets are ``tokens[at[i]:at[i + 1]]``, in the common order. Of equal sets only the first is sent."""
+    """First tokens of each set; the sets are ``tokens[at[i]:at[i + 1]]``, in the common order. Of equal sets only the first is sent.
+
+    A task gets a set's bit map along with any of its tokens that is ``common``, or always if that is not given.
+    """
     size, same = np.diff(at), identities(tokens, at)
     order = np.lexsort((lines, docs, same))
     later = np.empty(len(size), dtype=bool)
     later[order] = np.append(False, same[order][1:] == same[order][:-1])[: len(size)]
     first = np.flatnonzero(~later & (size > 0))
     if len(first):
-        alone = 100 * size < similar * (size + 1)  # only equal sets are similar
-        n = np.where(alone, 1, size - needed(size, similar) + 1 + _more(size, similar))[first]
-        row, place = np.repeat(np.arange(len(first)), n), spread(np.zeros(len(first), dtype=np.int64), n)
-        which = first[row]
-        keys = np.where(alone[which], same[which], tokens[at[which] + place])
+        which, place, keys = _first_tokens(tokens, at, same, first, similar)
         entries = dict(zip(ENTRY, (keys >> np.uint64(32), docs[which], lines[which], same[which], size[which], place)))
         owner = owner_of(keys, parts)
         order = np.argsort(owner, kind="stable")
         to, of = owner[order], which[order]
         new = np.append(True, (to[1:] != to[:-1]) | (of[1:] != of[:-1]))
         widths = _widths(size, similar)
-        wide, maps = widths[of[new]], _bit_maps(tokens, at, widths)
-        maps = deal(np.repeat(to[new], wide), {"maps": maps[spread((np.cumsum(widths) - widths)[of[new]], wide)]}, parts)
-        yield _added(deal(owner, {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts), maps.column("maps"))
+        wide = widths[of[new]] * _any_common(entries["keys"][order], new, common)
+        maps = _bit_maps(tokens, at, widths)
+        maps = maps[spread((np.cumsum(widths) - widths)[of[new]], wide)]
+        ends = np.cumsum(np.bincount(to[new], wide, parts)[np.unique(to)]).astype(np.int64)  # a task may get none
+        yield _added(deal(owner, {c: v.astype(ENTRY[c]) for c, v in entries.items()}, parts), packed(maps, np.append(0, ends)))
     if later.any():  # a size of 0 marks a set that equals an earlier one
         none = np.zeros(later.sum(), dtype=np.uint64)
         entries = dict(zip(ENTRY, (none, docs[later], lines[later], none, none, none)))
@@ -102,12 +107,56 @@ def send(
         yield _added(dealt, pa.array([b""] * dealt.num_rows, pa.binary()))
 
 
+def _first_tokens(tokens: np.ndarray, at: np.ndarray, same: np.ndarray, sets: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What these sets send: the set, the token's place in it, and the token, or the set's identity where only equal sets are similar."""
+    size = np.diff(at)
+    alone = 100 * size < similar * (size + 1)
+    n = np.where(alone, 1, size - needed(size, similar) + 1 + _more(size, similar))[sets]
+    which, place = np.repeat(sets, n), spread(np.zeros(len(sets), dtype=np.int64), n)
+    return which, place, np.where(alone[which], same[which], tokens[at[which] + place])
+
+
+def _any_common(keys: np.ndarray, new: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    """For each stretch of keys that begins where ``new`` says: whether any of them is in the table."""
+    begins = np.flatnonzero(new)
+    if common is None or not len(begins):
+        return np.ones(len(begins), dtype=bool)
+    slot = keys.astype(np.uint32) >> np.uint32(6)
+    return np.logical_or.reduceat(common[slot >> np.uint32(3)] >> (slot & np.uint32(7)).astype(np.uint8) & 1, begins)
+
+
+def first_keys(tokens: np.ndarray, at: np.ndarray, similar: int, parts: int) -> pa.RecordBatch:
+    """Only the keys that ``send`` would send, for ``common_keys``."""
+    same, size = identities(tokens, at), np.diff(at)
+    first = np.unique(same, return_index=True)[1]
+    _, _, keys = _first_tokens(tokens, at, same, first[size[first] > 0], similar)
+    return deal(owner_of(keys, parts), {"keys": (keys >> np.uint64(32)).astype(np.uint32)}, parts)
+
+
+def _slots_of_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (keys,) = gathered(batches, {"keys": np.uint32})
+    keys, n = np.unique(keys, return_counts=True)
+    yield pa.RecordBatch.from_arrays([pa.array([np.unique(keys[n > UNMAPPED] >> np.uint32(6)).tobytes()], pa.binary())], ["slots"])
+
+
+def common_keys(keys: DataFrame, parts: int) -> np.ndarray:
+    """Table of the keys that more than ``UNMAPPED`` sets send, by hash. It has one size; where it fills up, more bit maps are sent than needed."""
+    table = np.zeros(_TABLE // 8, dtype=np.uint8)
+    for r in exchange(keys, parts).mapInArrow(_slots_of_common, "slots binary").toLocalIterator(prefetchPartitions=True):
+        slots = np.frombuffer(r.slots, dtype=np.uint32)
+        np.bitwise_or.at(table, slots >> np.uint32(3), np.uint8(1) << (slots & np.uint32(7)).astype(np.uint8))
+    return table
+
+
 class _BitMaps:
-    """Bit maps of different widths. Half a map's words added to the other half give the map of half the width."""
+    """Bit maps of different widths. Half a map's words added to the other half give the map of half the width.
+
+    A set without a map, of width 0, may equal any other.
+    """
 
     def __init__(self, maps: np.ndarray, widths: np.ndarray):
         self.widths, self.tables, begins = widths, {}, np.cumsum(widths) - widths
-        for width in np.unique(widths).tolist():
+        for width in np.unique(widths[widths > 0]).tolist():
             own = np.flatnonzero(widths == width)
             table = maps[spread(begins[own], widths[own])].reshape(-1, width)
             self._add(width, own, table)
@@ -122,12 +171,15 @@ class _BitMaps:
     def differ(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bits in which the maps of two sets differ; one set has less than twice the size of the other."""
         out, width = np.zeros(len(a), dtype=np.int64), np.minimum(self.widths[a], self.widths[b])
-        for w in np.unique(width).tolist():
-            own, (row, (table,)) = np.flatnonzero(width == w), self.tables[w]
+        w, widest = max(1, int(width.min(initial=1 << 40))), int(width.max(initial=0))
+        while w <= widest:
+            own = np.flatnonzero(width == w)
+            row, (table,) = self.tables.get(w, (None, (None,)))
             step = max(1, (1 << 19) // w)
             for i in range(0, len(own), step):
                 part = own[i : i + step]
                 out[part] = np.bitwise_count(table[row[a[part]]] ^ table[row[b[part]]]).sum(axis=1)
+            w *= 2
         return out
 
 
@@ -166,7 +218,7 @@ class _Entries:
         return np.concatenate(a), np.concatenate(b)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterator[pa.RecordBatch], similar: int, common: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Sets that may match, and at how many tokens they have to meet; 0 stands for a set that equals an earlier one."""
     keys, docs, lines, same, sizes, places, maps = gathered(batches, ENTRY)
     copy = sizes == 0
@@ -174,7 +226,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
     keys, docs, lines, same, sizes, places = (v[~copy] for v in (keys, docs, lines, same, sizes, places))
     new = np.append(True, (docs[1:] != docs[:-1]) | (lines[1:] != lines[:-1]))[: len(docs)]  # a set's entries come together
     sets, set_docs, set_lines = np.cumsum(new) - 1, docs[new], lines[new]
-    maps = _BitMaps(maps, _widths(sizes[new].astype(np.int64), similar))
+    maps = _BitMaps(maps, _widths(sizes[new].astype(np.int64), similar) * _any_common(keys, new, common))
     order = np.lexsort((lines, docs, same, sizes, keys))
     later = np.append(False, (same[order][1:] == same[order][:-1]) & (keys[order][1:] == keys[order][:-1]))[: len(keys)]
     copy = order[later]
@@ -215,9 +267,9 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_arrays([pa.array(v.astype(t.to_pandas_dtype())) for v, t in zip(columns, kinds)], ["doc_a", "line_a", "doc_b", "line_b", "meet"])
 
 
-def candidate_groups(sent: DataFrame, similar: int, parts: int) -> tuple[DataFrame, DataFrame]:
+def candidate_groups(sent: DataFrame, similar: int, parts: int, common: Broadcast | None = None) -> tuple[DataFrame, DataFrame]:
     """``id`` (document and line) and ``component`` of all candidates; and the ``id`` of every set that equals an earlier one."""
-    pairs = exchange(sent, parts).mapInArrow(partial(_pairs, similar=similar), "doc_a long, line_a int, doc_b long, line_b int, meet int")
+    pairs = exchange(sent, parts).mapInArrow(lambda batches: _pairs(batches, similar, common and common.value), "doc_a long, line_a int, doc_b long, line_b int, meet int")
     pairs = pairs.select(F.struct(F.col("doc_a").alias("doc"), F.col("line_a").alias("line")).alias("a"), F.struct(F.col("doc_b").alias("doc"), F.col("line_b").alias("line")).alias("b"), "meet")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "meet")
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("meet").alias("meet")).where("n >= meet").select("a", "b").checkpoint()

@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quitanda.llm.candidates import ENTRY, candidate_groups, identities, needed, send, to_documents
+from quitanda.llm.candidates import ENTRY, candidate_groups, common_keys, first_keys, identities, needed, send, to_documents
 from quitanda.llm.components import connected_components
-from quitanda.llm.postings import answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
+from quitanda.llm.postings import PART, answers_and_documents, deal, exchange, gathered, owner_of, partitions, schema_of, with_answers
 from quitanda.llm.rarity import levels, slot_counts
 from quitanda.llm.rows import by_key, with_row_key
 from quitanda.llm.words import distinct_sorted, find_words, mix, slices, spread, window_hashes
@@ -62,22 +62,34 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ordered(column: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of every text by rarity, and where each text's begin."""
+    tokens, at = _tokens(column)
+    rank = rarity[tokens % np.uint64(len(rarity))] << np.uint64(52) | tokens >> np.uint64(12)
+    return tokens[np.lexsort((rank, np.repeat(np.arange(len(column)), np.diff(at))))], at
+
+
+def _sets(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Size and identity of every document's tokens; and, in rows without a ``doc_id``, the keys that documents will send."""
     for b in batches:
         for i, j in slices(b.column("text")):
-            tokens, at = _tokens(b.column("text").slice(i, j - i))
-            same = identities(tokens, at).view(np.int64)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(i, j - i), pa.array(np.diff(at)), pa.array(same)], ["doc_id", "n_shingles", "same"])
+            tokens, at = _ordered(b.column("text").slice(i, j - i), rarity)
+            same, none = identities(tokens, at).view(np.int64), pa.nulls(j - i)
+            yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(i, j - i), pa.array(np.diff(at)), pa.array(same), none.cast(pa.int32()), none.cast(pa.binary())], _SETS)
+            keys = first_keys(tokens, at, SHARED, parts)
+            none = pa.nulls(keys.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, none, *keys.columns], _SETS)
+
+
+_SETS = ["doc_id", "n_shingles", "same", PART, "keys"]
 
 
-def _call(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+def _call(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, common: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     for b in batches:
         ids = b.column("doc_id").to_numpy(zero_copy_only=False)
         for i, j in slices(b.column("text")):
-            tokens, at = _tokens(b.column("text").slice(i, j - i))
-            rank = rarity[tokens % np.uint64(len(rarity))] << np.uint64(52) | tokens >> np.uint64(12)
-            order = np.lexsort((rank, np.repeat(np.arange(j - i), np.diff(at))))
-            yield from send(tokens[order], at, ids[i:j], np.zeros(j - i, dtype=np.uint32), SHARED, parts)
+            tokens, at = _ordered(b.column("text").slice(i, j - i), rarity)
+            yield from send(tokens, at, ids[i:j], np.zeros(j - i, dtype=np.uint32), SHARED, parts, common)
 
 
 def _in_blocks(found: DataFrame) -> DataFrame:
@@ -220,11 +232,12 @@ def _near_copies(docs: DataFrame) -> DataFrame:
     """As ``near_copies``, where each ``doc_id`` stands for one row."""
     spark = docs.sparkSession
     parts = partitions(spark)
-    sets = docs.mapInArrow(_sets, "doc_id long, n_shingles long, same long").checkpoint()
-    rarity = levels(slot_counts(docs, lambda column: _tokens(column)[0], _SLOTS))
-    shared = spark.sparkContext.broadcast(rarity)
-    called = docs.mapInArrow(lambda batches: _call(batches, shared.value, parts), schema_of(ENTRY))
-    members = _in_blocks(candidate_groups(called, SHARED, parts)[0]).checkpoint()
+    shared = spark.sparkContext.broadcast(levels(slot_counts(docs, lambda column: _tokens(column)[0], _SLOTS)))
+    sets = docs.mapInArrow(lambda batches: _sets(batches, shared.value, parts), f"doc_id long, n_shingles long, same long, {PART} int, keys binary").checkpoint()
+    common = spark.sparkContext.broadcast(common_keys(sets.where("doc_id is null").select(PART, "keys"), parts))
+    sets = sets.where("doc_id is not null").select("doc_id", "n_shingles", "same")
+    called = docs.mapInArrow(lambda batches: _call(batches, shared.value, common.value, parts), schema_of(ENTRY))
+    members = _in_blocks(candidate_groups(called, SHARED, parts, common)[0]).checkpoint()
 
     def links_within(members: DataFrame) -> DataFrame:
         groups = to_documents(members.select("id", F.xxhash64("whole", "block").alias("group")), parts).drop("lines")
