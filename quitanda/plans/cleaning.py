@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quitanda.functions.text import lower_strip
+from quitanda.functions.text import is_missing_text, lower_strip
 from quitanda.functions.timestamps import parse_timestamp
 from quitanda.operators.dedup import distinct_rows, keep_first
 from quitanda.operators.missing import MissingPolicy, plan_missing_policy
@@ -74,6 +74,13 @@ def parse_failures(filled: DataFrame, columns=ORDER_TIMESTAMPS) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
+def unparsed_dates(raw: DataFrame, columns=ORDER_TIMESTAMPS) -> DataFrame:
+    """Per column and text: rows whose text is not missing and does not parse as a timestamp."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    failed = F.filter(cells, lambda x: ~is_missing_text(x.value) & parse_timestamp(x.value).isNull())
+    return raw.select(F.inline(failed)).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+
+
 def clean_customers(raw: DataFrame, policy: MissingPolicy | None = None) -> Cleaned:
     filled, policy = apply_missing_policy(raw, policy)
     first = keep_first(filled, ["customer_id"])

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quitanda.operators import profiling
 from quitanda.operators.keys import dense_keys
-from quitanda.plans import cleaning, incremental, marts, pipeline, reports, sketches, staging, warehouse
+from quitanda.plans import cleaning, customers, incremental, marts, pipeline, reports, sketches, staging, warehouse
 from quitanda.plans.context import Lineage
+from quitanda.plans.cube import sales_cube
 from quitanda.sources.raw import read_raw
 from quitanda.streaming import jobs as streams
 from quitanda.sources.tables import cut_lineage, output_root, read_table, replace_table
@@ -354,6 +355,30 @@ def category_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFram
     return reports.category_delivery_performance(lin.stg_orders, lin.stg_products)
 
 
+def customer_state_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cohorts of first purchase per customer state, and how many buy again in later months."""
+    lin = Lineage(spark, raw_dir)
+    return reports.customer_state_cohort_retention(lin.stg_orders, lin.stg_customers)
+
+
+def dashboard_sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered sales by month, customer state and product category, with every subtotal."""
+    lin = Lineage(spark, raw_dir)
+    return sales_cube(lin.stg_orders, lin.stg_customers, lin.stg_products)
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every buyer's recency, frequency and revenue, each with a score from 1 to 5."""
+    lin = Lineage(spark, raw_dir)
+    return customers.rfm_scores(lin.stg_orders, lin.stg_customers)
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every address that a customer was exported with, in versions."""
+    lin = Lineage(spark, raw_dir)
+    return customers.address_history(lin.policies["customers"].apply(lin.raw("customers")))
+
+
 def new_vs_returning_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per purchase month: first-time and returning customers."""
     return reports.new_vs_returning_monthly(Lineage(spark, raw_dir).stg_orders)
@@ -423,6 +448,11 @@ def duplicate_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out
 
 
+def unparsed_dates_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Timestamp texts in the order export that cleaning cannot convert, with their rows."""
+    return cleaning.unparsed_dates(read_raw(spark, raw_dir, "orders", with_position=False))
+
+
 def repeat_customer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct customers in the raw orders, those with two or more rows, and the largest count."""
     counts = profiling.value_counts(read_raw(spark, raw_dir, "orders", with_position=False), "customer_id", "n")

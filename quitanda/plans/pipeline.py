@@ -170,10 +170,10 @@ def build_warehouse(lin: Lineage, target: str) -> DataFrame:
             # Files sorted by date key let readers skip row groups on date filters.
             df = df.sortWithinPartitions("order_date_key", "order_key")
         replace_table(df, os.path.join(target, name))
-    return _row_counts(lin.spark, target, WAREHOUSE_TABLES, "table_name")
+    return table_counts(lin.spark, target, WAREHOUSE_TABLES, "table_name")
 
 
-def _row_counts(spark: SparkSession, root: str, names, label: str) -> DataFrame:
+def table_counts(spark: SparkSession, root: str, names, label: str) -> DataFrame:
     out = None
     for name in names:
         part = read_table(spark, os.path.join(root, name)).agg(F.count("*").alias("row_count"))
@@ -207,7 +207,7 @@ def build_models(spark: SparkSession, warehouse_dir: str, target: str, as_of: dt
         os.path.join(target, "fct_product_performance"),
     )
     replace_table(marts.fct_monthly_revenue(stg["stg_orders"], stamp), os.path.join(target, "fct_monthly_revenue"))
-    return _row_counts(spark, target, MODELS, "model_name")
+    return table_counts(spark, target, MODELS, "model_name")
 
 
 def declared_tests() -> list[DataTest]:

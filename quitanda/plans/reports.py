@@ -358,6 +358,16 @@ def cohort_retention(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_state_cohort_retention(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """As :func:`cohort_retention`, for the customers of each state."""
+    cm = _customer_months(stg_orders).join(stg_customers.select("customer_key", "customer_state"), "customer_key")
+    since = F.months_between(F.trunc("active_month", "month"), F.trunc("cohort_month", "month")).cast("int").alias("months_since")
+    counts = cm.groupBy("customer_state", F.col("cohort_month").cast("date"), since).agg(F.count("*").alias("customers"))
+    first = F.max(F.when(F.col("months_since") == 0, F.col("customers")))
+    size = first.over(Window.partitionBy("customer_state", "cohort_month"))  # a row for each month
+    return counts.withColumn("cohort_size", size).withColumn("retention_pct", percent(F.col("customers"), F.col("cohort_size"), 2, 10))
+
+
 def new_vs_returning_monthly(stg_orders: DataFrame) -> DataFrame:
     """Per purchase month: active customers split into first-time and returning."""
     cm = _customer_months(stg_orders)

@@ -60,17 +60,17 @@ TEXT_LIMITS = {
 MONEY_LIMIT = 10**8
 
 
-def build_dim_customers(customers: DataFrame) -> DataFrame:
-    """Cleaned customers numbered 1..n in export order (``_pos`` kept for later use)."""
-    keyed = dense_keys(customers, "customer_key")
+def build_dim_customers(customers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Cleaned customers with their key in ``keys``, or else numbered 1..n in export order (``_pos`` kept for later use)."""
+    keyed = dense_keys(customers, "customer_key") if keys is None else customers.join(keys, "customer_id")
     return keyed.select(
         "customer_key", "customer_id", "customer_city", "customer_state", "customer_zip_code_prefix", POS
     )
 
 
-def build_dim_products(products: DataFrame) -> DataFrame:
-    """Cleaned products numbered 1..n in export order; measures rounded to integers, ties to even."""
-    keyed = dense_keys(products, "product_key")
+def build_dim_products(products: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Cleaned products with their key in ``keys``, or else numbered 1..n in export order; measures rounded to integers, ties to even."""
+    keyed = dense_keys(products, "product_key") if keys is None else products.join(keys, "product_id")
     return keyed.select(
         "product_key",
         "product_id",
