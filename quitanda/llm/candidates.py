@@ -64,10 +64,13 @@ def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _bit_maps(tokens: np.ndarray, at: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """The parity of each set's tokens in each of its ``64 * width`` classes: two sets differ in at least as many tokens as their maps in bits."""
-    kind, n = mix(tokens.copy()), np.diff(at)
-    place = kind % np.repeat(widths.astype(np.uint64), n) + np.repeat((np.cumsum(widths) - widths).astype(np.uint64), n)
-    out = np.zeros(widths.sum(), dtype=np.uint64)
-    np.bitwise_xor.at(out, place, np.uint64(1) << (kind >> np.uint64(58)))
+    kind, n, begins = mix(tokens.copy()), np.diff(at), np.cumsum(widths) - widths
+    bits, out = np.uint64(1) << (kind >> np.uint64(58)), np.zeros(widths.sum(), dtype=np.uint64)
+    full, wide = np.flatnonzero(n), np.repeat(widths > 1, n)
+    if len(full):
+        out[begins[full]] = np.where(widths[full] == 1, np.bitwise_xor.reduceat(bits, at[full]), np.uint64(0))
+    place = kind[wide] % np.repeat(widths, n)[wide].astype(np.uint64) + np.repeat(begins, n)[wide].astype(np.uint64)
+    np.bitwise_xor.at(out, place, bits[wide])
     return out
 
 
