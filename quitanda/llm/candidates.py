@@ -42,18 +42,17 @@ def needed(size: np.ndarray, similar: int) -> np.ndarray:
     return -(-size * similar // 100)
 
 
-def _more(size: np.ndarray, similar: int) -> np.ndarray:
-    """``k`` for a set of this size."""
-    return np.minimum(1 + size // 30, needed(size, similar) - 1)
+def _more(size: np.ndarray, similar: int, mapped: bool) -> np.ndarray:
+    """``k`` for a set of this size; 0 if all sets come with bit maps, which tell enough."""
+    return np.minimum(1 + size // 30, needed(size, similar) - 1) * (not mapped)
 
 
-def _widths(size: np.ndarray, similar: int) -> np.ndarray:
+def _widths(size: np.ndarray) -> np.ndarray:
     """Words of 64 bits in the bit map of a set of this size, a power of 2.
 
     Unrelated sets then differ in about half the bits, which are more than similar sets may differ in.
     """
-    bits = size if similar < 80 else size // 2
-    return 1 << np.ceil(np.log2(np.maximum(bits / 64, 1))).astype(np.int64)
+    return 1 << np.ceil(np.log2(np.maximum(size / 64, 1))).astype(np.int64)
 
 
 def identities(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -91,13 +90,13 @@ def send(
     later[order] = np.append(False, same[order][1:] == same[order][:-1])[: len(size)]
     first = np.flatnonzero(~later & (size > 0))
     if len(first):
-        which, place, keys = _first_tokens(tokens, at, same, first, similar)
+        which, place, keys = _first_tokens(tokens, at, same, first, similar, common is None)
         entries = dict(zip(ENTRY, (keys >> np.uint64(32), docs[which], lines[which], same[which], size[which], place)))
         owner = owner_of(keys, parts)
         order = np.argsort(owner, kind="stable")
         to, of = owner[order], which[order]
         new = np.append(True, (to[1:] != to[:-1]) | (of[1:] != of[:-1]))
-        widths = _widths(size, similar)
+        widths = _widths(size)
         wide = widths[of[new]] * _any_common(entries["keys"][order], new, common)
         maps = _bit_maps(tokens, at, widths)
         maps = maps[spread((np.cumsum(widths) - widths)[of[new]], wide)]
@@ -110,11 +109,11 @@ def send(
         yield _added(dealt, pa.array([b""] * dealt.num_rows, pa.binary()))
 
 
-def _first_tokens(tokens: np.ndarray, at: np.ndarray, same: np.ndarray, sets: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _first_tokens(tokens: np.ndarray, at: np.ndarray, same: np.ndarray, sets: np.ndarray, similar: int, mapped: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What these sets send: the set, the token's place in it, and the token, or the set's identity where only equal sets are similar."""
     size = np.diff(at)
     alone = 100 * size < similar * (size + 1)
-    n = np.where(alone, 1, size - needed(size, similar) + 1 + _more(size, similar))[sets]
+    n = np.where(alone, 1, size - needed(size, similar) + 1 + _more(size, similar, mapped))[sets]
     which, place = np.repeat(sets, n), spread(np.zeros(len(sets), dtype=np.int64), n)
     return which, place, np.where(alone[which], same[which], tokens[at[which] + place])
 
@@ -132,7 +131,7 @@ def first_keys(tokens: np.ndarray, at: np.ndarray, similar: int, parts: int) ->
     """Only the keys that ``send`` would send, for ``common_keys``."""
     same, size = identities(tokens, at), np.diff(at)
     first = np.unique(same, return_index=True)[1]
-    _, _, keys = _first_tokens(tokens, at, same, first[size[first] > 0], similar)
+    _, _, keys = _first_tokens(tokens, at, same, first[size[first] > 0], similar, False)
     return deal(owner_of(keys, parts), {"keys": (keys >> np.uint64(32)).astype(np.uint32)}, parts)
 
 
@@ -229,7 +228,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int, common: np.ndarray |
     keys, docs, lines, same, sizes, places = (v[~copy] for v in (keys, docs, lines, same, sizes, places))
     new = np.append(True, (docs[1:] != docs[:-1]) | (lines[1:] != lines[:-1]))[: len(docs)]  # a set's entries come together
     sets, set_docs, set_lines = np.cumsum(new) - 1, docs[new], lines[new]
-    maps = _BitMaps(maps, _widths(sizes[new].astype(np.int64), similar) * _any_common(keys, new, common))
+    maps = _BitMaps(maps, _widths(sizes[new].astype(np.int64)) * _any_common(keys, new, common))
     order = np.lexsort((lines, docs, same, sizes, keys))
     later = np.append(False, (same[order][1:] == same[order][:-1]) & (keys[order][1:] == keys[order][:-1]))[: len(keys)]
     copy = order[later]
@@ -243,7 +242,7 @@ def _pairs(batches: Iterator[pa.RecordBatch], similar: int, common: np.ndarray |
     meeting = np.diff(np.append(begins, len(keys)))
     stars = [entries.star_links(i, i + n) for i, n in zip(begins[meeting > CROWD].tolist(), meeting[meeting > CROWD].tolist())]
     many = np.repeat(meeting > FEW, meeting)
-    more, joined = _more(sizes, similar), np.arange(len(keys))  # joined: an entry that this one is known to go with
+    more, joined = _more(sizes, similar, common is None), np.arange(len(keys))  # joined: an entry that this one is known to go with
     left, step = np.flatnonzero(np.repeat(meeting <= CROWD, meeting)), 1
     while len(left):
         left = left[left + step < len(keys)]
