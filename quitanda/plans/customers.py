@@ -28,7 +28,7 @@ def rfm_scores(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     )
     buyers = cut_lineage(buyers.join(stg_customers.select("customer_key", "customer_id"), "customer_key"))
     newest, n = buyers.agg(F.max("latest"), F.count("*")).first()
-    buyers = buyers.withColumn("recency_days", elapsed_days(F.col("latest"), F.lit(newest).cast("timestamp_ntz")))
+    buyers = buyers.withColumn("recency_days", elapsed_days(F.col("latest"), F.lit(newest and newest.isoformat(" ")).cast("timestamp_ntz")))
     buyers = buyers.withColumn("recent", -F.col("recency_days"))
     for value in ("recent", "orders", "revenue"):
         buyers = with_count_below(buyers, value, f"{value}_worse")
