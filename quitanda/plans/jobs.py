@@ -668,6 +668,11 @@ def streaming_order_lines_ingest(spark: SparkSession, raw_dir: str) -> DataFrame
     return streams.order_lines_ingest(spark, raw_dir, root)
 
 
+def streaming_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines kept current from the four export streams, each written once its order, customer and product are known."""
+    return streams.fact_orders(spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "fact_orders"))
+
+
 def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delivered revenue per purchase month kept from the order and line streams."""
     return streams.monthly_revenue(spark, raw_dir, os.path.join(output_root(spark, raw_dir, "streaming"), "monthly_revenue"))
