@@ -38,7 +38,8 @@ END = 1
 SHARD_TOKENS = 1 << 21
 #: Bytes of text to encode at once; the encoder needs many times as much memory.
 TEXT_BYTES = 1 << 20
-#: A pair is frequent if it makes up more than one such part of a shard's symbols, and occurs at least so often.
+#: A pair is frequent if it makes up more than one such part of a shard's symbols. Once none is, the bound falls to
+#: a quarter, again and again, down to so many occurrences.
 FREQUENT_PART, LEAST = 4096, 8
 _BLOCK, _NO_PAIR = 1 << 18, np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -57,12 +58,12 @@ def _pairs(symbols: np.ndarray, crosses: np.ndarray) -> np.ndarray:
     return pairs
 
 
-def _frequent(symbols: np.ndarray, crosses: np.ndarray) -> np.ndarray:
-    """The frequent pairs, in ascending order."""
+def _frequent(symbols: np.ndarray, crosses: np.ndarray, least: int) -> np.ndarray:
+    """The pairs that occur more than ``least`` times, in ascending order."""
     pairs = _pairs(symbols, crosses)
     pairs.sort()
     begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-    often = np.diff(begins, append=len(pairs)) > max(LEAST, len(symbols) // FREQUENT_PART)
+    often = np.diff(begins, append=len(pairs)) > least
     chosen = pairs[begins[often]]
     return chosen[chosen != _NO_PAIR]
 
@@ -88,13 +89,17 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """Symbols, where each document's begin, the rules, and the number of the first one."""
     symbols, first_rule = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     rules = np.zeros((0, 2), dtype=np.uint32)
+    least = max(LEAST, len(symbols) // FREQUENT_PART)
     while len(symbols) > 1:
         border = at[1:-1]
         crosses = np.zeros(len(symbols) - 1, dtype=bool)
         crosses[border[(border > 0) & (border < len(symbols))] - 1] = True
-        chosen = _frequent(symbols, crosses)
+        chosen = _frequent(symbols, crosses, least)
         if not len(chosen):
-            break
+            if least == LEAST:
+                break
+            least = max(LEAST, least // 4)
+            continue
         top = first_rule + len(rules)
         hits, which = _occurrences(symbols, crosses, chosen, top)
         # Of pairs that overlap in a row, every other one is replaced.
