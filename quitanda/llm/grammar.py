@@ -58,16 +58,21 @@ def _pairs(symbols: np.ndarray, crosses: np.ndarray) -> np.ndarray:
     return pairs
 
 
-def _frequent(symbols: np.ndarray, crosses: np.ndarray, least: int) -> np.ndarray:
+def _frequent(pairs: np.ndarray, least: int) -> np.ndarray:
     """The pairs that occur more than ``least`` times, in ascending order."""
-    pairs = _pairs(symbols, crosses)
-    pairs.sort()
-    begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-    often = np.diff(begins, append=len(pairs)) > least
-    chosen = pairs[begins[often]]
+    pairs = np.sort(pairs)
+    begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))[: len(pairs)]
+    chosen = pairs[begins[np.diff(begins, append=len(pairs)) > least]]
     return chosen[chosen != _NO_PAIR]
 
 
+def _with_new(symbols: np.ndarray, crosses: np.ndarray, new: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where pairs with a symbol from ``new`` on stand, and the pairs."""
+    recent = symbols >= new
+    places = np.flatnonzero((recent[:-1] | recent[1:]) & ~crosses)
+    return places, symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+
+
 def _occurrences(symbols: np.ndarray, crosses: np.ndarray, chosen: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the chosen pairs stand, and which one stands there. Works in blocks to need little memory."""
     can_start, can_end = np.zeros(top, dtype=bool), np.zeros(top, dtype=bool)
@@ -89,19 +94,28 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     """Symbols, where each document's begin, the rules, and the number of the first one."""
     symbols, first_rule = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     rules = np.zeros((0, 2), dtype=np.uint32)
-    least = max(LEAST, len(symbols) // FREQUENT_PART)
+    least, new = max(LEAST, len(symbols) // FREQUENT_PART), 0
     while len(symbols) > 1:
         border = at[1:-1]
         crosses = np.zeros(len(symbols) - 1, dtype=bool)
         crosses[border[(border > 0) & (border < len(symbols))] - 1] = True
-        chosen = _frequent(symbols, crosses, least)
+        # Older pairs only get rarer, so those with new symbols are counted alone until none of them is frequent.
+        if new:
+            places, pairs = _with_new(symbols, crosses, new)
+        chosen = _frequent(pairs if new else _pairs(symbols, crosses), least)
         if not len(chosen):
-            if least == LEAST:
+            if not new and least == LEAST:
                 break
-            least = max(LEAST, least // 4)
+            least, new = max(LEAST, least // 4), 0
             continue
         top = first_rule + len(rules)
-        hits, which = _occurrences(symbols, crosses, chosen, top)
+        if new:
+            which = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+            match = chosen[which] == pairs
+            hits, which = places[match], which[match]
+        else:
+            hits, which = _occurrences(symbols, crosses, chosen, top)
+        new = top
         # Of pairs that overlap in a row, every other one is replaced.
         row = np.flatnonzero(np.append(True, hits[1:] != hits[:-1] + 1))
         even = (np.arange(len(hits)) - np.repeat(row, np.diff(np.append(row, len(hits))))) % 2 == 0
@@ -127,18 +141,17 @@ def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """The tokens behind symbols."""
-    while len(symbols) and len(rules):
+    """The tokens behind symbols. Each level of rules within rules moves only the symbols that are no tokens yet."""
+    lengths = np.append(np.ones(first_rule, dtype=np.int64), rule_lengths(rules, first_rule))
+    ends = np.cumsum(lengths[symbols])
+    out = np.empty(ends[-1] if len(ends) else 0, dtype=np.uint32)
+    at = ends - lengths[symbols]
+    while len(symbols):
+        out[at] = symbols  # places of new symbols are written again below
         new = symbols >= first_rule
-        if not new.any():
-            break
-        at = np.cumsum(1 + new) - 1
-        out = np.empty(at[-1] + 1, dtype=np.uint32)
-        out[at] = symbols
-        pair = rules[symbols[new] - first_rule]
-        out[at[new] - 1], out[at[new]] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols
+        pair, at = rules[symbols[new] - first_rule], at[new]
+        symbols, at = pair.ravel(), np.stack([at, at + lengths[pair[:, 0]]], axis=1).ravel()
+    return out
 
 
 def tokens_between(shard: dict, start: int, stop: int) -> np.ndarray:
