@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quitanda.operators import profiling
 from quitanda.operators.keys import dense_keys
-from quitanda.plans import cleaning, customers, incremental, marts, pipeline, reports, sketches, staging, warehouse
+from quitanda.plans import cleaning, customers, forecast, incremental, marts, pipeline, reports, sketches, staging, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.plans.cube import sales_cube
 from quitanda.sources.raw import read_raw
@@ -592,6 +592,16 @@ def row_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.row_reconciliation(Lineage(spark, raw_dir))
 
 
+# ---------------------------------------------------------------------------------------------
+# Forecasts
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines that each category is expected to sell in the next three months, with the error on held-out months."""
+    lin = Lineage(spark, raw_dir)
+    return forecast.demand_forecast(forecast.monthly_lines(lin.stg_orders, lin.stg_products))
+
+
 # ---------------------------------------------------------------------------------------------
 # Estimates
 
