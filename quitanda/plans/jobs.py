@@ -244,6 +244,17 @@ def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.seller_performance(Lineage(spark, raw_dir).stg_orders)
 
 
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: whether late deliveries began with a late hand-over to the carrier or with the carrier."""
+    return reports.late_delivery_causes(Lineage(spark, raw_dir).resolved_lines)
+
+
+def mispriced_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines priced more than ten times above or below what their product usually costs."""
+    lin = Lineage(spark, raw_dir)
+    return reports.mispriced_lines(lin.fact_orders, lin.dim_products)
+
+
 def category_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per display category: catalogue size, products sold, orders, lines and revenue."""
     lin = Lineage(spark, raw_dir)

@@ -8,12 +8,16 @@ computed as a one-row aggregate and attached to each group by a window over the
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.numeric import exact_mean, growth_pct, percent
-from quitanda.functions.timestamps import elapsed_days, key_to_date
+from quitanda.functions.timestamps import elapsed_days, key_to_date, parse_timestamp
+from quitanda.plans import warehouse
 from quitanda.plans.marts import with_purchase_month
+from quitanda.plans.staging import delivery_status
 
 
 def _ranked_top(groups: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -78,6 +82,45 @@ def seller_performance(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def late_delivery_causes(resolved: DataFrame) -> DataFrame:
+    """Per seller: delivered lines, those handed to the carrier after their limit, and late deliveries by where the delay began.
+
+    ``resolved`` holds the lines with their order's times and ``shipping_limit_date`` as text. A hand-over without both
+    times is neither late nor in time.
+    """
+    lines = warehouse.with_all_keys(resolved).where("order_status = 'delivered'")
+    late = F.coalesce(delivery_status(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")) == "Late", F.lit(False))
+    overdue = F.col("order_delivered_carrier_date") > parse_timestamp(F.col("shipping_limit_date"))
+    return lines.groupBy("seller_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if(overdue).alias("late_handovers"),
+        F.count_if(late & overdue).alias("late_by_seller"),
+        F.count_if(late & ~overdue).alias("late_by_carrier"),
+        F.count_if(late & overdue.isNull()).alias("late_unexplained"),
+    )
+
+
+def mispriced_lines(fact_orders: DataFrame, dim_products: DataFrame, times: int = 10, least_lines: int = 3) -> DataFrame:
+    """Lines priced more than ``times`` above, or below, the median price of their product's lines.
+
+    Lines are counted per product and price first, and the median is read from the running counts: a product that
+    holds most lines is no more work than its different prices. Only prices that stand out are joined to the lines.
+    """
+    prices = fact_orders.groupBy("product_key", "price").agg(F.count("*").alias("n"))
+    product = Window.partitionBy("product_key")
+    prices = prices.withColumn("upto", F.sum("n").over(product.orderBy("price"))).withColumn("lines", F.sum("n").over(product))
+    # The two middle prices, which are one for an odd number of lines.
+    lower = F.min(F.when(2 * F.col("upto") >= F.col("lines"), F.col("price"))).over(product)
+    upper = F.min(F.when(2 * F.col("upto") > F.col("lines"), F.col("price"))).over(product)
+    prices = prices.withColumn("both", lower + upper).where(F.col("lines") >= least_lines)
+    odd = prices.where((2 * F.col("price") > times * F.col("both")) | (2 * times * F.col("price") < F.col("both")))
+    usual = (F.col("both") * F.lit(Decimal("0.5"))).cast("decimal(11,3)").alias("usual_price")
+    lines = fact_orders.select("order_key", "order_id", "product_key", "seller_id", "price")
+    found = lines.join(odd.select("product_key", "price", usual), ["product_key", "price"])
+    found = found.join(dim_products.select("product_key", "product_id"), "product_key")
+    return found.select("order_key", "order_id", "product_id", "seller_id", "price", "usual_price")
+
+
 def _lines_with_category(stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Delivered lines of categorised products with their display category (inner join)."""
     return stg_orders.join(stg_products.select("product_key", "product_category_clean"), "product_key")

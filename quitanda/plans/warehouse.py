@@ -135,14 +135,18 @@ def _money(c: Column, strict: bool) -> Column:
     return F.when(c.isNotNull() & amount.isNull(), F.raise_error(message).cast("decimal(10,2)")).otherwise(amount)
 
 
+def with_all_keys(resolved: DataFrame) -> DataFrame:
+    """The resolved lines that the fact keeps."""
+    return resolved.where(~(F.col("missing_customer") | F.col("missing_product") | F.col("missing_date")))
+
+
 def fact_rows(resolved: DataFrame, strict: bool = True) -> DataFrame:
     """Lines with all three keys, in the fact's columns but without ``order_key`` (``_pos`` kept).
 
     An amount too large for its column fails the load. With ``strict`` off it becomes null, for callers
     that check the amounts themselves before they write.
     """
-    kept = resolved.where(~(F.col("missing_customer") | F.col("missing_product") | F.col("missing_date")))
-    return kept.select(
+    return with_all_keys(resolved).select(
         "order_id",
         "customer_key",
         "product_id",
