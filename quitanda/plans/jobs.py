@@ -249,6 +249,12 @@ def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.late_delivery_causes(Lineage(spark, raw_dir).resolved_lines)
 
 
+def order_status_revisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose latest exported status is not the one the warehouse loaded, with the revenue this puts in doubt."""
+    lin = Lineage(spark, raw_dir)
+    return reports.order_status_revisions(lin.raw("orders"), lin.cleaned_orders.df, lin.fact_orders)
+
+
 def mispriced_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines priced more than ten times above or below what their product usually costs."""
     lin = Lineage(spark, raw_dir)

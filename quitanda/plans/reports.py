@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quitanda.functions.numeric import exact_mean, growth_pct, percent
+from quitanda.functions.text import is_missing_text, lower_strip
 from quitanda.functions.timestamps import elapsed_days, key_to_date, parse_timestamp
 from quitanda.plans import warehouse
 from quitanda.plans.marts import with_purchase_month
 from quitanda.plans.staging import delivery_status
+from quitanda.sources.raw import POS
 
 
 def _ranked_top(groups: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -100,6 +102,23 @@ def late_delivery_causes(resolved: DataFrame) -> DataFrame:
     )
 
 
+def order_status_revisions(raw_orders: DataFrame, orders: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Orders whose latest exported status is not the loaded one, with the lines and revenue of the fact that this concerns.
+
+    ``raw_orders`` holds all exported records with ``_pos``; those without a status say nothing. ``orders`` holds the
+    record that was loaded for each order.
+    """
+    told = raw_orders.where(~is_missing_text(F.col("order_status")))
+    latest = told.groupBy("order_id").agg(lower_strip(F.max_by("order_status", POS)).alias("latest_status"))
+    loaded = orders.select("order_id", F.col("order_status").alias("loaded_status"))
+    revised = loaded.join(latest, "order_id").where(~F.col("loaded_status").eqNullSafe(F.col("latest_status")))
+    sales = fact_orders.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("price").cast("decimal(20,2)").alias("revenue"))
+    none = {"lines": F.coalesce("lines", F.lit(0).cast("long")), "revenue": F.coalesce("revenue", F.lit(0).cast("decimal(20,2)"))}
+    return revised.join(sales, "order_id", "left").select(
+        "order_id", "loaded_status", "latest_status", *[c.alias(name) for name, c in none.items()]
+    )
+
+
 def mispriced_lines(fact_orders: DataFrame, dim_products: DataFrame, times: int = 10, least_lines: int = 3) -> DataFrame:
     """Lines priced more than ``times`` above, or below, the median price of their product's lines.
 

@@ -1,4 +1,4 @@
-"""Wrong prices on made-up lines, and late deliveries split by cause."""
+"""Wrong prices and revised statuses on made-up rows, and late deliveries split by cause."""
 
 from decimal import Decimal
 
@@ -24,3 +24,11 @@ def test_causes_add_up_to_late_lines(spark, sf0001):
     late = {r.seller_id: (r.lines, r.late_lines) for r in jobs.seller_performance(spark, sf0001).collect()}
     causes = jobs.late_delivery_causes(spark, sf0001).collect()
     assert late == {r.seller_id: (r.lines, r.late_by_seller + r.late_by_carrier + r.late_unexplained) for r in causes}
+
+
+def test_latest_status_decides_unless_it_is_missing(spark):
+    records = [("a", "shipped"), ("b", "shipped"), ("c", "shipped"), ("a", "Canceled "), ("b", " SHIPPED"), ("c", "delivered"), ("c", "NA"), ("c", None)]
+    raw = spark.createDataFrame([(o, s, i) for i, (o, s) in enumerate(records)], "order_id string, order_status string, _pos long")
+    fact = spark.createDataFrame([("a", Decimal("2.50")), ("a", Decimal("1.25"))], "order_id string, price decimal(10,2)")
+    got = {tuple(r) for r in reports.order_status_revisions(raw, raw.where("_pos < 3"), fact).collect()}
+    assert got == {("a", "shipped", "canceled", 2, Decimal("3.75")), ("c", "shipped", "delivered", 0, Decimal("0.00"))}
