@@ -390,6 +390,12 @@ def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.rfm_scores(lin.stg_orders, lin.stg_customers)
 
 
+def churn_training_set(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What was known of each customer at every month's start, and whether they bought again within 90 days."""
+    lin = Lineage(spark, raw_dir)
+    return customers.churn_training_set(lin.stg_orders, lin.stg_customers)
+
+
 def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every address that a customer was exported with, in versions."""
     lin = Lineage(spark, raw_dir)
