@@ -39,9 +39,10 @@ SHARD_TOKENS = 1 << 21
 #: Bytes of text to encode at once; the encoder needs many times as much memory.
 TEXT_BYTES = 1 << 20
 #: A pair is frequent if it makes up more than one such part of a shard's symbols. Once none is, the bound falls to
-#: a quarter, again and again, down to so many occurrences.
+#: an eighth, again and again, down to so many occurrences.
 FREQUENT_PART, LEAST = 4096, 8
 _BLOCK, _NO_PAIR = 1 << 18, np.uint64(0xFFFFFFFFFFFFFFFF)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 SCHEMA = (
     "part int, shard int, before long, n_tokens long, first_rule long, doc_ids binary, token_at binary, symbol_at binary, "
@@ -73,18 +74,21 @@ def _with_new(symbols: np.ndarray, crosses: np.ndarray, new: int) -> tuple[np.nd
     return places, symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
 
 
-def _occurrences(symbols: np.ndarray, crosses: np.ndarray, chosen: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A number of 22 bits for each pair."""
+    return (pairs * _SPREAD >> np.uint64(42)).astype(np.int64)
+
+
+def _occurrences(symbols: np.ndarray, crosses: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the chosen pairs stand, and which one stands there. Works in blocks to need little memory."""
-    can_start, can_end = np.zeros(top, dtype=bool), np.zeros(top, dtype=bool)
-    can_start[chosen >> np.uint64(32)] = True
-    can_end[chosen & np.uint64(0xFFFFFFFF)] = True
+    marked = np.zeros(1 << 22, dtype=bool)
+    marked[_slots(chosen)] = True
     places, found = [], []
     for i in range(0, len(crosses), _BLOCK):
-        near = symbols[i : i + _BLOCK + 1]
-        hits = np.flatnonzero(can_start[near[:-1]] & can_end[near[1:]])
-        pairs = _pairs(near, crosses[i : i + _BLOCK])[hits]
-        which = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        match = chosen[which] == pairs
+        pairs = _pairs(symbols[i : i + _BLOCK + 1], crosses[i : i + _BLOCK])
+        hits = np.flatnonzero(marked[_slots(pairs)])  # few others share a slot with a chosen pair
+        which = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
+        match = chosen[which] == pairs[hits]
         places.append(i + hits[match])
         found.append(which[match])
     return np.concatenate(places), np.concatenate(found)
@@ -104,9 +108,9 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
             places, pairs = _with_new(symbols, crosses, new)
         chosen = _frequent(pairs if new else _pairs(symbols, crosses), least)
         if not len(chosen):
-            if not new and least == LEAST:
+            if least == LEAST:
                 break
-            least, new = max(LEAST, least // 4), 0
+            least, new = max(LEAST, least // 8), 0
             continue
         top = first_rule + len(rules)
         if new:
@@ -114,7 +118,7 @@ def compress(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
             match = chosen[which] == pairs
             hits, which = places[match], which[match]
         else:
-            hits, which = _occurrences(symbols, crosses, chosen, top)
+            hits, which = _occurrences(symbols, crosses, chosen)
         new = top
         # Of pairs that overlap in a row, every other one is replaced.
         row = np.flatnonzero(np.append(True, hits[1:] != hits[:-1] + 1))

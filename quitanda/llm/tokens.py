@@ -23,6 +23,8 @@ SLOTS = 1 << 22
 REMEMBERED = 16_000_000
 _LONGEST_REMEMBERED = 64
 _WORDS_AT_ONCE = 4096
+#: Words given to the library as one text, and the character between them.
+_JOINED, _BETWEEN = 1024, "\x01"
 
 #: White space beyond ASCII and control characters, which some tokenizers join with neighbouring spaces, and
 #: special tokens: a text with any of them is encoded in one piece where spaces carry meaning.
@@ -100,10 +102,22 @@ def library_encoder(path: str, spaces: bool) -> WordEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    between = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+
     def encode(words: list[str]) -> Iterator[list[int]]:
         # The library's results take far more memory than the ids in them.
         for i in range(0, len(words), _WORDS_AT_ONCE):
-            yield from (e.ids for e in tokenizer.encode_batch_fast(words[i : i + _WORDS_AT_ONCE], add_special_tokens=False))
+            some = words[i : i + _WORDS_AT_ONCE]
+            if spaces or len(between) != 1 or any(_BETWEEN in w for w in some):
+                yield from (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+                continue
+            for j in range(0, len(some), _JOINED):
+                text, begin = f" {_BETWEEN} ".join([*some[j : j + _JOINED], ""]), 0
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+                for _ in some[j : j + _JOINED]:
+                    end = ids.index(between[0], begin)
+                    yield ids[begin:end]
+                    begin = end + 1
 
     return WordEncoder(encode, spaces)
 
