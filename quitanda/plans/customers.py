@@ -40,9 +40,11 @@ def rfm_scores(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     return buyers.select("customer_id", "recency_days", "orders", "revenue", *scores)
 
 
-def churn_training_set(stg_orders: DataFrame, stg_customers: DataFrame, days: int = 90) -> DataFrame:
+def churn_training_set(stg_orders: DataFrame, stg_customers: DataFrame, days: int = 90, with_open: bool = False) -> DataFrame:
     """What was known of each customer at every month's start, and whether they bought in the ``days`` from then on.
 
+    ``with_open`` adds the months' starts since which fewer days have passed; their ``bought_again`` is null.
+
     An order is known once it was both placed and delivered. Orders are summed for the month's start at which they become
     known, and running totals over a customer's few months give each snapshot: no order is copied to all later ones.
     """
@@ -51,14 +53,15 @@ def churn_training_set(stg_orders: DataFrame, stg_customers: DataFrame, days: in
         F.sum("price").alias("revenue"), F.bool_or(F.col("delivery_status") == "Late").cast("int").alias("late")
     )
     orders = cut_lineage(orders.withColumn("day", F.to_date(bought)))
-    last = orders.agg(F.trunc(F.date_sub(F.max("day"), days), "month").alias("last"))  # one row
+    judged = F.trunc(F.date_sub(F.max("day"), days), "month")
+    last = orders.agg(judged.alias("judged"), (F.trunc(F.max("day"), "month") if with_open else judged).alias("last"))  # one row
     known = orders.where(delivered.isNotNull()).groupBy(
         "customer_key", F.add_months(F.trunc(F.greatest(bought, delivered), "month"), 1).alias("snapshot_date")
     )
     known = known.agg(F.count("*").alias("n"), F.sum("late").alias("late"), F.sum("revenue").alias("revenue"), F.max(bought).alias("latest"))
     spans = known.groupBy("customer_key").agg(F.min("snapshot_date").alias("first")).join(F.broadcast(last), F.col("first") <= F.col("last"))
     month = F.expr("interval 1 month")
-    snapshots = spans.select("customer_key", F.explode(F.sequence("first", "last", month)).alias("snapshot_date"))
+    snapshots = spans.select("customer_key", "judged", F.explode(F.sequence("first", "last", month)).alias("snapshot_date"))
     begin = F.add_months(F.trunc(F.date_sub("day", days), "month"), 1)
     again = orders.select("customer_key", F.explode(F.sequence(begin, F.trunc("day", "month"), month)).alias("snapshot_date")).distinct()
     keys = ["customer_key", "snapshot_date"]
@@ -70,7 +73,7 @@ def churn_training_set(stg_orders: DataFrame, stg_customers: DataFrame, days: in
         F.sum("late").over(so_far).cast("long").alias("late_orders"),
         F.sum("revenue").over(so_far).cast("decimal(20,2)").alias("revenue"),
         elapsed_days(F.max("latest").over(so_far), F.col("snapshot_date").cast("timestamp_ntz")).cast("long").alias("days_since_last_order"),
-        F.coalesce("again", F.lit(False)).alias("bought_again"),
+        F.when(F.col("snapshot_date") <= F.col("judged"), F.coalesce("again", F.lit(False))).alias("bought_again"),
     )
     return stg_customers.select("customer_key", "customer_id").join(rows, "customer_key").drop("customer_key")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quitanda.operators import profiling
 from quitanda.operators.keys import dense_keys
-from quitanda.plans import cleaning, customers, forecast, incremental, marts, pipeline, reports, sketches, staging, warehouse
+from quitanda.plans import churn, cleaning, customers, forecast, incremental, marts, pipeline, reports, sketches, staging, warehouse
 from quitanda.plans.context import Lineage
 from quitanda.plans.cube import sales_cube
 from quitanda.sources.raw import read_raw
@@ -625,6 +625,12 @@ def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecast.demand_forecast(forecast.monthly_lines(lin.stg_orders, lin.stg_products))
 
 
+def churn_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer, the probability of no order in the next 90 days, with the model's quality on held-out customers."""
+    lin = Lineage(spark, raw_dir)
+    return churn.churn_prediction(customers.churn_training_set(lin.stg_orders, lin.stg_customers, with_open=True))
+
+
 # ---------------------------------------------------------------------------------------------
 # Estimates
 
