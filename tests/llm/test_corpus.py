@@ -88,6 +88,19 @@ def test_shards_have_equal_bytes_and_keep_copies_together(docs, texts, empty):
     assert shards.assign_shards(empty, 4).count() == 0
 
 
+@pytest.mark.parametrize("large_part", [16, 1 << 20])
+def test_bytes_of_shards_are_nearly_equal(spark, monkeypatch, large_part):
+    monkeypatch.setattr(shards, "LARGE_PART", large_part)  # small groups go through buckets, or each group alone
+    monkeypatch.setattr(shards, "BUCKETS", 64)
+    rnd = random.Random(6)
+    rows = [(k, f"{k} " + "x" * rnd.randint(0, 60)) for k in range(1500)] + [(2000 + k, "a copied text") for k in range(200)]
+    loads = Counter()
+    for r in shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect():
+        loads[r.shard] += r.size
+    assert len(loads) == 4 and sum(loads.values()) == sum(len(t) + 1 for _, t in rows)
+    assert max(loads.values()) - min(loads.values()) < 0.05 * sum(loads.values()) / 4
+
+
 def test_repeated_passages(docs, texts, empty):
     first, words = {}, {d: WORD.findall(t or "") for d, t in texts.items()}
     for d in sorted(words):
