@@ -1,6 +1,7 @@
 """A later delivery applied to a warehouse gives what a full build gives."""
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from quitanda.plans.context import Lineage
 from quitanda.plans.pipeline import MODELS, WAREHOUSE_TABLES
 from quitanda.plans.refresh import refresh, store_changes
 from quitanda.sources.raw import POS, RAW_TABLES, read_raw
-from quitanda.sources.tables import current_version, read_table
+from quitanda.sources.tables import checkpoint_dir, current_version, read_table, stored_copy, temporary_copies
 
 KEYS = ("customer_key", "product_key", "order_key", "updated_at")
 
@@ -60,6 +61,17 @@ def test_second_delivery_equals_full_build_and_keeps_keys(spark, sf0001, tmp_dir
     for r in table("fct_monthly_revenue").collect():
         assert (r.updated_at == first) == (r == months.get(r.month_date))
 
+    assert not glob.glob(os.path.join(checkpoint_dir(spark), "copy-*"))
+
     versions = {name: current_version(spark, path(name)) for name in WAREHOUSE_TABLES + MODELS}
     refresh(spark, folders, tmp_dir, dt.datetime(2020, 1, 3))
     assert versions == {name: current_version(spark, path(name)) for name in versions}
+
+
+def test_copies_last_as_long_as_their_step(spark):
+    rows = spark.range(1000).withColumn("text", F.lit("the same text in each row"))
+    copies = os.path.join(checkpoint_dir(spark), "copy-*")
+    with temporary_copies(spark):
+        assert stored_copy(rows).exceptAll(rows).isEmpty() and len(glob.glob(copies)) == 1
+    assert not glob.glob(copies)
+    assert stored_copy(rows).count() == 1000 and not glob.glob(copies)
