@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quitanda.operators.dedup import keep_first
 from quitanda.plans import cleaning, jobs, pipeline, reports, warehouse
+from quitanda.plans.context import Lineage
 from quitanda.sources.csv import WRITE_OPTIONS
 from quitanda.sources.tables import read_table
 from quitanda.sources.raw import read_raw, read_raw_csv
@@ -120,3 +121,11 @@ def test_plans_keep_equi_joins_when_nothing_is_broadcast(spark, sf0001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_lines_are_dealt_once_for_repeats_and_their_orders(spark, sf0001):
+    lin = Lineage(spark, sf0001)
+    lines = lin.cleaned_items.df.join(lin.cleaned_orders.df.drop("_pos").hint("merge"), "order_id", "left")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the lines and one for the orders.
+    assert plan.count("Exchange hashpartitioning") == 2
