@@ -4,13 +4,16 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quitanda.plans import jobs
 from quitanda.plans.context import Lineage
 from quitanda.plans.pipeline import MODELS, WAREHOUSE_TABLES
 from quitanda.plans.refresh import refresh, store_changes
 from quitanda.sources.raw import POS, RAW_TABLES, read_raw
-from quitanda.sources.tables import checkpoint_dir, current_version, read_table, stored_copy, temporary_copies
+from quitanda.sources.tables import checkpoint_dir, current_version, path_exists, read_table, stored_copy, temporary_copies
 
 KEYS = ("customer_key", "product_key", "order_key", "updated_at")
 
@@ -75,3 +78,13 @@ def test_copies_last_as_long_as_their_step(spark):
         assert stored_copy(rows).exceptAll(rows).isEmpty() and len(glob.glob(copies)) == 1
     assert not glob.glob(copies)
     assert stored_copy(rows).count() == 1000 and not glob.glob(copies)
+
+
+@pytest.mark.parametrize("job", ["fct_customer_metrics", "row_reconciliation", "build_warehouse"])
+def test_jobs_keep_lines_in_parquet_copies_and_delete_them(spark, sf0001, monkeypatch, job):
+    made, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (made.append(path), write(self, path, *a, **b))[1])
+    got = getattr(jobs, job)(spark, sf0001)
+    copies = [path for path in made if os.path.basename(path).startswith("copy-")]
+    assert copies and not any(path_exists(spark, path) for path in copies)
+    assert got.count() > 0
