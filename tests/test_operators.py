@@ -128,3 +128,9 @@ def test_parse_failures_per_column(spark):
     )
     got = {r.column_name: r.unparsed for r in parse_failures(df, ("a", "b")).collect()}
     assert got == {"a": 1, "b": 2}
+
+
+def test_rows_are_not_moved_for_keys_that_nobody_reads(spark):
+    rows = dense_keys(spark.range(100).withColumnRenamed("id", "_pos"), "k")
+    assert "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in rows.select("_pos")._jdf.queryExecution().executedPlan().toString()
