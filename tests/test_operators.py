@@ -134,3 +134,13 @@ def test_rows_are_not_moved_for_keys_that_nobody_reads(spark):
     rows = dense_keys(spark.range(100).withColumnRenamed("id", "_pos"), "k")
     assert "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in rows.select("_pos")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbered_rows_stay_where_they_are(spark):
+    # Places with gaps, over several blocks and files, in random order.
+    places = random.Random(3).sample(range(200_000), 5000) + [(3 << 40) + i * i for i in range(300)]
+    df = spark.createDataFrame([(p,) for p in places], "_pos long").repartition(7).withColumn("task", F.spark_partition_id())
+    rows = dense_keys(df, "k", start=5).withColumn("now", F.spark_partition_id()).collect()
+    assert [r._pos for r in sorted(rows, key=lambda r: r.k)] == sorted(places)
+    assert sorted(r.k for r in rows) == list(range(5, 5 + len(places)))
+    assert all(r.task == r.now for r in rows)
