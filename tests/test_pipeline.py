@@ -30,6 +30,8 @@ def test_csv_round_trip_is_lossless(spark, tmp_dir):
     path = os.path.join(tmp_dir, "csv")
     write_csv_folder(df, path)
     write_csv_folder(df, path)  # replacing earlier contents
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
     back = read_csv_folder(spark, path, df.schema)
     assert back.count() == 4 and _same_multiset(back, df)
 
@@ -70,6 +72,21 @@ def test_constraints_stop_the_load(spark, sf0001, tmp_dir):
     assert report[("fact_orders", "range_price")] == 1
 
 
+def test_tables_are_written_once_and_a_violation_leaves_them_in_place(spark, sf0001, tmp_dir, monkeypatch):
+    target, written = os.path.join(tmp_dir, "wh"), []
+    stage = pipeline.stage_table
+    monkeypatch.setattr(pipeline, "stage_table", lambda df, path: written.append(os.path.basename(path)) or stage(df, path))
+    pipeline.build_warehouse(Lineage(spark, sf0001), target)
+    assert sorted(written) == sorted(pipeline.WAREHOUSE_TABLES) == sorted(os.listdir(target))
+    before = read_table(spark, os.path.join(target, "dim_customers")).inputFiles()
+    lin = Lineage(spark, sf0001)
+    lin.__dict__["dim_customers_pos"] = lin.dim_customers_pos.withColumn("customer_city", F.lit("x" * 101))
+    with pytest.raises(pipeline.ConstraintViolation, match="length_customer_city"):
+        pipeline.build_warehouse(lin, target)
+    assert sorted(os.listdir(target)) == sorted(pipeline.WAREHOUSE_TABLES)
+    assert read_table(spark, os.path.join(target, "dim_customers")).inputFiles() == before
+
+
 def test_each_kind_of_data_test_fails_on_broken_rows(spark):
     parent = spark.createDataFrame([(1,), (2,)], "k int")
     child = spark.createDataFrame([(1, "A", 5.0), (1, "B", -1.0), (3, None, None), (None, "A", 1.0)], "k int, label string, v double")
