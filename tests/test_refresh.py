@@ -88,3 +88,16 @@ def test_jobs_keep_lines_in_parquet_copies_and_delete_them(spark, sf0001, monkey
     copies = [path for path in made if os.path.basename(path).startswith("copy-")]
     assert copies and not any(path_exists(spark, path) for path in copies)
     assert got.count() > 0
+
+
+def _columns_of_copies(spark, folder, monkeypatch, job):
+    found, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (found.append((path, self._df.columns)), write(self, path, *a, **b))[1])
+    job(spark, folder)
+    return [columns for path, columns in found if os.path.basename(path).startswith("copy-")]
+
+
+@pytest.mark.parametrize("job", ["fct_customer_metrics"])
+def test_jobs_that_read_lines_once_keep_no_copy_of_them(spark, sf0001, monkeypatch, job):
+    copies = _columns_of_copies(spark, sf0001, monkeypatch, getattr(jobs, job))
+    assert copies and not any("order_item_id" in columns for columns in copies)

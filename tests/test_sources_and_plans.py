@@ -123,6 +123,17 @@ def test_plans_keep_equi_joins_when_nothing_is_broadcast(spark, sf0001):
                 spark.conf.set(k, v)
 
 
+def test_lines_with_keys_stay_dealt_by_order_for_totals(spark, sf0001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = Lineage(spark, sf0001).delivered_lines
+        totals = _plan(lines.groupBy("customer_key", "order_id").agg(F.sum("price")))
+        assert totals.count("Exchange hashpartitioning") == _plan(lines.select("customer_key", "order_id", "price")).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_lines_are_dealt_once_for_repeats_and_their_orders(spark, sf0001):
     lin = Lineage(spark, sf0001)
     lines = lin.cleaned_items.df.join(lin.cleaned_orders.df.drop("_pos").hint("merge"), "order_id", "left")
