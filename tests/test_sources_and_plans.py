@@ -134,6 +134,16 @@ def test_lines_with_keys_stay_dealt_by_order_for_totals(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_product_keys_tell_lines_apart_as_well_as_ids(spark, sf001):
+    lin = Lineage(spark, sf001)
+    by_id = lin.lines_with_keys
+    by_key = lin.resolve_lines(lin.dim_customers_pos, lin.dim_products_pos, product_ids=False)
+    assert by_key.where("product_key IS NOT NULL AND product_id IS NOT NULL").isEmpty()
+    assert by_id.where("missing_product").select("product_id").exceptAll(by_key.where("missing_product").select("product_id")).isEmpty()
+    rest = [c for c in by_id.columns if c != "product_id"]
+    assert by_key.count() == by_id.count() and by_key.select(rest).exceptAll(by_id.select(rest)).isEmpty()
+
+
 def test_lines_are_dealt_once_for_repeats_and_their_orders(spark, sf0001):
     lin = Lineage(spark, sf0001)
     lines = lin.cleaned_items.df.join(lin.cleaned_orders.df.drop("_pos").hint("merge"), "order_id", "left")
