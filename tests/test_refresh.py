@@ -97,7 +97,7 @@ def _columns_of_copies(spark, folder, monkeypatch, job):
     return [columns for path, columns in found if os.path.basename(path).startswith("copy-")]
 
 
-@pytest.mark.parametrize("job", ["fct_customer_metrics", "row_reconciliation"])
+@pytest.mark.parametrize("job", ["fct_customer_metrics", "row_reconciliation", "churn_prediction"])
 def test_jobs_that_read_lines_once_keep_no_copy_of_them(spark, sf0001, monkeypatch, job):
     copies = _columns_of_copies(spark, sf0001, monkeypatch, getattr(jobs, job))
     assert copies and not any("order_item_id" in columns for columns in copies)
